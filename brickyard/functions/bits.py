@@ -16,11 +16,14 @@ DAILY_MASK = 0x80000000
 
 
 def datelist_to_bits(dates: Column, as_of: Column, width: int = WINDOW_DAYS) -> Column:
-    """Fold an array of dates into the activity integer (LongType)."""
+    """Fold an array of dates into the activity integer (LongType).
+
+    Powers of two up to 2^31 are exact in a double, so ``pow`` is safe here.
+    """
     def step(acc, d):
         age = F.datediff(as_of, d)
         return acc.bitwiseOR(
-            F.when((age >= 0) & (age < width), F.shiftleft(F.lit(1).cast("long"), F.lit(width - 1) - age))
+            F.when((age >= 0) & (age < width), F.pow(F.lit(2), F.lit(width - 1) - age).cast("long"))
             .otherwise(F.lit(0).cast("long")))
     return F.aggregate(dates, F.lit(0).cast("long"), step)
 

@@ -14,12 +14,15 @@ FILM_QUALITY_THRESHOLDS = ((8, "star"), (7, "good"), (6, "average"))
 
 # Traffic channels: first rule whose substring occurs in the referrer wins,
 # case-sensitive; a NULL referrer is direct traffic; nothing matched is Others.
+# The Twitter short-link host t.co is matched as a whole host name, so that
+# look-alikes such as bit.com (which contains the letters "t.co") stay Others.
+TWITTER_HOST_PATTERN = r"(^|[/.])t\.co($|[/:?#])"
 REFERRER_CHANNEL_RULES = (
     ("LinkedIn", ("linkedin", "lnk.in")),
     ("Direct", None),
     ("Instagram", ("instagram",)),
     ("Google", ("google",)),
-    ("Twitter", ("t.co",)),
+    ("Twitter", ("re:" + TWITTER_HOST_PATTERN,)),
     ("Substack", ("substack",)),
     ("On Site", ("brightlane.io", "tealpost.dev")),
 )
@@ -45,7 +48,7 @@ def referrer_channel(referrer: Column, rules=REFERRER_CHANNEL_RULES,
         else:
             cond = None
             for needle in needles:
-                hit = referrer.contains(needle)
+                hit = referrer.rlike(needle[3:]) if needle.startswith("re:") else referrer.contains(needle)
                 cond = hit if cond is None else (cond | hit)
         expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
     return expr.otherwise(F.lit(default))

@@ -38,14 +38,14 @@ def _season_struct() -> F.Column:
 def players_backfill(seasons: DataFrame, end: int = LAST_SEASON) -> DataFrame:
     """One snapshot row per player and season, first season played through ``end``."""
     played = seasons.where(F.col("season") <= end)
-    firsts = played.groupBy("player_name").agg(
-        F.min("season").alias("_first"),
-        *[F.min_by(c, F.when(F.col(c).isNotNull(), F.col("season"))).alias(c) for c in STATIC_COLUMNS])
+    firsts = played.groupBy("player_name").agg(F.min("season").alias("_first"))
     spine = period_spine(firsts, ["player_name"], "_first", F.lit(end), "current_season")
     marks = played.select("player_name", F.col("season").alias("current_season"),
-                          _season_struct().alias("_item"))
+                          _season_struct().alias("_item"), *STATIC_COLUMNS)
     j = spine.join(marks, ["player_name", "current_season"], "left")
     w = Window.partitionBy("player_name").orderBy("current_season").rowsBetween(Window.unboundedPreceding, 0)
+    # Static attributes: the earliest non-NULL value among seasons played so far.
+    j = j.withColumns({c: F.first(c, ignorenulls=True).over(w) for c in STATIC_COLUMNS})
     j = j.withColumn("seasons", F.sort_array(F.collect_list("_item").over(w)))
     latest = F.element_at("seasons", -1)
     return j.select(

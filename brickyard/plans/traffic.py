@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from brickyard.functions.classify import clean_host, url_path
 from brickyard.functions.network import ipv4_to_long
 from brickyard.functions.text import non_null_map
-from brickyard.functions.times import parse_stream_event_time, utc_date, utc_hour_start
+from brickyard.functions.times import parse_stream_event_time, parse_utc, utc_date, utc_hour_start
 from brickyard.operators.aggregates import labelled_grouping_sets
 from brickyard.operators.joins import range_lookup
 from brickyard.session import scratch_path, unique_table_name
-from brickyard.sources.files import write_clustered
+from brickyard.sources.files import overwrite_partitions, write_clustered
 from brickyard.sources.tables import read_table
 
 MESSAGE_SCHEMA = ("url string, referrer string, user_agent string, host string, ip string, "
@@ -157,21 +157,20 @@ def pii_retention(spark: SparkSession, data_dir: str, as_of: str = "2023-06-12 0
     those partitions; partitions whose rows are all past the drop age are
     dropped from the table.  Younger partitions are not touched.
     """
-    ts = F.to_timestamp(F.lit(as_of))
+    ts = parse_utc(F.lit(as_of), "yyyy-MM-dd HH:mm:ss")
     base = scratch_path(spark, "pii_retention")
     table = unique_table_name("traffic_enriched")
     enriched = traffic_enriched(spark, data_dir).withColumn("event_date", utc_date(F.col("event_timestamp")))
     enriched.repartition("event_date").write.mode("overwrite").partitionBy("event_date") \
         .option("path", f"{base}/table").saveAsTable(table)
     stored = spark.table(table)
-    cutoff = F.to_date(F.timestamp_seconds(F.unix_seconds(ts) - anonymize_after_days * 86400))
+    cutoff = utc_date(F.timestamp_seconds(F.unix_seconds(ts) - anonymize_after_days * 86400))
     affected = stored.where(F.col("event_date") <= cutoff)
     rewritten = retention_frame(affected, ts, anonymize_after_days, drop_after_days).checkpoint()
     expired_days = (affected.groupBy("event_date").agg(F.max("event_timestamp").alias("latest"))
                     .where(F.unix_seconds(ts) - F.unix_seconds("latest") > drop_after_days * 86400)
                     .select("event_date").collect())
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    rewritten.select(*stored.columns).write.insertInto(table, overwrite=True)
+    overwrite_partitions(rewritten, table)
     for row in expired_days:
         spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION (event_date = DATE'{row.event_date}')")
     spark.catalog.refreshTable(table)

@@ -79,7 +79,8 @@ def top_map_for_medal(spark: SparkSession, data_dir: str) -> DataFrame:
     m = read_table(spark, data_dir, "matches").select("match_id", "mapid")
     per_map = awards.join(m, "match_id").groupBy("medal_id", "mapid").agg(F.sum("n").alias("total"))
     best = per_map.groupBy("medal_id").agg(
-        F.min(F.struct((-F.col("total")).alias("neg"), F.col("mapid"))).alias("b"), F.sum("total").alias("all"))
+        F.min(F.struct((-F.col("total")).alias("neg"), F.col("mapid").isNull().alias("_null"), F.col("mapid"))).alias("b"),
+        F.sum("total").alias("all"))
     return best.select("medal_id", F.col("b.mapid").alias("mapid"), (-F.col("b.neg")).cast("long").alias("total"),
                        ((-F.col("b.neg")) / F.col("all")).alias("share"))
 

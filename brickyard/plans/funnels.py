@@ -102,3 +102,38 @@ def metric_correlation(spark: SparkSession, data_dir: str, cohort_month: str = "
     ranked = _average_ranks(_average_ranks(users, "leading", "r_lead"), "lagging", "r_lag")
     return ranked.agg(F.lit("january").alias("cohort"), F.count(F.lit(1)).alias("users"),
                       F.corr("leading", "lagging").alias("pearson"), F.corr("r_lead", "r_lag").alias("spearman"))
+
+
+# Reference SQL (DuckDB): the funnel in its plain self-join form.
+from brickyard.plans.web_common import PARSED_SQL  # noqa
+
+FUNNEL_CONVERSION_SQL = f"""WITH {PARSED_SQL},
+v AS (SELECT DISTINCT user_id, split_part(url, '?', 1) AS url, ts::DATE AS day, ts FROM parsed WHERE user_id IS NOT NULL),
+conv AS (SELECT DISTINCT a.url, a.user_id FROM v a JOIN v b
+         ON a.user_id = b.user_id AND a.day = b.day AND b.url = '/signup' AND b.ts > a.ts),
+agg AS (SELECT url, count(*) AS hits, count(DISTINCT user_id) AS visitors FROM v GROUP BY 1)
+SELECT agg.url, hits, visitors, count(conv.user_id) AS converted, count(conv.user_id) / visitors AS conversion_rate
+FROM agg LEFT JOIN conv ON agg.url = conv.url WHERE hits > 500 GROUP BY 1, 2, 3"""
+
+ORDERED_FUNNEL_SQL = f"""WITH {PARSED_SQL},
+e AS (SELECT user_id, split_part(url, '?', 1) AS url, ts FROM parsed WHERE user_id IS NOT NULL),
+s1 AS (SELECT user_id, min(ts) AS t FROM e WHERE url = '/' GROUP BY 1),
+s2 AS (SELECT e.user_id, min(e.ts) AS t FROM e JOIN s1 ON e.user_id = s1.user_id AND e.ts > s1.t WHERE e.url = '/signup' GROUP BY 1),
+s3 AS (SELECT e.user_id, min(e.ts) AS t FROM e JOIN s2 ON e.user_id = s2.user_id AND e.ts > s2.t WHERE e.url = '/login' GROUP BY 1),
+s4 AS (SELECT e.user_id, min(e.ts) AS t FROM e JOIN s3 ON e.user_id = s3.user_id AND e.ts > s3.t WHERE e.url = '/checkout' GROUP BY 1),
+s5 AS (SELECT e.user_id, min(e.ts) AS t FROM e JOIN s4 ON e.user_id = s4.user_id AND e.ts > s4.t WHERE e.url = '/purchase/confirm' GROUP BY 1),
+c AS (SELECT 1 AS stage, '/' AS url, (SELECT count(*) FROM s1) AS users
+      UNION ALL SELECT 2, '/signup', (SELECT count(*) FROM s2) UNION ALL SELECT 3, '/login', (SELECT count(*) FROM s3)
+      UNION ALL SELECT 4, '/checkout', (SELECT count(*) FROM s4)
+      UNION ALL SELECT 5, '/purchase/confirm', (SELECT count(*) FROM s5))
+SELECT stage, url, users, CASE WHEN stage = 1 THEN 1.0 ELSE users / lag(users) OVER (ORDER BY stage) END AS step_rate FROM c"""
+
+METRIC_CORRELATION_SQL = f"""WITH {PARSED_SQL},
+pd AS (SELECT user_id, ts::DATE AS day, count(*) AS n FROM parsed WHERE user_id IS NOT NULL GROUP BY 1, 2),
+f AS (SELECT user_id, min(day) AS first_day FROM pd GROUP BY 1),
+u AS (SELECT pd.user_id, sum(CASE WHEN day - first_day <= 6 THEN n ELSE 0 END) AS "leading",
+             count(*) FILTER (WHERE day - first_day BETWEEN 7 AND 59) AS lagging
+      FROM pd JOIN f ON pd.user_id = f.user_id WHERE date_trunc('month', first_day) = DATE '2023-01-01' GROUP BY 1),
+r AS (SELECT *, rank() OVER (ORDER BY "leading") + (count(*) OVER (PARTITION BY "leading") - 1) / 2.0 AS r1,
+             rank() OVER (ORDER BY lagging) + (count(*) OVER (PARTITION BY lagging) - 1) / 2.0 AS r2 FROM u)
+SELECT 'january' AS cohort, count(*) AS users, corr("leading", lagging) AS pearson, corr(r1, r2) AS spearman FROM r"""

@@ -144,3 +144,46 @@ def activity_dimensions(spark: SparkSession, data_dir: str, as_of: str = SPAN_EN
         (F.col("last_active_date") >= F.date_sub(a, 6)).alias("is_active_last_7d"),
         F.lit(True).alias("has_ever_been_active"),
         F.datediff(a, "last_active_date").alias("days_since_last_active"))
+
+
+# Reference SQL (DuckDB): states from a calendar spine with windows over each user's days.
+from brickyard.plans.web_common import PARSED_SQL  # noqa
+
+_GROWTH_STATES_SQL = f"""{PARSED_SQL},
+act AS (SELECT DISTINCT user_id, ts::DATE AS day FROM parsed
+        WHERE user_id IS NOT NULL AND ts::DATE BETWEEN DATE '2023-01-01' AND DATE '2023-03-31'),
+f AS (SELECT user_id, min(day) AS first_day FROM act GROUP BY 1),
+sp AS (SELECT user_id, first_day, unnest(generate_series(first_day, DATE '2023-03-31', INTERVAL 1 DAY))::DATE AS date FROM f),
+j AS (SELECT sp.*, act.day IS NOT NULL AS active FROM sp LEFT JOIN act ON act.user_id = sp.user_id AND act.day = sp.date),
+s AS (SELECT *, date - max(CASE WHEN active THEN date END) OVER (PARTITION BY user_id ORDER BY date
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS g FROM j),
+st AS (SELECT user_id, date, first_day, active,
+  CASE WHEN date = first_day THEN 'New' WHEN active AND g = 1 THEN 'Retained' WHEN active THEN 'Resurrected'
+       WHEN g = 1 THEN 'Churned' ELSE 'Stale' END AS daily,
+  CASE WHEN date = first_day THEN 'New' WHEN active AND g > 7 THEN 'Resurrected' WHEN NOT active AND g = 8 THEN 'Churned'
+       WHEN NOT active AND g > 8 THEN 'Stale' ELSE 'Retained' END AS weekly FROM s)"""
+
+GROWTH_STATE_COUNTS_SQL = f"""WITH {_GROWTH_STATES_SQL}
+SELECT date, 'daily' AS kind, daily AS state, count(*) AS users FROM st GROUP BY 1, 3
+UNION ALL SELECT date, 'weekly', weekly, count(*) FROM st GROUP BY 1, 3"""
+
+RETENTION_CURVE_SQL = f"""WITH {_GROWTH_STATES_SQL}
+SELECT date - first_day AS days_since_first_active, count(*) AS observed,
+       count(*) FILTER (WHERE daily IN ('New', 'Retained', 'Resurrected')) AS active,
+       count(*) FILTER (WHERE daily IN ('New', 'Retained', 'Resurrected')) / count(*) AS retention
+FROM st GROUP BY 1"""
+
+GROWTH_ACCOUNTING_SQL = f"""WITH {_GROWTH_STATES_SQL},
+full_rows AS (SELECT st.*, max(CASE WHEN active THEN date END) OVER (PARTITION BY user_id ORDER BY date
+                     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS last_active_date,
+                     list(CASE WHEN active THEN date END) OVER (PARTITION BY user_id ORDER BY date
+                     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS days FROM st)
+SELECT user_id, date, first_day AS first_active_date, last_active_date, daily AS daily_active_state,
+       weekly AS weekly_active_state, list_sort(list_filter(days, lambda x: x IS NOT NULL)) AS dates_active FROM full_rows"""
+
+ACTIVITY_DIMENSIONS_SQL = f"""WITH {PARSED_SQL},
+a AS (SELECT user_id, min(ts::DATE) AS f, max(ts::DATE) AS l FROM parsed
+      WHERE user_id IS NOT NULL AND ts::DATE <= DATE '2023-03-31' GROUP BY 1)
+SELECT user_id, f AS first_active_date, l AS last_active_date, l = DATE '2023-03-31' AS is_active_today,
+       l >= DATE '2023-03-25' AS is_active_last_7d, true AS has_ever_been_active,
+       DATE '2023-03-31' - l AS days_since_last_active FROM a"""

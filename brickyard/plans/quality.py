@@ -124,3 +124,44 @@ def freshness_check(spark: SparkSession, data_dir: str) -> DataFrame:
     from brickyard.plans.loads import web_events_load
     loaded = web_events_load(spark, data_dir)
     return freshness_report(loaded, "event_date")
+
+
+# Reference SQL (DuckDB) for the checks with a fixed result.
+from brickyard.plans.web_common import EVENT_TS_SQL, PARSED_SQL  # noqa
+
+VOLUME_CHECKS_SQL = f"""WITH {PARSED_SQL},
+w AS (SELECT lower(trim(host)) AS host, date_trunc('week', ts)::DATE AS week_start, count(*) AS rows FROM parsed GROUP BY 1, 2)
+SELECT a.host, a.week_start, a.rows, b.rows AS prev_rows, a.rows / b.rows - 1 AS change,
+       a.rows >= 100 AND (b.rows IS NULL OR abs(a.rows / b.rows - 1) <= 0.5) AS passed
+FROM w a LEFT JOIN w b ON a.host = b.host AND b.week_start = a.week_start - 7"""
+
+SEASONALITY_CHECK_SQL = f"""WITH {PARSED_SQL},
+e AS (SELECT hour(ts) AS h, date_trunc('month', ts)::DATE AS m FROM parsed),
+c AS (SELECT h, count(*) FILTER (WHERE m IN (DATE '2023-01-01', DATE '2023-02-01')) AS hist,
+             count(*) FILTER (WHERE m = DATE '2023-03-01') AS cur FROM e GROUP BY 1),
+j AS (SELECT range AS hour, COALESCE(hist, 0) AS hist, COALESCE(cur, 0) AS cur FROM range(24) LEFT JOIN c ON c.h = range),
+s AS (SELECT hour, hist / sum(hist) OVER () AS history_share, cur / sum(cur) OVER () AS current_share FROM j)
+SELECT hour::INT AS hour, history_share, current_share, current_share - history_share AS diff,
+       abs(current_share - history_share) <= 0.02 AS passed FROM s"""
+
+DIMENSION_GROWTH_CHECK_SQL = f"""WITH {PARSED_SQL},
+m AS (SELECT date_trunc('month', ts)::DATE AS month_start, count(DISTINCT device_id) AS devices FROM parsed
+      WHERE device_id IS NOT NULL GROUP BY 1)
+SELECT a.month_start, a.devices, b.devices AS prev_devices, a.devices / b.devices - 1 AS growth,
+       b.devices IS NULL OR (a.devices / b.devices - 1 BETWEEN 0 AND 0.5) AS passed
+FROM m a LEFT JOIN m b ON b.month_start = a.month_start - INTERVAL 1 MONTH"""
+
+WEB_EVENTS_QUALITY_REPORT_SQL = f"""WITH e AS (SELECT *, {EVENT_TS_SQL.replace('event_time', 'w.event_time')} AS ts FROM web_events w),
+t AS (SELECT count(*) AS n, count(*) FILTER (WHERE host IS NULL) AS nh, count(*) FILTER (WHERE url IS NULL) AS nu,
+             count(*) FILTER (WHERE event_time IS NULL) AS ne, count(*) FILTER (WHERE user_id IS NULL) AS nuid,
+             count(*) FILTER (WHERE device_id IS NULL) AS ndev, count(*) FILTER (WHERE ts IS NULL) AS np,
+             count(*) FILTER (WHERE host <> lower(trim(host))) AS nhf FROM e),
+dup AS (SELECT COALESCE(sum(c - 1), 0) AS surplus FROM (SELECT count(*) AS c FROM web_events GROUP BY user_id, device_id, referrer, host, url, event_time)),
+fk AS (SELECT count(*) FILTER (WHERE d.device_id IS NULL) / count(*) AS share FROM web_events w
+       LEFT JOIN (SELECT DISTINCT device_id FROM devices) d ON w.device_id = d.device_id WHERE w.device_id IS NOT NULL),
+r AS (SELECT 'not_null' AS "check", 'host' AS subject, nh::DOUBLE AS observed, 0.0 AS threshold FROM t
+      UNION ALL SELECT 'not_null', 'url', nu, 0.0 FROM t UNION ALL SELECT 'not_null', 'event_time', ne, 0.0 FROM t
+      UNION ALL SELECT 'null_rate', 'user_id', nuid / n, 0.10 FROM t UNION ALL SELECT 'null_rate', 'device_id', ndev / n, 0.02 FROM t
+      UNION ALL SELECT 'parse', 'event_time', np / n, 0.0 FROM t UNION ALL SELECT 'rule', 'host_format', nhf / n, 0.0 FROM t
+      UNION ALL SELECT 'unique', 'row', surplus, 0.0 FROM dup UNION ALL SELECT 'foreign_key', 'device_id', share, 0.01 FROM fk)
+SELECT "check", subject, observed, threshold, observed <= threshold AS passed FROM r"""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from brickyard.functions.classify import browser_class, clean_host, url_path
 from brickyard.functions.times import month_start, week_start_monday
 from brickyard.operators.aggregates import labelled_grouping_sets, outlier_keys, exact_percentiles
+from brickyard.plans.web_common import CHANNEL_SQL, DEVICES_SQL, EVENT_TS_SQL, PARSED_SQL
 from brickyard.plans.web_common import (device_lookup, parsed_events, raw_events, with_channel,
                                         with_event_time)
 
@@ -269,3 +270,127 @@ def winsorized_user_requests(spark: SparkSession, data_dir: str, p: float = 0.99
     return per_user.select("user_id", "requests", cap.cast("double").alias("cap"),
                            F.least(F.col("requests").cast("double"), cap).alias("capped"),
                            (F.col("requests") > cap).alias("was_capped"))
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what each query returns.
+
+REFERRER_CHANNELS_SQL = f"""WITH {DEVICES_SQL}
+SELECT e.user_id, e.device_id, e.referrer, e.host, e.url, e.event_time, {CHANNEL_SQL} AS channel,
+       CASE WHEN lower(d.browser_type) LIKE '%bot%' THEN 'Bot' ELSE d.browser_type END AS browser_class
+FROM web_events e LEFT JOIN d ON e.device_id = d.device_id"""
+
+TRAFFIC_TREND_SQL = f"""WITH {PARSED_SQL},
+e AS (SELECT {CHANNEL_SQL} AS channel, date_trunc('month', ts)::DATE AS month_start FROM parsed)
+SELECT month_start, channel, count(*) AS hits FROM e GROUP BY 1, 2
+UNION ALL SELECT month_start, 'All', count(*) FROM e GROUP BY 1"""
+
+TRAFFIC_SHARE_SQL = f"""WITH {PARSED_SQL},
+e AS (SELECT {CHANNEL_SQL} AS channel, date_trunc('month', ts)::DATE AS month_start FROM parsed),
+m AS (SELECT month_start, channel, count(*) AS hits FROM e GROUP BY 1, 2),
+o AS (SELECT channel, sum(hits) AS hits FROM m WHERE channel NOT IN ('Direct', 'On Site') GROUP BY 1)
+SELECT 'month' AS scope, month_start, channel, hits, 100.0 * hits / sum(hits) OVER (PARTITION BY month_start) AS pct FROM m
+UNION ALL SELECT 'overall', NULL, channel, hits, 100.0 * hits / sum(hits) OVER () FROM o"""
+
+TRAFFIC_BREAKDOWN_SQL = f"""WITH {PARSED_SQL}, {DEVICES_SQL},
+b AS (SELECT {CHANNEL_SQL} AS channel, d.browser_type, d.os_type FROM parsed e LEFT JOIN d ON e.device_id = d.device_id),
+l AS (SELECT 'channel' AS dimension, channel AS value FROM b UNION ALL SELECT 'browser', browser_type FROM b
+      UNION ALL SELECT 'os', os_type FROM b),
+c AS (SELECT dimension, value, count(*) AS hits FROM l GROUP BY 1, 2)
+SELECT dimension, value, hits,
+       row_number() OVER (PARTITION BY dimension ORDER BY hits DESC, value ASC NULLS LAST) AS rank_in_dimension
+FROM c WHERE dimension = 'channel' OR hits >= 100"""
+
+CROSSFILTER_DATASET_SQL = f"""WITH {PARSED_SQL}, {DEVICES_SQL},
+b AS (SELECT {CHANNEL_SQL} AS channel, COALESCE(d.os_type, 'Unknown') AS os_type,
+             COALESCE(d.browser_type, 'Unknown') AS browser_type, e.user_id
+      FROM parsed e LEFT JOIN d ON e.device_id = d.device_id)
+SELECT COALESCE(NULLIF(concat_ws('__', CASE WHEN GROUPING(channel) = 0 THEN 'channel' END,
+                                 CASE WHEN GROUPING(os_type) = 0 THEN 'os_type' END,
+                                 CASE WHEN GROUPING(browser_type) = 0 THEN 'browser_type' END), ''), 'overall')
+         AS aggregation_level,
+       CASE WHEN GROUPING(channel) = 1 THEN '(all)' ELSE channel END AS channel,
+       CASE WHEN GROUPING(os_type) = 1 THEN '(all)' ELSE os_type END AS os_type,
+       CASE WHEN GROUPING(browser_type) = 1 THEN '(all)' ELSE browser_type END AS browser_type,
+       count(*) AS hits, count(DISTINCT user_id) AS users
+FROM b GROUP BY CUBE (channel, os_type, browser_type)"""
+
+TOP_REFERRERS_WITH_OTHER_SQL = """WITH c AS (SELECT trim(referrer) AS referrer, count(*) AS hits FROM web_events
+                                          WHERE referrer IS NOT NULL GROUP BY 1),
+r AS (SELECT *, row_number() OVER (ORDER BY hits DESC, referrer ASC) AS rn FROM c)
+SELECT referrer, hits, rn AS rank FROM r WHERE rn <= 5
+UNION ALL SELECT 'Other', sum(hits), 6 FROM r WHERE rn > 5 HAVING count(*) > 0"""
+
+CHANNEL_MIX_SHIFT_SQL = f"""WITH {PARSED_SQL},
+e AS (SELECT {CHANNEL_SQL} AS channel, date_trunc('month', ts)::DATE AS m FROM parsed),
+c AS (SELECT channel, count(*) FILTER (WHERE m = DATE '2023-01-01') AS hits_before,
+             count(*) FILTER (WHERE m = DATE '2023-02-01') AS hits_after
+      FROM e WHERE m IN (DATE '2023-01-01', DATE '2023-02-01') GROUP BY 1),
+t AS (SELECT sum(hits_before) AS tb, sum(hits_after) AS ta FROM c)
+SELECT channel, hits_before, hits_after, hits_after - hits_before AS delta,
+       CASE WHEN ta <> tb THEN (hits_after - hits_before) / (ta - tb) END AS share_of_change,
+       hits_before / tb AS share_before, hits_after / ta AS share_after
+FROM c, t"""
+
+CONVERSION_KPIS_SQL = f"""WITH {PARSED_SQL},
+k AS (SELECT lower(trim(host)) AS host, date_trunc('month', ts)::DATE AS month_start, count(*) AS hits,
+             count(*) FILTER (WHERE split_part(url, '?', 1) = '/signup') AS signups,
+             count(*) FILTER (WHERE split_part(url, '?', 1) = '/purchase/confirm') AS purchases
+      FROM parsed GROUP BY 1, 2)
+SELECT host, month_start, hits, signups, purchases, signups / hits AS signup_rate,
+       CASE WHEN signups > 0 THEN purchases / signups END AS purchase_rate FROM k"""
+
+WEEKLY_HOST_CHANGE_SQL = f"""WITH {PARSED_SQL},
+w AS (SELECT lower(trim(host)) AS host, date_trunc('week', ts)::DATE AS week_start, count(*) AS hits FROM parsed GROUP BY 1, 2)
+SELECT a.host, a.week_start, a.hits, COALESCE(b.hits, 0) AS prev_hits, a.hits - COALESCE(b.hits, 0) AS change,
+       CASE WHEN COALESCE(b.hits, 0) <> 0 THEN (a.hits - b.hits) / b.hits END AS pct_change
+FROM w a LEFT JOIN w b ON a.host = b.host AND b.week_start = a.week_start - 7"""
+
+ADDITIVITY_REPORT_SQL = f"""WITH {PARSED_SQL}, {DEVICES_SQL},
+e AS (SELECT user_id, device_id, host, date_trunc('month', ts)::DATE AS month_start FROM parsed WHERE user_id IS NOT NULL),
+j AS (SELECT e.*, d.device_type, d.browser_type, d.device_id IS NOT NULL AS known
+      FROM e LEFT JOIN d ON e.device_id = d.device_id),
+l AS (SELECT month_start, 'device_type' AS dimension, user_id, device_type AS value FROM j WHERE known
+      UNION ALL SELECT month_start, 'browser_type', user_id, browser_type FROM j WHERE known
+      UNION ALL SELECT month_start, 'host', user_id, host FROM j),
+u AS (SELECT month_start, dimension, user_id, count(DISTINCT value) AS n FROM l GROUP BY 1, 2, 3)
+SELECT month_start, dimension, count(*) AS entities, max(n) AS max_values, max(n) <= 1 AS additive FROM u GROUP BY 1, 2"""
+
+USER_DEVICE_ROLLUPS_SQL = """WITH b AS (SELECT user_id, device_id, count(*) AS hits FROM web_events
+                                 WHERE user_id IS NOT NULL AND device_id IS NOT NULL GROUP BY 1, 2)
+SELECT 'user' AS grain, user_id AS id, sum(hits) AS total_hits,
+       list_transform(list_sort(list(DISTINCT device_id)), lambda x: x::VARCHAR) AS members,
+       count(DISTINCT device_id) AS num_members FROM b GROUP BY user_id
+UNION ALL
+SELECT 'device', device_id, sum(hits), list_transform(list_sort(list(DISTINCT user_id)), lambda x: x::VARCHAR),
+       count(DISTINCT user_id) FROM b GROUP BY device_id"""
+
+EVENTS_WITH_DEVICES_SQL = f"""WITH {DEVICES_SQL}
+SELECT COALESCE(e.user_id, -1) AS user_id, e.device_id, d.browser_type, d.os_type, d.device_type,
+       COALESCE(e.referrer, 'unknown') AS referrer, e.host, e.url, e.event_time
+FROM web_events e JOIN d ON e.device_id = d.device_id"""
+
+EVENTS_DEVICES_SKEW_JOIN_SQL = f"""WITH {DEVICES_SQL}
+SELECT e.device_id, d.browser_type, d.os_type, count(*) AS hits, count(DISTINCT e.user_id) AS users
+FROM web_events e JOIN d ON e.device_id = d.device_id GROUP BY 1, 2, 3"""
+
+USER_HITS_SKEWED_AGGREGATE_SQL = f"""SELECT user_id, count(*) AS hits, avg(length(url)) AS avg_url_length,
+       count(DISTINCT ts::DATE) AS active_days, count(DISTINCT host) AS hosts
+FROM (SELECT *, {EVENT_TS_SQL} AS ts FROM web_events) GROUP BY user_id"""
+
+KEY_SKEW_PROFILE_SQL = """WITH c AS (SELECT user_id, count(*) AS rows FROM web_events GROUP BY 1),
+q AS (SELECT quantile_cont(rows, 0.25) AS q1, quantile_cont(rows, 0.75) AS q3 FROM c),
+t AS (SELECT count(*) AS total FROM web_events)
+SELECT user_id, rows, rows / total AS share, q3 + 1.5 * (q3 - q1) AS fence FROM c, q, t
+WHERE rows > q3 + 1.5 * (q3 - q1)"""
+
+USER_DAY_PERCENTILES_SQL = f"""WITH e AS (SELECT DISTINCT * FROM web_events WHERE user_id IS NOT NULL),
+p AS (SELECT user_id, host, ({EVENT_TS_SQL})::DATE AS day, count(*) AS n FROM e GROUP BY 1, 2, 3),
+o AS (SELECT user_id, day, sum(n) AS n FROM p GROUP BY 1, 2)
+SELECT host, count(*) AS user_days, quantile_cont(n, 0.1) AS p10, quantile_cont(n, 0.5) AS p50,
+       quantile_cont(n, 0.99) AS p99 FROM p GROUP BY 1
+UNION ALL SELECT 'Overall', count(*), quantile_cont(n, 0.1), quantile_cont(n, 0.5), quantile_cont(n, 0.99) FROM o"""
+
+WINSORIZED_USER_REQUESTS_SQL = """WITH u AS (SELECT user_id, count(*) AS requests FROM web_events
+                                      WHERE user_id IS NOT NULL GROUP BY 1),
+c AS (SELECT quantile_cont(requests, 0.99) AS cap FROM u)
+SELECT user_id, requests, cap, least(requests::DOUBLE, cap) AS capped, requests > cap AS was_capped FROM u, c"""

@@ -37,3 +37,20 @@ def device_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def with_channel(events: DataFrame) -> DataFrame:
     return events.withColumn("channel", referrer_channel(F.col("referrer")))
+
+
+# Reference SQL (DuckDB) building blocks for the page-request queries.
+EVENT_TS_SQL = ("COALESCE(try_strptime(event_time, '%Y-%m-%d %H:%M:%S.%g'), "
+                "try_strptime(event_time, '%Y-%m-%d %H:%M:%S UTC'))")
+CHANNEL_SQL = r"""CASE WHEN referrer LIKE '%linkedin%' OR referrer LIKE '%lnk.in%' THEN 'LinkedIn'
+     WHEN referrer IS NULL THEN 'Direct'
+     WHEN referrer LIKE '%instagram%' THEN 'Instagram'
+     WHEN referrer LIKE '%google%' THEN 'Google'
+     WHEN regexp_matches(referrer, '(^|[/.])t\.co($|[/:?#])') THEN 'Twitter'
+     WHEN referrer LIKE '%substack%' THEN 'Substack'
+     WHEN referrer LIKE '%brightlane.io%' OR referrer LIKE '%tealpost.dev%' THEN 'On Site'
+     ELSE 'Others' END"""
+PARSED_SQL = f"parsed AS (SELECT * FROM (SELECT *, {EVENT_TS_SQL} AS ts FROM web_events) WHERE ts IS NOT NULL)"
+DEVICES_SQL = ("d AS (SELECT * FROM devices QUALIFY row_number() OVER (PARTITION BY device_id ORDER BY "
+               "browser_version DESC NULLS LAST, browser_type DESC NULLS LAST, os_type DESC NULLS LAST, "
+               "device_type DESC NULLS LAST) = 1)")

@@ -100,3 +100,29 @@ def table_layout_report(spark: SparkSession, data_dir: str, base_path: str | Non
     write_clustered(data, f"{base_path}/by_playlist", [], ["mapid", "match_id"], partition_by=["playlist_id"])
     return layout_report(spark, {"unsorted": f"{base_path}/unsorted", "sorted": f"{base_path}/sorted",
                                  "partitioned_by_playlist": f"{base_path}/by_playlist"})
+
+
+# Reference SQL (DuckDB) for the match queries.
+TOP_KILL_AVERAGE_PLAYER_SQL = """WITH p AS (SELECT player_gamertag, count(DISTINCT match_id) AS matches,
+             avg(player_total_kills) AS avg_kills FROM (SELECT DISTINCT * FROM match_details) GROUP BY 1)
+SELECT *, row_number() OVER (ORDER BY avg_kills DESC NULLS LAST, player_gamertag) AS rank FROM p"""
+
+MOST_PLAYED_PLAYLIST_SQL = """WITH p AS (SELECT playlist_id, count(DISTINCT match_id) AS matches FROM matches GROUP BY 1)
+SELECT playlist_id, matches, matches = max(matches) OVER () AS is_top FROM p"""
+
+MOST_PLAYED_MAP_SQL = """WITH m AS (SELECT mapid, count(DISTINCT match_id) AS matches FROM matches GROUP BY 1),
+p AS (SELECT ma.mapid, count(DISTINCT d.player_gamertag) AS players FROM match_details d JOIN matches ma USING (match_id) GROUP BY 1)
+SELECT m.mapid, m.matches, COALESCE(p.players, 0) AS players, m.matches = max(m.matches) OVER () AS is_top
+FROM m LEFT JOIN p ON m.mapid IS NOT DISTINCT FROM p.mapid"""
+
+TOP_MAP_FOR_MEDAL_SQL = """WITH t AS (SELECT a.medal_id, m.mapid, sum(a.count) AS total FROM medal_awards a JOIN matches m USING (match_id) GROUP BY 1, 2)
+SELECT medal_id, mapid, total, total / sum(total) OVER (PARTITION BY medal_id) AS share FROM t
+QUALIFY row_number() OVER (PARTITION BY medal_id ORDER BY total DESC, mapid ASC NULLS LAST) = 1"""
+
+MATCH_STATS_BUCKETED_SQL = """WITH d AS (SELECT match_id, player_gamertag, player_total_kills, player_total_deaths
+           FROM (SELECT DISTINCT * FROM match_details) QUALIFY row_number() OVER (PARTITION BY match_id, player_gamertag
+           ORDER BY player_total_kills DESC NULLS LAST, player_total_deaths DESC NULLS LAST) = 1),
+md AS (SELECT match_id, player_gamertag, sum(count) AS medals, count(DISTINCT medal_id) AS distinct_medals FROM medal_awards GROUP BY 1, 2)
+SELECT d.match_id, d.player_gamertag, m.mapid, m.playlist_id, m.completion_date, m.is_team_game, d.player_total_kills,
+       d.player_total_deaths, COALESCE(md.medals, 0) AS medals, COALESCE(md.distinct_medals, 0) AS distinct_medals
+FROM d JOIN matches m USING (match_id) LEFT JOIN md USING (match_id, player_gamertag)"""

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from brickyard.functions.classify import url_path
-from brickyard.plans.web_common import parsed_events
+from brickyard.plans.web_common import PARSED_SQL, parsed_events
 
 FUNNEL_STAGES = ("/", "/signup", "/login", "/checkout", "/purchase/confirm")
 
@@ -105,7 +105,6 @@ def metric_correlation(spark: SparkSession, data_dir: str, cohort_month: str = "
 
 
 # Reference SQL (DuckDB): the funnel in its plain self-join form.
-from brickyard.plans.web_common import PARSED_SQL  # noqa
 
 FUNNEL_CONVERSION_SQL = f"""WITH {PARSED_SQL},
 v AS (SELECT DISTINCT user_id, split_part(url, '?', 1) AS url, ts::DATE AS day, ts FROM parsed WHERE user_id IS NOT NULL),

@@ -264,3 +264,127 @@ def player_scd_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
     history = players_scd2_history(players_backfill(player_seasons(spark, data_dir)), LAST_SEASON)
     return as_of_interval(facts, history, ["player_name"], "season", "start_season", "end_season",
                           ["scoring_class"]).select("game_id", "player_id", "player_name", "season", "scoring_class")
+
+
+# Reference SQL (DuckDB) for the game queries.
+_DETAILS_SQL = "(SELECT DISTINCT * FROM game_details)"
+_GAME_SEASON_SQL = "gm AS (SELECT DISTINCT game_id, season, game_date_est, home_team_id, visitor_team_id, home_team_wins FROM games)"
+
+TEAM_POINTS_SHARE_SQL = f"""WITH g AS (SELECT * FROM {_DETAILS_SQL} QUALIFY row_number() OVER (
+        PARTITION BY game_id, team_id, player_id ORDER BY pts DESC NULLS LAST, plus_minus DESC NULLS LAST) = 1),
+t AS (SELECT game_id, team_id, player_id, COALESCE(pts, 0) AS pts,
+             sum(COALESCE(pts, 0)) OVER (PARTITION BY game_id, team_id) AS team_points FROM g)
+SELECT *, CASE WHEN team_points <> 0 THEN pts / team_points END AS share FROM t"""
+
+POINTS_CUBE_SQL = f"""WITH {_GAME_SEASON_SQL}, b AS (SELECT d.*, gm.season FROM {_DETAILS_SQL} d LEFT JOIN gm USING (game_id))
+SELECT season, team_abbreviation, start_position, GROUPING(season) = 1 AS is_all_season,
+       GROUPING(team_abbreviation) = 1 AS is_all_team, GROUPING(start_position) = 1 AS is_all_position,
+       sum(COALESCE(pts, 0)) AS total_points, count(*) AS appearances
+FROM b GROUP BY CUBE (season, team_abbreviation, start_position)"""
+
+POINTS_ROLLUP_SQL = f"""WITH {_GAME_SEASON_SQL}, b AS (SELECT d.*, gm.season FROM {_DETAILS_SQL} d LEFT JOIN gm USING (game_id))
+SELECT 2 - GROUPING(season) - GROUPING(team_abbreviation) AS level, season, team_abbreviation,
+       sum(COALESCE(pts, 0)) AS total_points FROM b GROUP BY ROLLUP (season, team_abbreviation)"""
+
+PLAYER_DNP_RATE_SQL = f"""SELECT player_id, arg_max(player_name, game_id) AS player_name, count(*) AS num_rows,
+       count(*) FILTER (WHERE ltrim(comment) LIKE 'DNP%') AS num_dnp,
+       count(*) FILTER (WHERE ltrim(comment) LIKE 'DNP%') / count(*) AS dnp_rate FROM {_DETAILS_SQL} GROUP BY 1"""
+
+GAMES_GROUPING_SETS_SQL = f"""WITH {_GAME_SEASON_SQL},
+b AS (SELECT COALESCE(d.player_name, 'Unknown') AS player_name, COALESCE(d.team_abbreviation, 'Unknown') AS team_abbreviation,
+             COALESCE(CAST(gm.season AS VARCHAR), 'Unknown') AS season, d.pts, d.game_id,
+             CASE WHEN d.team_id = gm.home_team_id THEN gm.home_team_wins = 1 ELSE gm.home_team_wins = 0 END AS won
+      FROM {_DETAILS_SQL} d LEFT JOIN gm USING (game_id))
+SELECT CASE WHEN GROUPING(player_name) = 0 AND GROUPING(team_abbreviation) = 0 THEN 'player_name__team_abbreviation'
+            WHEN GROUPING(player_name) = 0 THEN 'player_name__season' ELSE 'team_abbreviation' END AS aggregation_level,
+       CASE WHEN GROUPING(player_name) = 1 THEN 'Overall' ELSE player_name END AS player_name,
+       CASE WHEN GROUPING(team_abbreviation) = 1 THEN 'Overall' ELSE team_abbreviation END AS team_abbreviation,
+       CASE WHEN GROUPING(season) = 1 THEN 'Overall' ELSE season END AS season,
+       sum(COALESCE(pts, 0)) AS total_points, count(DISTINCT CASE WHEN won THEN game_id END) AS games_won
+FROM b GROUP BY GROUPING SETS ((player_name, team_abbreviation), (player_name, season), (team_abbreviation))"""
+
+POINTS_LEADERS_SQL = f"""WITH {_GAME_SEASON_SQL}, b AS (SELECT d.*, gm.season FROM {_DETAILS_SQL} d LEFT JOIN gm USING (game_id)),
+names AS (SELECT player_id, arg_max(player_name, game_id) AS player_name FROM b GROUP BY 1),
+t AS (SELECT 'team' AS scope, team_abbreviation AS scope_value, player_id, sum(COALESCE(pts, 0)) AS total_points FROM b GROUP BY 2, 3
+      UNION ALL SELECT 'season', CAST(season AS VARCHAR), player_id, sum(COALESCE(pts, 0)) FROM b GROUP BY 2, 3)
+SELECT scope, scope_value, player_id, player_name, total_points FROM t JOIN names USING (player_id)
+QUALIFY row_number() OVER (PARTITION BY scope, scope_value ORDER BY total_points DESC, player_id ASC) = 1"""
+
+_TEAM_GAMES_SQL = """tg AS (SELECT game_id, game_date_est, home_team_id AS team_id, home_team_wins, home_team_wins = 1 AS won FROM g
+       UNION ALL SELECT game_id, game_date_est, visitor_team_id, home_team_wins, home_team_wins = 0 FROM g)"""
+
+TEAM_MOST_WINS_SQL = f"""WITH g AS (SELECT DISTINCT game_id, game_date_est, home_team_id, visitor_team_id, home_team_wins FROM games),
+{_TEAM_GAMES_SQL},
+w AS (SELECT team_id, count(*) FILTER (WHERE won) AS wins, count(DISTINCT game_id) AS games FROM tg GROUP BY 1)
+SELECT team_id, wins, games, wins = max(wins) OVER () AS is_top FROM w"""
+
+ROLLING_90_GAME_WINS_SQL = f"""WITH g AS (SELECT DISTINCT game_id, game_date_est, home_team_id, visitor_team_id, home_team_wins
+           FROM games WHERE home_team_wins IS NOT NULL),
+{_TEAM_GAMES_SQL},
+r AS (SELECT team_id, game_id, game_date_est, sum(won::INT) OVER (PARTITION BY team_id ORDER BY game_date_est, game_id
+             ROWS BETWEEN 89 PRECEDING AND CURRENT ROW) AS wins FROM tg)
+SELECT team_id, wins AS max_wins_in_90, game_id AS window_end_game_id FROM r
+QUALIFY row_number() OVER (PARTITION BY team_id ORDER BY wins DESC, game_date_est, game_id) = 1"""
+
+LONGEST_SCORING_STREAK_SQL = f"""WITH {_GAME_SEASON_SQL},
+b AS (SELECT d.player_id, d.game_id, gm.game_date_est, d.pts FROM {_DETAILS_SQL} d LEFT JOIN gm USING (game_id)),
+o AS (SELECT *, row_number() OVER (PARTITION BY player_id ORDER BY game_date_est NULLS LAST, game_id) AS pos,
+             COALESCE(pts > 10, false) AS ok FROM b),
+i AS (SELECT *, pos - row_number() OVER (PARTITION BY player_id, ok ORDER BY pos) AS island FROM o),
+runs AS (SELECT player_id, island, count(*) AS len, min(pos) AS start_pos, arg_min(game_id, pos) AS first_game_id,
+                arg_max(game_id, pos) AS last_game_id FROM i WHERE ok GROUP BY 1, 2)
+SELECT player_id, len AS streak_length, first_game_id, last_game_id FROM runs
+QUALIFY row_number() OVER (PARTITION BY player_id ORDER BY len DESC, start_pos) = 1"""
+
+PLAYER_PAIR_EDGES_SQL = f"""WITH d AS (SELECT game_id, player_id, team_id, sum(COALESCE(pts, 0)) AS pts FROM {_DETAILS_SQL} GROUP BY 1, 2, 3)
+SELECT a.player_id AS subject_identifier, 'player' AS subject_type, b.player_id AS object_identifier, 'player' AS object_type,
+       CASE WHEN a.team_id = b.team_id THEN 'shares_team' ELSE 'plays_against' END AS edge_type,
+       count(DISTINCT a.game_id) AS num_games, sum(a.pts) AS subject_points, sum(b.pts) AS object_points
+FROM d a JOIN d b ON a.game_id = b.game_id AND a.player_id > b.player_id GROUP BY 1, 3, 5"""
+
+TEAM_ATTRIBUTE_HISTORY_SQL = """WITH t AS (SELECT *, row_number() OVER (PARTITION BY team_id ORDER BY nickname NULLS FIRST,
+             arena NULLS FIRST, city NULLS FIRST, abbreviation NULLS FIRST) AS rn, count(*) OVER (PARTITION BY team_id) AS n FROM teams),
+v AS (SELECT team_id, count(*) AS num_versions FROM (SELECT DISTINCT team_id, nickname, arena, city FROM teams) GROUP BY 1)
+SELECT t.team_id, max(CASE WHEN rn = 1 THEN abbreviation END) AS abbreviation,
+       max(CASE WHEN rn = 1 THEN nickname END) AS nickname_original,
+       max(CASE WHEN rn = n - 1 THEN nickname END) AS nickname_previous,
+       max(CASE WHEN rn = n THEN nickname END) AS nickname_current, max(CASE WHEN rn = n THEN arena END) AS arena_current,
+       max(v.num_versions) AS num_versions
+FROM t JOIN v ON t.team_id = v.team_id GROUP BY t.team_id"""
+
+GAME_DETAILS_FACT_SQL = f"""WITH {_GAME_SEASON_SQL},
+g AS (SELECT * FROM {_DETAILS_SQL} QUALIFY row_number() OVER (
+        PARTITION BY game_id, team_id, player_id ORDER BY pts DESC NULLS LAST, plus_minus DESC NULLS LAST) = 1)
+SELECT gm.game_date_est AS dim_game_date, gm.season AS dim_season, g.team_id AS dim_team_id, g.player_id AS dim_player_id,
+       g.player_name AS dim_player_name, g.start_position AS dim_start_position,
+       g.team_id = gm.home_team_id AS dim_is_playing_at_home,
+       COALESCE(ltrim(g.comment) LIKE 'DNP%', false) AS dim_did_not_play,
+       COALESCE(ltrim(g.comment) LIKE 'DND%', false) AS dim_did_not_dress,
+       COALESCE(ltrim(g.comment) LIKE 'NWT%', false) AS dim_not_with_team,
+       CASE WHEN g.min IS NOT NULL THEN TRY_CAST(split_part(g.min, ':', 1) AS DOUBLE)
+            + COALESCE(TRY_CAST(split_part(g.min, ':', 2) AS DOUBLE), 0) / 60 END AS m_minutes,
+       g.fgm AS m_fgm, g.fga AS m_fga, g.pts AS m_pts, g.reb AS m_reb, g.ast AS m_ast, g.plus_minus AS m_plus_minus,
+       g.game_id AS dim_game_id
+FROM g LEFT JOIN gm ON g.game_id = gm.game_id"""
+
+PLAYS_IN_EDGES_SQL = f"""WITH g AS (SELECT * FROM {_DETAILS_SQL} QUALIFY row_number() OVER (
+        PARTITION BY player_id, game_id ORDER BY pts DESC NULLS LAST, team_id DESC) = 1)
+SELECT CAST(player_id AS VARCHAR) AS subject_identifier, 'player' AS subject_type, CAST(game_id AS VARCHAR) AS object_identifier,
+       'game' AS object_type, 'plays_in' AS edge_type,
+       map_from_entries(list_filter([{{'k': 'start_position', 'v': start_position}},
+                                     {{'k': 'pts', 'v': regexp_replace(CAST(CAST(pts AS DECIMAL(38, 10)) AS VARCHAR), '\\.?0+$', '')}},
+                                     {{'k': 'team_id', 'v': CAST(team_id AS VARCHAR)}},
+                                     {{'k': 'team_abbreviation', 'v': team_abbreviation}}], lambda e: e.v IS NOT NULL)) AS properties
+FROM g"""
+
+PLAYER_SCD_POINT_IN_TIME_SQL = """WITH d AS (SELECT game_id, player_id, max(player_name) AS player_name FROM game_details GROUP BY 1, 2),
+gm AS (SELECT DISTINCT game_id, season FROM games),
+p AS (SELECT DISTINCT player_name, season FROM player_seasons WHERE season <= 2022),
+f AS (SELECT player_name, min(season) AS first_season FROM p GROUP BY 1),
+sp AS (SELECT player_name, unnest(range(first_season, 2023)) AS season FROM f),
+cls AS (SELECT sp.player_name, sp.season,
+               (SELECT CASE WHEN x.pts > 20 THEN 'star' WHEN x.pts > 15 THEN 'good' WHEN x.pts > 10 THEN 'average' ELSE 'bad' END
+                FROM player_seasons x WHERE x.player_name = sp.player_name AND x.season <= sp.season
+                ORDER BY x.season DESC LIMIT 1) AS scoring_class FROM sp)
+SELECT d.game_id, d.player_id, d.player_name, gm.season, cls.scoring_class
+FROM d LEFT JOIN gm ON d.game_id = gm.game_id LEFT JOIN cls ON cls.player_name = d.player_name AND cls.season = gm.season"""

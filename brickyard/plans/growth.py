@@ -25,9 +25,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from brickyard.operators.spine import period_spine
-from brickyard.plans.web_common import parsed_events
 from brickyard.session import scratch_path
 from brickyard.sources.files import write_partitioned
+from brickyard.plans.web_common import PARSED_SQL, parsed_events
 
 STATE_COLUMNS = ["user_id", "date", "first_active_date", "last_active_date",
                  "daily_active_state", "weekly_active_state", "dates_active"]
@@ -147,7 +147,6 @@ def activity_dimensions(spark: SparkSession, data_dir: str, as_of: str = SPAN_EN
 
 
 # Reference SQL (DuckDB): states from a calendar spine with windows over each user's days.
-from brickyard.plans.web_common import PARSED_SQL  # noqa
 
 _GROWTH_STATES_SQL = f"""{PARSED_SQL},
 act AS (SELECT DISTINCT user_id, ts::DATE AS day FROM parsed

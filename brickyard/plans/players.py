@@ -222,3 +222,65 @@ def player_seasons_upsert(spark: SparkSession, data_dir: str, season: int = 2020
     merged.write.mode("overwrite").parquet(f"{base}/v1")
     swap_table_location(spark, table, f"{base}/v1")
     return spark.table(table).select(*cols)
+
+
+# Reference SQL (DuckDB) for the season-level player queries.
+SEASON_POINTS_RANK_SQL = """WITH s AS (SELECT season, player_name, COALESCE(gp * pts, 0) AS total FROM (SELECT DISTINCT * FROM player_seasons))
+SELECT season, player_name, total, rank() OVER (PARTITION BY season ORDER BY total DESC) AS rnk,
+       dense_rank() OVER (PARTITION BY season ORDER BY total DESC) AS dense_rnk,
+       lead(total) OVER (PARTITION BY season ORDER BY total DESC, player_name ASC) AS next_total FROM s"""
+
+PLAYER_RUNNING_POINTS_SQL = """WITH s AS (SELECT player_name, season, COALESCE(gp * pts, 0) AS season_points
+           FROM (SELECT DISTINCT * FROM player_seasons))
+SELECT player_name, season, season_points,
+       sum(season_points) OVER (PARTITION BY player_name ORDER BY season ROWS UNBOUNDED PRECEDING) AS running_points,
+       count(*) OVER (PARTITION BY player_name ORDER BY season ROWS UNBOUNDED PRECEDING) AS seasons_played FROM s"""
+
+PLAYER_POINTS_BUCKETS_SQL = """WITH s AS (SELECT player_name, season, pts FROM player_seasons WHERE pts IS NOT NULL),
+q AS (SELECT quantile_cont(pts, [0.2, 0.4, 0.6, 0.8]) AS b, min(pts) AS lo, max(pts) AS hi FROM s),
+x AS (SELECT s.*, q.*, 1 + (b[1] < pts)::INT + (b[2] < pts)::INT + (b[3] < pts)::INT + (b[4] < pts)::INT AS bucket FROM s, q)
+SELECT player_name, season, pts, bucket, CASE WHEN bucket = 1 THEN lo ELSE b[bucket - 1] END AS bucket_low,
+       CASE WHEN bucket = 5 THEN hi ELSE b[bucket] END AS bucket_high FROM x"""
+
+PLAYER_STATE_TRANSITIONS_SQL = """WITH p AS (SELECT DISTINCT player_name, season FROM player_seasons WHERE season <= 2022),
+f AS (SELECT player_name, min(season) AS first_active_season FROM p GROUP BY 1),
+sp AS (SELECT player_name, first_active_season, unnest(range(first_active_season, 2023)) AS season FROM f),
+j AS (SELECT sp.*, p.season IS NOT NULL AS active FROM sp LEFT JOIN p ON p.player_name = sp.player_name AND p.season = sp.season),
+w AS (SELECT *, COALESCE(lag(active) OVER (PARTITION BY player_name ORDER BY season), false) AS was,
+             max(CASE WHEN active THEN season END) OVER (PARTITION BY player_name ORDER BY season
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS last_active_season FROM j)
+SELECT player_name, season, first_active_season, last_active_season,
+       CASE WHEN season = first_active_season THEN 'New' WHEN active AND was THEN 'Continued Playing'
+            WHEN NOT active AND was THEN 'Retired' WHEN active THEN 'Returned from Retirement' ELSE 'Stayed Retired' END AS state
+FROM w"""
+
+PLAYER_SEASONS_UNNEST_SQL = """SELECT DISTINCT player_name, season, pts, ast, reb, weight FROM player_seasons WHERE season <= 2022"""
+
+_PLAYER_SNAPSHOTS_SQL = """p AS (SELECT DISTINCT * FROM player_seasons WHERE season <= 2022),
+f AS (SELECT player_name, min(season) AS first_season FROM p GROUP BY 1),
+sp AS (SELECT player_name, unnest(range(first_season, 2023)) AS current_season FROM f),
+j AS (SELECT sp.player_name, sp.current_season, p.season IS NOT NULL AS is_active, p.pts,
+             max(p.season) OVER w AS last_season,
+             last_value(p.pts IGNORE NULLS) OVER w AS last_pts_any,
+             list(p.season) OVER w AS played
+      FROM sp LEFT JOIN p ON p.player_name = sp.player_name AND p.season = sp.current_season
+      WINDOW w AS (PARTITION BY sp.player_name ORDER BY sp.current_season ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+lp AS (SELECT j.*, p2.pts AS latest_pts FROM j LEFT JOIN p p2 ON p2.player_name = j.player_name AND p2.season = j.last_season),
+snap AS (SELECT player_name, current_season, is_active,
+                CASE WHEN latest_pts > 20 THEN 'star' WHEN latest_pts > 15 THEN 'good' WHEN latest_pts > 10 THEN 'average'
+                     ELSE 'bad' END AS scoring_class FROM lp)"""
+
+PLAYERS_SCD2_SQL = f"""WITH {_PLAYER_SNAPSHOTS_SQL},
+c AS (SELECT *, CASE WHEN row_number() OVER (PARTITION BY player_name ORDER BY current_season) = 1 THEN 0
+                     WHEN scoring_class IS NOT DISTINCT FROM lag(scoring_class) OVER (PARTITION BY player_name ORDER BY current_season)
+                      AND is_active IS NOT DISTINCT FROM lag(is_active) OVER (PARTITION BY player_name ORDER BY current_season)
+                     THEN 0 ELSE 1 END AS changed FROM snap),
+r AS (SELECT *, sum(changed) OVER (PARTITION BY player_name ORDER BY current_season ROWS UNBOUNDED PRECEDING) AS run FROM c)
+SELECT player_name, any_value(scoring_class) AS scoring_class, any_value(is_active) AS is_active,
+       min(current_season) AS start_season, max(current_season) AS end_season, 2022 AS current_season
+FROM r GROUP BY player_name, run"""
+
+PLAYER_IMPROVEMENT_SQL = """WITH p AS (SELECT DISTINCT * FROM player_seasons WHERE season <= 2022)
+SELECT player_name, arg_min(pts, season) AS first_pts, arg_max(pts, season) AS latest_pts,
+       arg_max(pts, season) / CASE WHEN arg_min(pts, season) = 0 THEN 1 ELSE arg_min(pts, season) END AS improvement
+FROM p GROUP BY 1"""

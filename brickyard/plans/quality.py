@@ -12,7 +12,7 @@ from brickyard.functions.classify import clean_host
 from brickyard.functions.times import month_start, utc_hour_of_day, week_start_monday
 from brickyard.operators.quality import RowCheck, orphan_share, row_checks, surplus_copies, week_over_week
 from brickyard.plans.web_analytics import crossfilter_dataset
-from brickyard.plans.web_common import parsed_events, raw_events, with_event_time
+from brickyard.plans.web_common import EVENT_TS_SQL, PARSED_SQL, parsed_events, raw_events, with_event_time
 from brickyard.sources.tables import read_table, schema_of
 
 
@@ -127,7 +127,6 @@ def freshness_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB) for the checks with a fixed result.
-from brickyard.plans.web_common import EVENT_TS_SQL, PARSED_SQL  # noqa
 
 VOLUME_CHECKS_SQL = f"""WITH {PARSED_SQL},
 w AS (SELECT lower(trim(host)) AS host, date_trunc('week', ts)::DATE AS week_start, count(*) AS rows FROM parsed GROUP BY 1, 2)

@@ -200,3 +200,42 @@ def unify_event_sources(spark: SparkSession, data_dir: str) -> DataFrame:
         non_null_map(("ip", F.col("msg.ip")), ("user_agent", F.col("msg.user_agent")),
                      ("headers", F.col("msg.headers"))).alias("extras"))
     return web.unionByName(stream)
+
+
+# Reference SQL (DuckDB) for the topic queries.
+_IS_OBJECT_SQL = "json_valid(value) AND CASE WHEN json_valid(value) THEN json_type(value) END = 'OBJECT'"
+_IP_NUMBER_SQL = r"""CASE WHEN regexp_full_match(ip, '\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}')
+       AND TRY_CAST(o[1] AS INT) <= 255 AND TRY_CAST(o[2] AS INT) <= 255 AND TRY_CAST(o[3] AS INT) <= 255
+       AND TRY_CAST(o[4] AS INT) <= 255
+     THEN TRY_CAST(o[1] AS BIGINT) * 16777216 + TRY_CAST(o[2] AS BIGINT) * 65536 + TRY_CAST(o[3] AS BIGINT) * 256
+          + TRY_CAST(o[4] AS BIGINT) END"""
+
+GEO_LOOKUP_SQL = f"""WITH ips AS (SELECT DISTINCT json_extract_string(value, '$.ip') AS ip FROM traffic_log
+             WHERE {_IS_OBJECT_SQL} AND json_extract_string(value, '$.ip') IS NOT NULL),
+n AS (SELECT ip, {_IP_NUMBER_SQL} AS ip_number FROM (SELECT ip, string_split(ip, '.') AS o FROM ips))
+SELECT n.ip, n.ip_number, r.country, r.state, r.city, r.country IS NOT NULL AS matched
+FROM n LEFT JOIN ip_ranges r ON n.ip_number BETWEEN r.ip_start AND r.ip_end"""
+
+WEBSITE_EVENT_AGG_SQL = f"""WITH v AS (SELECT DISTINCT value FROM traffic_log),
+p AS (SELECT json_extract_string(value, '$.ip') AS ip, json_extract_string(value, '$.url') AS url,
+             try_strptime(json_extract_string(value, '$.event_time'), '%Y-%m-%dT%H:%M:%S.%gZ') AS ts
+      FROM v WHERE {_IS_OBJECT_SQL}),
+n AS (SELECT *, {_IP_NUMBER_SQL} AS ip_number FROM (SELECT *, string_split(ip, '.') AS o FROM p WHERE ts IS NOT NULL)),
+b AS (SELECT CASE split_part(url, '?', 1) WHEN '/signup' THEN 'signup' WHEN '/login' THEN 'login' ELSE 'view' END AS action,
+             COALESCE(r.country, 'Unknown') AS country, date_trunc('hour', ts) AS hour
+      FROM n LEFT JOIN ip_ranges r ON n.ip_number BETWEEN r.ip_start AND r.ip_end)
+SELECT CASE WHEN GROUPING(hour) = 0 THEN 'action__country__hour' WHEN GROUPING(country) = 0 THEN 'action__country'
+            WHEN GROUPING(action) = 0 THEN 'action' ELSE 'overall' END AS aggregation_level,
+       action, country, hour, count(*) AS events
+FROM b GROUP BY ROLLUP (action, country, hour)"""
+
+TRAFFIC_INGEST_SQL = f"""WITH p AS (SELECT kafka_partition, kafka_offset, value,
+             try_strptime(json_extract_string(value, '$.event_time'), '%Y-%m-%dT%H:%M:%S.%gZ') AS event_timestamp,
+             json_extract_string(value, '$.ip') AS ip FROM traffic_log WHERE {_IS_OBJECT_SQL}),
+n AS (SELECT *, {_IP_NUMBER_SQL} AS ip_number FROM (SELECT *, string_split(ip, '.') AS o FROM p WHERE event_timestamp IS NOT NULL))
+SELECT kafka_partition, kafka_offset, event_timestamp, json_extract_string(value, '$.url') AS url,
+       json_extract_string(value, '$.referrer') AS referrer, json_extract_string(value, '$.user_agent') AS user_agent,
+       json_extract_string(value, '$.host') AS host, n.ip, json_extract_string(value, '$.headers') AS headers,
+       CASE WHEN r.country IS NULL THEN '{{}}' ELSE json_object('country', COALESCE(r.country, ''),
+            'state', COALESCE(r.state, ''), 'city', COALESCE(r.city, ''))::VARCHAR END AS geodata
+FROM n LEFT JOIN ip_ranges r ON n.ip_number BETWEEN r.ip_start AND r.ip_end"""

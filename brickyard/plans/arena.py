@@ -79,7 +79,8 @@ def top_map_for_medal(spark: SparkSession, data_dir: str) -> DataFrame:
     m = read_table(spark, data_dir, "matches").select("match_id", "mapid")
     per_map = awards.join(m, "match_id").groupBy("medal_id", "mapid").agg(F.sum("n").alias("total"))
     best = per_map.groupBy("medal_id").agg(
-        F.min(F.struct((-F.col("total")).alias("neg"), F.col("mapid").isNull().alias("_null"), F.col("mapid"))).alias("b"),
+        F.min(F.struct(F.col("total").isNull().alias("_no_total"), (-F.col("total")).alias("neg"),
+                       F.col("mapid").isNull().alias("_null"), F.col("mapid"))).alias("b"),
         F.sum("total").alias("all"))
     return best.select("medal_id", F.col("b.mapid").alias("mapid"), (-F.col("b.neg")).cast("long").alias("total"),
                        ((-F.col("b.neg")) / F.col("all")).alias("share"))
@@ -117,7 +118,7 @@ FROM m LEFT JOIN p ON m.mapid IS NOT DISTINCT FROM p.mapid"""
 
 TOP_MAP_FOR_MEDAL_SQL = """WITH t AS (SELECT a.medal_id, m.mapid, sum(a.count) AS total FROM medal_awards a JOIN matches m USING (match_id) GROUP BY 1, 2)
 SELECT medal_id, mapid, total, total / sum(total) OVER (PARTITION BY medal_id) AS share FROM t
-QUALIFY row_number() OVER (PARTITION BY medal_id ORDER BY total DESC, mapid ASC NULLS LAST) = 1"""
+QUALIFY row_number() OVER (PARTITION BY medal_id ORDER BY total DESC NULLS LAST, mapid ASC NULLS LAST) = 1"""
 
 MATCH_STATS_BUCKETED_SQL = """WITH d AS (SELECT match_id, player_gamertag, player_total_kills, player_total_deaths
            FROM (SELECT DISTINCT * FROM match_details) QUALIFY row_number() OVER (PARTITION BY match_id, player_gamertag

@@ -32,8 +32,14 @@ def appearances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def games(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per game_id (copies agree; the largest row is kept for determinism)."""
-    return pick_by(read_table(spark, data_dir, "games"), ["game_id"], [])
+    """One row per game_id.
+
+    Copies of a game normally agree.  When they do not, the copy with a
+    result wins over a postponed one, then the latest date; the remaining
+    columns only make the pick deterministic.
+    """
+    return pick_by(read_table(spark, data_dir, "games"), ["game_id"],
+                   [F.col("home_team_wins").isNotNull(), F.col("game_date_est")])
 
 
 def with_season(details: DataFrame, game_rows: DataFrame) -> DataFrame:
@@ -86,11 +92,16 @@ def game_details_fact(spark: SparkSession, data_dir: str, out_path: str | None =
     return stored.select(*fact.columns)
 
 
+def _latest_name() -> F.Column:
+    """Name on the player's row with the largest game_id among rows that carry a name."""
+    return F.max_by("player_name", F.when(F.col("player_name").isNotNull(), F.col("game_id")))
+
+
 def player_dnp_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Appearances, did-not-play rows and their share per player."""
     d = appearances(spark, data_dir)
     return (d.groupBy("player_id")
-            .agg(F.max_by("player_name", "game_id").alias("player_name"), F.count(F.lit(1)).alias("num_rows"),
+            .agg(_latest_name().alias("player_name"), F.count(F.lit(1)).alias("num_rows"),
                  F.count_if(comment_starts_with(F.col("comment"), "DNP")).alias("num_dnp"))
             .withColumn("dnp_rate", F.col("num_dnp") / F.col("num_rows")))
 
@@ -141,7 +152,7 @@ def games_grouping_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 def points_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top scorer per team and per season; ties to the smaller player_id."""
     base = _scored(spark, data_dir)
-    names = base.groupBy("player_id").agg(F.max_by("player_name", "game_id").alias("player_name"))
+    names = base.groupBy("player_id").agg(_latest_name().alias("player_name"))
 
     def leader(scope: str, col: str) -> DataFrame:
         totals = (base.groupBy(col, "player_id").agg(F.sum(F.coalesce("pts", F.lit(0.0))).alias("total_points")))
@@ -173,8 +184,9 @@ def rolling_90_game_wins(spark: SparkSession, data_dir: str, n: int = 90) -> Dat
     """Most wins a team had over any ``n`` consecutive games, and where that stretch ends."""
     tg = _team_games(spark, data_dir).where(F.col("home_team_wins").isNotNull()) \
         .withColumn("won", F.col("won").cast("long"))
-    rolled = rolling_sum(tg, ["team_id"], ["game_date_est", "game_id"], "won", n, "wins")
-    rolled = rolled.withColumn("_pos", F.row_number().over(Window.partitionBy("team_id").orderBy("game_date_est", "game_id")))
+    order = [F.asc_nulls_last("game_date_est"), F.asc("game_id")]
+    rolled = rolling_sum(tg, ["team_id"], order, "won", n, "wins")
+    rolled = rolled.withColumn("_pos", F.row_number().over(Window.partitionBy("team_id").orderBy(*order)))
     best = rolled.groupBy("team_id").agg(F.max(F.struct("wins", (-F.col("_pos")).alias("p"), "game_id")).alias("b"))
     return best.select("team_id", F.col("b.wins").alias("max_wins_in_90"), F.col("b.game_id").alias("window_end_game_id"))
 
@@ -268,10 +280,25 @@ def player_scd_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Reference SQL (DuckDB) for the game queries.
 _DETAILS_SQL = "(SELECT DISTINCT * FROM game_details)"
-_GAME_SEASON_SQL = "gm AS (SELECT DISTINCT game_id, season, game_date_est, home_team_id, visitor_team_id, home_team_wins FROM games)"
+# Differing copies of an appearance: the same preference as ``pick_by`` (ranking, then the other columns).
+_DETAIL_COLUMNS = ("game_id", "team_id", "team_abbreviation", "team_city", "player_id", "player_name", "nickname",
+                   "start_position", "comment", "min", "fgm", "fga", "fg_pct", "fg3m", "fg3a", "ftm", "fta", "oreb",
+                   "dreb", "reb", "ast", "stl", "blk", "to", "pf", "pts", "plus_minus")
+
+
+def _desc_sql(cols) -> str:
+    return ", ".join(f'"{c}" DESC NULLS LAST' for c in cols)
+
+
+_KEY_ORDER_SQL = _desc_sql(["pts", "plus_minus"] + [c for c in _DETAIL_COLUMNS if c not in GAME_KEY])
+_PLAYER_GAME_ORDER_SQL = _desc_sql(["pts"] + [c for c in _DETAIL_COLUMNS if c not in ("player_id", "game_id")])
+# One copy per game_id, preferring the same copy as ``games``.
+_ONE_GAME_SQL = ("(SELECT * FROM games QUALIFY row_number() OVER (PARTITION BY game_id ORDER BY "
+                 "(home_team_wins IS NOT NULL) DESC, game_date_est DESC NULLS LAST, game_date_est DESC NULLS LAST, game_status_text DESC NULLS LAST, home_team_id DESC NULLS LAST, visitor_team_id DESC NULLS LAST, season DESC NULLS LAST, team_id_home DESC NULLS LAST, pts_home DESC NULLS LAST, fg_pct_home DESC NULLS LAST, ft_pct_home DESC NULLS LAST, fg3_pct_home DESC NULLS LAST, ast_home DESC NULLS LAST, reb_home DESC NULLS LAST, team_id_away DESC NULLS LAST, pts_away DESC NULLS LAST, fg_pct_away DESC NULLS LAST, ft_pct_away DESC NULLS LAST, fg3_pct_away DESC NULLS LAST, ast_away DESC NULLS LAST, reb_away DESC NULLS LAST, home_team_wins DESC NULLS LAST) = 1)")
+_GAME_SEASON_SQL = f"gm AS (SELECT game_id, season, game_date_est, home_team_id, visitor_team_id, home_team_wins FROM {_ONE_GAME_SQL})"
 
 TEAM_POINTS_SHARE_SQL = f"""WITH g AS (SELECT * FROM {_DETAILS_SQL} QUALIFY row_number() OVER (
-        PARTITION BY game_id, team_id, player_id ORDER BY pts DESC NULLS LAST, plus_minus DESC NULLS LAST) = 1),
+        PARTITION BY game_id, team_id, player_id ORDER BY {_KEY_ORDER_SQL}) = 1),
 t AS (SELECT game_id, team_id, player_id, COALESCE(pts, 0) AS pts,
              sum(COALESCE(pts, 0)) OVER (PARTITION BY game_id, team_id) AS team_points FROM g)
 SELECT *, CASE WHEN team_points <> 0 THEN pts / team_points END AS share FROM t"""
@@ -286,7 +313,7 @@ POINTS_ROLLUP_SQL = f"""WITH {_GAME_SEASON_SQL}, b AS (SELECT d.*, gm.season FRO
 SELECT 2 - GROUPING(season) - GROUPING(team_abbreviation) AS level, season, team_abbreviation,
        sum(COALESCE(pts, 0)) AS total_points FROM b GROUP BY ROLLUP (season, team_abbreviation)"""
 
-PLAYER_DNP_RATE_SQL = f"""SELECT player_id, arg_max(player_name, game_id) AS player_name, count(*) AS num_rows,
+PLAYER_DNP_RATE_SQL = f"""SELECT player_id, arg_max(player_name, game_id) FILTER (WHERE player_name IS NOT NULL) AS player_name, count(*) AS num_rows,
        count(*) FILTER (WHERE ltrim(comment) LIKE 'DNP%') AS num_dnp,
        count(*) FILTER (WHERE ltrim(comment) LIKE 'DNP%') / count(*) AS dnp_rate FROM {_DETAILS_SQL} GROUP BY 1"""
 
@@ -304,7 +331,8 @@ SELECT CASE WHEN GROUPING(player_name) = 0 AND GROUPING(team_abbreviation) = 0 T
 FROM b GROUP BY GROUPING SETS ((player_name, team_abbreviation), (player_name, season), (team_abbreviation))"""
 
 POINTS_LEADERS_SQL = f"""WITH {_GAME_SEASON_SQL}, b AS (SELECT d.*, gm.season FROM {_DETAILS_SQL} d LEFT JOIN gm USING (game_id)),
-names AS (SELECT player_id, arg_max(player_name, game_id) AS player_name FROM b GROUP BY 1),
+names AS (SELECT player_id, arg_max(player_name, game_id) FILTER (WHERE player_name IS NOT NULL) AS player_name
+          FROM b GROUP BY 1),
 t AS (SELECT 'team' AS scope, team_abbreviation AS scope_value, player_id, sum(COALESCE(pts, 0)) AS total_points FROM b GROUP BY 2, 3
       UNION ALL SELECT 'season', CAST(season AS VARCHAR), player_id, sum(COALESCE(pts, 0)) FROM b GROUP BY 2, 3)
 SELECT scope, scope_value, player_id, player_name, total_points FROM t JOIN names USING (player_id)
@@ -313,13 +341,13 @@ QUALIFY row_number() OVER (PARTITION BY scope, scope_value ORDER BY total_points
 _TEAM_GAMES_SQL = """tg AS (SELECT game_id, game_date_est, home_team_id AS team_id, home_team_wins, home_team_wins = 1 AS won FROM g
        UNION ALL SELECT game_id, game_date_est, visitor_team_id, home_team_wins, home_team_wins = 0 FROM g)"""
 
-TEAM_MOST_WINS_SQL = f"""WITH g AS (SELECT DISTINCT game_id, game_date_est, home_team_id, visitor_team_id, home_team_wins FROM games),
+TEAM_MOST_WINS_SQL = f"""WITH g AS (SELECT game_id, game_date_est, home_team_id, visitor_team_id, home_team_wins FROM {_ONE_GAME_SQL}),
 {_TEAM_GAMES_SQL},
 w AS (SELECT team_id, count(*) FILTER (WHERE won) AS wins, count(DISTINCT game_id) AS games FROM tg GROUP BY 1)
 SELECT team_id, wins, games, wins = max(wins) OVER () AS is_top FROM w"""
 
-ROLLING_90_GAME_WINS_SQL = f"""WITH g AS (SELECT DISTINCT game_id, game_date_est, home_team_id, visitor_team_id, home_team_wins
-           FROM games WHERE home_team_wins IS NOT NULL),
+ROLLING_90_GAME_WINS_SQL = f"""WITH g AS (SELECT game_id, game_date_est, home_team_id, visitor_team_id, home_team_wins
+           FROM {_ONE_GAME_SQL} WHERE home_team_wins IS NOT NULL),
 {_TEAM_GAMES_SQL},
 r AS (SELECT team_id, game_id, game_date_est, sum(won::INT) OVER (PARTITION BY team_id ORDER BY game_date_est, game_id
              ROWS BETWEEN 89 PRECEDING AND CURRENT ROW) AS wins FROM tg)
@@ -354,7 +382,7 @@ FROM t JOIN v ON t.team_id = v.team_id GROUP BY t.team_id"""
 
 GAME_DETAILS_FACT_SQL = f"""WITH {_GAME_SEASON_SQL},
 g AS (SELECT * FROM {_DETAILS_SQL} QUALIFY row_number() OVER (
-        PARTITION BY game_id, team_id, player_id ORDER BY pts DESC NULLS LAST, plus_minus DESC NULLS LAST) = 1)
+        PARTITION BY game_id, team_id, player_id ORDER BY {_KEY_ORDER_SQL}) = 1)
 SELECT gm.game_date_est AS dim_game_date, gm.season AS dim_season, g.team_id AS dim_team_id, g.player_id AS dim_player_id,
        g.player_name AS dim_player_name, g.start_position AS dim_start_position,
        g.team_id = gm.home_team_id AS dim_is_playing_at_home,
@@ -368,7 +396,7 @@ SELECT gm.game_date_est AS dim_game_date, gm.season AS dim_season, g.team_id AS
 FROM g LEFT JOIN gm ON g.game_id = gm.game_id"""
 
 PLAYS_IN_EDGES_SQL = f"""WITH g AS (SELECT * FROM {_DETAILS_SQL} QUALIFY row_number() OVER (
-        PARTITION BY player_id, game_id ORDER BY pts DESC NULLS LAST, team_id DESC) = 1)
+        PARTITION BY player_id, game_id ORDER BY {_PLAYER_GAME_ORDER_SQL}) = 1)
 SELECT CAST(player_id AS VARCHAR) AS subject_identifier, 'player' AS subject_type, CAST(game_id AS VARCHAR) AS object_identifier,
        'game' AS object_type, 'plays_in' AS edge_type,
        map_from_entries(list_filter([{{'k': 'start_position', 'v': start_position}},
@@ -377,8 +405,8 @@ SELECT CAST(player_id AS VARCHAR) AS subject_identifier, 'player' AS subject_typ
                                      {{'k': 'team_abbreviation', 'v': team_abbreviation}}], lambda e: e.v IS NOT NULL)) AS properties
 FROM g"""
 
-PLAYER_SCD_POINT_IN_TIME_SQL = """WITH d AS (SELECT game_id, player_id, max(player_name) AS player_name FROM game_details GROUP BY 1, 2),
-gm AS (SELECT DISTINCT game_id, season FROM games),
+PLAYER_SCD_POINT_IN_TIME_SQL = f"""WITH d AS (SELECT game_id, player_id, max(player_name) AS player_name FROM game_details GROUP BY 1, 2),
+gm AS (SELECT game_id, season FROM {_ONE_GAME_SQL}),
 p AS (SELECT DISTINCT player_name, season FROM player_seasons WHERE season <= 2022),
 f AS (SELECT player_name, min(season) AS first_season FROM p GROUP BY 1),
 sp AS (SELECT player_name, unnest(range(first_season, 2023)) AS season FROM f),

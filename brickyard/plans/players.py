@@ -281,6 +281,7 @@ SELECT player_name, any_value(scoring_class) AS scoring_class, any_value(is_acti
 FROM r GROUP BY player_name, run"""
 
 PLAYER_IMPROVEMENT_SQL = """WITH p AS (SELECT DISTINCT * FROM player_seasons WHERE season <= 2022)
-SELECT player_name, arg_min(pts, season) AS first_pts, arg_max(pts, season) AS latest_pts,
-       arg_max(pts, season) / CASE WHEN arg_min(pts, season) = 0 THEN 1 ELSE arg_min(pts, season) END AS improvement
+SELECT player_name, arg_min_null(pts, season) AS first_pts, arg_max_null(pts, season) AS latest_pts,
+       arg_max_null(pts, season) / CASE WHEN arg_min_null(pts, season) = 0 THEN 1 ELSE arg_min_null(pts, season) END
+         AS improvement
 FROM p GROUP BY 1"""

@@ -28,14 +28,16 @@ def funnel_conversion(spark: SparkSession, data_dir: str, target: str = "/signup
     """Per page: visits, visitors, and visitors who reach ``target`` later the same day.
 
     A visitor converts from a page when their latest target time that day is
-    after their earliest visit to the page that day; both are per-(user, day)
-    aggregates, joined once.
+    after their earliest visit to the page that day.  One aggregate per
+    (user, page, day) gives visits, first and last times; its target-page
+    rows are joined back on (user, day).
     """
     visits = _known_user_events(spark, data_dir).select("user_id", "path", "event_date", "event_ts").distinct()
     first_visit = (visits.groupBy("user_id", "path", "event_date")
-                   .agg(F.count(F.lit(1)).alias("n"), F.min("event_ts").alias("first_ts")))
-    last_target = (visits.where(F.col("path") == target).groupBy("user_id", "event_date")
-                   .agg(F.max("event_ts").alias("target_ts")))
+                   .agg(F.count(F.lit(1)).alias("n"), F.min("event_ts").alias("first_ts"),
+                        F.max("event_ts").alias("last_ts")))
+    last_target = first_visit.where(F.col("path") == target).select(
+        "user_id", "event_date", F.col("last_ts").alias("target_ts"))
     j = first_visit.join(last_target, ["user_id", "event_date"], "left")
     converted = F.when(F.col("target_ts") > F.col("first_ts"), F.col("user_id"))
     per_url = (j.groupBy(F.col("path").alias("url"))

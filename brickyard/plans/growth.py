@@ -21,10 +21,9 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brickyard.operators.spine import period_spine
 from brickyard.session import scratch_path
 from brickyard.sources.files import write_partitioned
 from brickyard.plans.web_common import PARSED_SQL, parsed_events
@@ -54,26 +53,28 @@ def user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 def growth_backfill(activity: DataFrame, start: str, end: str) -> DataFrame:
     """State of every user on every day from first activity to ``end``.
 
-    The window per user spans at most the days of the period, whatever the
-    user's event volume.
+    Each user's active days (at most the days of the period, whatever the
+    event volume) are collected once and sorted.  Every active day then
+    covers the calendar up to the day before the next active day, so each
+    output row knows its last active day without a join, a window or a scan
+    of the day list.  One shuffle in total.
     """
     s, e = F.to_date(F.lit(start)), F.to_date(F.lit(end))
     act = activity.where(F.col("day").between(s, e))
-    firsts = act.groupBy("user_id").agg(F.min("day").alias("first_active_date"))
-    spine = period_spine(firsts, ["user_id"], "first_active_date", e, "date")
-    marked = act.select("user_id", F.col("day").alias("date"), F.lit(True).alias("_active"))
-    j = spine.join(marked, ["user_id", "date"], "left").withColumn("_active", F.coalesce("_active", F.lit(False)))
-    w = Window.partitionBy("user_id").orderBy("date")
-    upto, before = w.rowsBetween(Window.unboundedPreceding, 0), w.rowsBetween(Window.unboundedPreceding, -1)
-    active_day = F.when(F.col("_active"), F.col("date"))
-    j = (j.withColumn("last_active_date", F.max(active_day).over(upto))
-          .withColumn("_g", F.datediff("date", F.max(active_day).over(before)))
-          .withColumn("dates_active", F.sort_array(F.collect_list(active_day).over(upto))))
+    per_user = act.groupBy("user_id").agg(F.array_sort(F.collect_set("day")).alias("_days"))
+    runs = per_user.select("user_id", "_days", F.posexplode("_days").alias("_i", "_d"))
+    following = F.get(F.col("_days"), F.col("_i") + 1)
+    rows = runs.select(
+        "user_id", "_days", "_i", "_d", F.col("_days")[0].alias("first_active_date"),
+        F.when(F.col("_i") > 0, F.get(F.col("_days"), F.col("_i") - 1)).alias("_prev"),
+        F.explode(F.sequence(F.col("_d"), F.coalesce(F.date_sub(following, 1), e))).alias("date"))
+    active = F.col("date") == F.col("_d")
+    g = F.when(active, F.datediff("_d", "_prev")).otherwise(F.datediff("date", "_d"))
     is_first = F.col("date") == F.col("first_active_date")
-    return j.select("user_id", "date", "first_active_date", "last_active_date",
-                    daily_state(is_first, F.col("_active"), F.col("_g")).alias("daily_active_state"),
-                    weekly_state(is_first, F.col("_active"), F.col("_g")).alias("weekly_active_state"),
-                    "dates_active")
+    return rows.select("user_id", "date", "first_active_date", F.col("_d").alias("last_active_date"),
+                       daily_state(is_first, active, g).alias("daily_active_state"),
+                       weekly_state(is_first, active, g).alias("weekly_active_state"),
+                       F.slice("_days", 1, F.col("_i") + 1).alias("dates_active"))
 
 
 def growth_step(previous: DataFrame, activity: DataFrame, today: str) -> DataFrame:

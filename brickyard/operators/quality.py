@@ -33,6 +33,12 @@ class RowCheck:
 REPORT_SCHEMA = "check string, subject string, observed double, threshold double, passed boolean"
 
 
+def enum_check(column: str, allowed: Sequence[str], threshold: float = 0) -> RowCheck:
+    """Values outside their domain (NULL counts as outside)."""
+    bad = F.col(column).isNull() | ~F.col(column).isin(*allowed)
+    return RowCheck("enum", column, bad, threshold)
+
+
 def row_checks(df: DataFrame, checks: Sequence[RowCheck]) -> DataFrame:
     """Evaluate all row-level checks in one aggregate pass."""
     aggs = [F.count(F.lit(1)).alias("_rows")]

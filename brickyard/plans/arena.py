@@ -1,9 +1,9 @@
 """Arena-shooter match reports and storage layout.
 
 ``match_stats_bucketed`` writes the three match tables bucketed and sorted
-on match_id and joins the saved tables: the join and the per-match
-aggregations need no shuffle because both sides are already hash-partitioned
-into the same 16 buckets.
+on match_id and joins the saved tables: the joins and the per-match
+aggregations need no shuffle because every side is already hash-partitioned
+on match_id into the same 16 buckets.
 """
 
 from __future__ import annotations
@@ -32,15 +32,20 @@ def match_stats_bucketed(spark: SparkSession, data_dir: str, buckets: int = BUCK
     d = (tables["match_details"].dropDuplicates()
          .groupBy("match_id", "player_gamertag")
          .agg(F.max(F.struct("player_total_kills", "player_total_deaths")).alias("kd")))
-    medals = (tables["medal_awards"].groupBy("match_id", "player_gamertag")
-              .agg(F.sum("count").alias("medals"), F.count_distinct("medal_id").alias("distinct_medals")))
-    joined = (d.join(m, "match_id", "inner")
-              .join(medals, ["match_id", "player_gamertag"], "left"))
+    # Medal totals per player are folded into one map per match (a roster is at
+    # most sixteen players), so every join below is keyed on match_id alone
+    # and the bucketed layout satisfies it without an exchange.
+    per_player = (tables["medal_awards"].groupBy("match_id", "player_gamertag")
+                  .agg(F.sum("count").alias("medals"), F.count_distinct("medal_id").alias("distinct_medals")))
+    medals = per_player.groupBy("match_id").agg(F.map_from_entries(F.collect_list(F.struct(
+        "player_gamertag", F.struct("medals", "distinct_medals")))).alias("_medals"))
+    joined = d.join(m, "match_id", "inner").join(medals, "match_id", "left")
+    mine = F.col("_medals")[F.col("player_gamertag")]
     return joined.select("match_id", "player_gamertag", "mapid", "playlist_id", "completion_date", "is_team_game",
                          F.col("kd.player_total_kills").alias("player_total_kills"),
                          F.col("kd.player_total_deaths").alias("player_total_deaths"),
-                         F.coalesce("medals", F.lit(0)).cast("long").alias("medals"),
-                         F.coalesce("distinct_medals", F.lit(0)).cast("long").alias("distinct_medals"))
+                         F.coalesce(mine["medals"], F.lit(0)).cast("long").alias("medals"),
+                         F.coalesce(mine["distinct_medals"], F.lit(0)).cast("long").alias("distinct_medals"))
 
 
 def top_kill_average_player(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,12 +12,17 @@ from pyspark.sql import functions as F
 
 from brickyard.functions.classify import browser_class, clean_host, url_path
 from brickyard.functions.times import month_start, week_start_monday
-from brickyard.operators.aggregates import labelled_grouping_sets, outlier_keys, exact_percentiles
+from brickyard.operators.aggregates import exact_percentiles, labelled_grouping_sets, outlier_keys, top_n_with_other
+from brickyard.operators.records import conform
 from brickyard.plans.web_common import CHANNEL_SQL, DEVICES_SQL, EVENT_TS_SQL, PARSED_SQL
 from brickyard.plans.web_common import (device_lookup, parsed_events, raw_events, with_channel,
                                         with_event_time)
 
 
+EVENT_WITH_DEVICE_SCHEMA = ("user_id bigint, device_id bigint, browser_type string, os_type string, device_type string, "
+                            "referrer string, host string, url string, event_time string")
+
+
 def referrer_channels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every event with its traffic channel and its device's browser class."""
     events = raw_events(spark, data_dir)
@@ -86,22 +91,10 @@ def crossfilter_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_referrers_with_other(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    """Top ``k`` referrers by hits, the rest folded into 'Other'.
-
-    The top rows come from a distributed top-k (TakeOrderedAndProject); the
-    Other row is the total minus their sum, so no global ranking is needed.
-    """
+    """Top ``k`` referrers by hits, the rest folded into 'Other'."""
     counts = (raw_events(spark, data_dir).where(F.col("referrer").isNotNull())
               .groupBy(F.trim("referrer").alias("referrer")).agg(F.count(F.lit(1)).alias("hits")))
-    top = counts.orderBy(F.desc("hits"), F.asc("referrer")).limit(k)
-    ranked = top.withColumn("rank", F.row_number().over(
-        Window.partitionBy().orderBy(F.desc("hits"), F.asc("referrer"))).cast("int"))
-    kept = top.select(F.sum("hits")).scalar()
-    other = (counts.agg(F.sum("hits").alias("total"), F.count(F.lit(1)).alias("n"))
-             .where(F.col("n") > k)
-             .select(F.lit("Other").alias("referrer"), (F.col("total") - kept).alias("hits"),
-                     F.lit(k + 1).alias("rank")))
-    return ranked.unionByName(other)
+    return top_n_with_other(counts, "referrer", "hits", k)
 
 
 def channel_mix_shift(spark: SparkSession, data_dir: str, before: str = "2023-01-01",
@@ -193,13 +186,8 @@ def events_with_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed events joined to their device; a NULL host or url fails the job."""
     events = raw_events(spark, data_dir)
     devices = device_lookup(spark, data_dir).select("device_id", "browser_type", "os_type", "device_type")
-    required = {c: F.when(F.col(c).isNull(), F.raise_error(F.lit(f"required field {c} is NULL"))).otherwise(F.col(c))
-                for c in ("host", "url")}
-    return (events.join(devices, "device_id", "inner")
-            .select(F.coalesce("user_id", F.lit(-1)).cast("bigint").alias("user_id"), "device_id",
-                    "browser_type", "os_type", "device_type",
-                    F.coalesce("referrer", F.lit("unknown")).alias("referrer"),
-                    required["host"].alias("host"), required["url"].alias("url"), "event_time"))
+    return conform(events.join(devices, "device_id", "inner"), EVENT_WITH_DEVICE_SCHEMA,
+                   required=["host", "url"], defaults={"user_id": -1, "referrer": "unknown"})
 
 
 def events_devices_skew_join(spark: SparkSession, data_dir: str) -> DataFrame:

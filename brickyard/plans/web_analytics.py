@@ -166,20 +166,20 @@ def additivity_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_device_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hits per user and device, then devices per user and users per device."""
+    """Hits and distinct hosts per user and device, then devices per user and users per device.
+
+    The (user, device) partial is emitted once per grain and both grains are
+    grouped in the same shuffle, so the events are scanned and reduced once.
+    """
     events = raw_events(spark, data_dir).where(F.col("user_id").isNotNull() & F.col("device_id").isNotNull())
     base = (events.groupBy("user_id", "device_id")
             .agg(F.count(F.lit(1)).alias("hits"), F.array_sort(F.collect_set("host")).alias("hosts")))
-    base = base.persist()
-
-    def grain(name: str, id_col: str, member_col: str) -> DataFrame:
-        g = base.groupBy(id_col).agg(F.sum("hits").alias("total_hits"),
-                                     F.array_sort(F.collect_set(member_col)).alias("_m"))
-        return g.select(F.lit(name).alias("grain"), F.col(id_col).alias("id"), "total_hits",
-                        F.transform("_m", lambda x: x.cast("string")).alias("members"),
-                        F.size("_m").alias("num_members"))
-
-    return grain("user", "user_id", "device_id").unionByName(grain("device", "device_id", "user_id"))
+    tagged = base.select("hits", F.inline(F.array(
+        F.struct(F.lit("user").alias("grain"), F.col("user_id").alias("id"), F.col("device_id").alias("member")),
+        F.struct(F.lit("device").alias("grain"), F.col("device_id").alias("id"), F.col("user_id").alias("member")))))
+    g = tagged.groupBy("grain", "id").agg(F.sum("hits").alias("total_hits"), F.array_sort(F.collect_set("member")).alias("_m"))
+    return g.select("grain", "id", "total_hits", F.transform("_m", lambda x: x.cast("string")).alias("members"),
+                    F.size("_m").alias("num_members"))
 
 
 def events_with_devices(spark: SparkSession, data_dir: str) -> DataFrame:

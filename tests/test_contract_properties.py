@@ -1,0 +1,177 @@
+"""Properties of jobs whose result is a bound or an invariant rather than fixed rows, on the real tables."""
+
+import json
+import os
+
+import pandas as pd
+import pytest
+from pyspark.sql import functions as F
+
+from brickyard.plans import experiments, films, players, traffic, web_analytics
+from brickyard.plans.traffic import parse_messages
+from brickyard.sources.tables import read_table
+from brickyard.streaming import traffic as streams
+from tests.conftest import rows
+
+
+@pytest.fixture(scope="module")
+def small(data_root):
+    return os.path.join(data_root, "sf0.01")
+
+
+@pytest.fixture(scope="module")
+def large(data_root):
+    return os.path.join(data_root, "sf0.1")
+
+
+def test_event_sample_share_and_crawler_share(spark, large):
+    events = read_table(spark, large, "web_events")
+    crawler = events.groupBy("user_id").count().orderBy(F.desc("count")).first().user_id
+    sample = web_analytics.sample_events(spark, large)
+    n, s = events.count(), sample.count()
+    assert 0.008 <= s / n <= 0.012
+    share_in = events.where(F.col("user_id") == crawler).count() / n
+    share_out = sample.where(F.col("user_id") == crawler).count() / s
+    assert abs(share_out / share_in - 1) <= 0.2
+    assert rows(web_analytics.sample_events(spark, large)) == rows(sample), "reruns agree"
+
+
+def test_user_sample_keeps_whole_users(spark, small):
+    events = read_table(spark, small, "web_events").where(F.col("user_id").isNotNull())
+    sample = web_analytics.sample_users(spark, small)
+    users, picked = events.select("user_id").distinct().count(), sample.select("user_id").distinct().count()
+    assert 0.08 <= picked / users <= 0.12
+    kept = events.join(sample.select("user_id").distinct(), "user_id", "left_semi")
+    assert kept.count() == sample.count()
+
+
+def test_assignment_shares_and_stability(spark, large):
+    a = experiments.experiment_assignment(spark, large)
+    n = a.count()
+    assert n >= 10000
+    share = {r.variant: r["count"] / n for r in a.groupBy("variant").count().collect()}
+    for variant, target in (("holdout", 0.10), ("control", 0.45), ("treatment", 0.45)):
+        assert abs(share[variant] - target) <= 0.015
+    other = experiments.assign_variants(a.select("user_id"), "user_id", "another_test",
+                                        [("holdout", 0.1), ("control", 0.45), ("treatment", 0.45)])
+    agree = a.join(other.withColumnRenamed("variant", "v2"), "user_id").where(F.col("variant") == F.col("v2")).count()
+    assert agree / n < 0.6, "a different experiment name reshuffles units"
+
+
+def test_lift_matches_its_formula(spark, small):
+    metrics = experiments.experiment_metrics(spark, small).toPandas()
+    lift = {(r.metric, r.variant): r for r in experiments.lift(spark.createDataFrame(metrics)).collect()}
+    for metric in ("requests", "signups"):
+        c = metrics[(metrics.metric == metric) & (metrics.variant == "control")].iloc[0]
+        t = metrics[(metrics.metric == metric) & (metrics.variant == "treatment")].iloc[0]
+        se = (t.variance / t.units + c.variance / c.units) ** 0.5
+        r = lift[(metric, "treatment")]
+        assert r.diff == pytest.approx(t["mean"] - c["mean"])
+        assert r.ci_low == pytest.approx(t["mean"] - c["mean"] - 1.959964 * se)
+
+
+def test_approx_distinct_within_bound(spark, small):
+    approx = web_analytics.approx_distinct_users(spark, small)
+    from brickyard.plans.web_common import parsed_events
+    from brickyard.functions.classify import clean_host
+    exact = (parsed_events(spark, small).where(F.col("user_id").isNotNull())
+             .groupBy(clean_host(F.col("host")).alias("host"), F.col("event_date").alias("day"))
+             .agg(F.count_distinct("user_id").alias("exact")))
+    j = approx.join(exact, ["host", "day"]).collect()
+    assert len(j) == approx.count() == exact.count()
+    for r in j:
+        assert (abs(r.approx_users - r.exact) <= 2) if r.exact < 40 else (abs(r.approx_users / r.exact - 1) <= 0.05)
+
+
+def test_player_and_actor_steps_equal_backfill_on_real_tables(spark, small):
+    seasons = players.player_seasons(spark, small)
+    full = players.players_backfill(seasons, 2022)
+    prev = players.players_backfill(seasons, 2021)
+    step = players.players_step(prev, seasons, 2022)
+    assert rows(step) == rows(full.where("current_season = 2022"))
+    assert rows(players.players_scd2_step(spark, small)) == rows(players.players_scd2(spark, small))
+    assert rows(films.actors_scd2_step(spark, small)) == rows(films.actors_scd2(spark, small))
+    af = films.actor_films(spark, small)
+    assert rows(films.actors_step(films.actors_backfill(af, 2020), af, 2021)) == \
+        rows(films.actors_backfill(af, 2021).where("current_year = 2021"))
+
+
+def _good_batch(spark, d):
+    return parse_messages(read_table(spark, d, "traffic_log")).where("is_good")
+
+
+def test_stream_windows_equal_batch_when_nothing_is_late(spark, small):
+    good = _good_batch(spark, small)
+    tumbling = streams.traffic_tumbling_counts(spark, small)
+    batch_host = (good.groupBy(F.window("event_timestamp", "5 minutes"), F.col("msg.host").alias("host"))
+                  .agg(F.count("msg.host").alias("hits"))
+                  .select(F.lit("host").alias("grain"), F.col("window.start").alias("window_start"), "host", "hits"))
+    assert rows(tumbling.where("grain = 'host'").select("grain", "window_start", "host", "hits")) == rows(batch_host)
+    late = streams.traffic_late_updates(spark, small)
+    assert rows(late.select("host", "window_start", "hits")) == rows(batch_host.select("host", "window_start", "hits"))
+    sliding = streams.traffic_sliding_counts(spark, small)
+    batch_sliding = (good.groupBy(F.window("event_timestamp", "10 minutes", "5 minutes"), F.col("msg.host").alias("host"))
+                     .agg(F.count(F.lit(1)).alias("hits")).select("host", F.col("window.start").alias("window_start"), "hits"))
+    assert rows(sliding.select("host", "window_start", "hits")) == rows(batch_sliding)
+
+
+def test_stream_sessions_equal_brute_force(spark, data_root):
+    d = os.path.join(data_root, "sf0.001")
+    pdf = _good_batch(spark, d).select(F.col("msg.ip").alias("ip"), F.col("msg.host").alias("host"),
+                                       F.unix_micros("event_timestamp").alias("t")).toPandas()
+    expected = []
+    for (ip, host), g in pdf.groupby(["ip", "host"], dropna=False):
+        times = sorted(g.t)
+        start, last, n = times[0], times[0], 1
+        for t in times[1:]:
+            if t - last > 300_000_000:
+                expected.append((ip, host, start, n))
+                start, n = t, 0
+            n += 1
+            last = t
+        expected.append((ip, host, start, n))
+    got = streams.traffic_sessions(spark, d).select("ip", "host", F.unix_micros("session_start"), "num_events")
+    norm = lambda rs: sorted((None if pd.isna(a) else a, None if pd.isna(b) else b, int(c), int(e)) for a, b, c, e in rs)
+    assert norm([tuple(r) for r in got.collect()]) == norm(expected)
+
+
+def test_stream_dedup_keeps_each_key_once(spark, small):
+    out = streams.traffic_stream_dedup(spark, small)
+    keys = ["ip", "host", "url", "event_timestamp"]
+    assert out.count() == out.select(*keys).distinct().count()
+    good = _good_batch(spark, small).select(F.col("msg.ip").alias("ip"), F.col("msg.host").alias("host"),
+                                            F.col("msg.url").alias("url"), "event_timestamp")
+    assert out.select(*keys).distinct().count() == good.distinct().count()
+
+
+def test_retention_and_layout_keep_the_rules(spark, small):
+    enriched = traffic.traffic_enriched(spark, small)
+    kept = traffic.pii_retention(spark, small)
+    as_of = 1686528000  # 2023-06-12 00:00 UTC
+    ages = enriched.select("kafka_partition", "kafka_offset",
+                           (F.lit(as_of) - F.unix_seconds("event_timestamp")).alias("age"))
+    source = enriched.select("kafka_partition", "kafka_offset", F.col("ip").alias("ip0"),
+                             F.col("user_agent").alias("ua0"), F.col("headers").alias("h0"))
+    j = kept.join(ages, ["kafka_partition", "kafka_offset"]).join(source, ["kafka_partition", "kafka_offset"]).collect()
+    assert len(j) == ages.where(F.col("age") <= 6 * 86400).count()
+    for r in j:
+        if r.age > 3 * 86400:
+            assert r.ip is None and r.user_agent is None and r.headers is None
+        else:
+            assert (r.ip, r.user_agent, r.headers) == (r.ip0, r.ua0, r.h0)
+    assert all(r.geodata is not None for r in j)
+    rewritten = traffic.traffic_layout_rewrite(spark, small)
+    assert rows(rewritten.drop("event_date")) == rows(enriched)
+
+
+def test_count_windows_cover_every_message(spark, small):
+    out = streams.traffic_count_windows(spark, small)
+    good = _good_batch(spark, small).where(F.col("msg.ip").isNotNull())
+    assert out.agg(F.sum("num_events")).first()[0] == good.count()
+    assert out.where(~F.col("is_partial")).agg(F.min("num_events"), F.max("num_events")).first() == (10, 10)
+
+
+def test_geodata_is_json_with_three_fields_or_empty(spark, small):
+    for r in traffic.traffic_enriched(spark, small).select("ip", "geodata").distinct().collect():
+        g = json.loads(r.geodata)
+        assert g == {} or set(g) == {"country", "state", "city"}

@@ -54,7 +54,9 @@ def ordered_funnel(spark: SparkSession, data_dir: str, stages: Sequence[str] = F
     after the user's stage k-1 time (greedy earliest match is optimal), so
     each stage is one join of that stage's events to a one-row-per-user table.
     """
-    events = _known_user_events(spark, data_dir).where(F.col("path").isin(*stages)).select("user_id", "path", "event_ts")
+    # Materialised once: every stage reads these rows instead of rescanning and reparsing the log.
+    events = (_known_user_events(spark, data_dir).where(F.col("path").isin(*stages))
+              .select("user_id", "path", "event_ts").checkpoint())
     reached = []
     prev = None
     for i, url in enumerate(stages, start=1):

@@ -115,10 +115,13 @@ def test_stream_windows_equal_batch_when_nothing_is_late(spark, small):
     assert rows(sliding.select("host", "window_start", "hits")) == rows(batch_sliding)
 
 
-def test_stream_sessions_equal_brute_force(spark, data_root):
+@pytest.mark.parametrize("keys", [["ip", "host"], ["ip"]])
+def test_stream_sessions_equal_brute_force(spark, data_root, keys):
     d = os.path.join(data_root, "sf0.001")
     pdf = _good_batch(spark, d).select(F.col("msg.ip").alias("ip"), F.col("msg.host").alias("host"),
                                        F.unix_micros("event_timestamp").alias("t")).toPandas()
+    if keys == ["ip"]:
+        pdf["host"] = "-"
     expected = []
     for (ip, host), g in pdf.groupby(["ip", "host"], dropna=False):
         times = sorted(g.t)
@@ -130,7 +133,9 @@ def test_stream_sessions_equal_brute_force(spark, data_root):
             n += 1
             last = t
         expected.append((ip, host, start, n))
-    got = streams.traffic_sessions(spark, d).select("ip", "host", F.unix_micros("session_start"), "num_events")
+    out = streams.run_sessions(spark, d, keys)
+    host = F.col("host") if "host" in keys else F.lit("-")
+    got = out.select("ip", host, F.unix_micros("session_start"), "num_events")
     norm = lambda rs: sorted((None if pd.isna(a) else a, None if pd.isna(b) else b, int(c), int(e)) for a, b, c, e in rs)
     assert norm([tuple(r) for r in got.collect()]) == norm(expected)
 

@@ -19,6 +19,7 @@ from brickyard.operators.joins import range_lookup
 from brickyard.session import scratch_path, unique_table_name
 from brickyard.sources.files import overwrite_partitions, write_clustered
 from brickyard.sources.tables import read_table
+from brickyard.plans.web_common import EVENT_TS_SQL, parsed_events
 
 MESSAGE_SCHEMA = ("url string, referrer string, user_agent string, host string, ip string, "
                   "headers string, event_time string")
@@ -187,7 +188,6 @@ def traffic_layout_rewrite(spark: SparkSession, data_dir: str, out_path: str | N
 
 def unify_event_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Page requests and topic messages in one event schema, source fields in a map."""
-    from brickyard.plans.web_common import parsed_events
     web = parsed_events(spark, data_dir).select(
         F.lit("web_events").alias("source"), "user_id", "host", "url", "referrer",
         F.col("event_ts").alias("event_ts"),
@@ -239,3 +239,16 @@ SELECT kafka_partition, kafka_offset, event_timestamp, json_extract_string(value
        CASE WHEN r.country IS NULL THEN '{{}}' ELSE json_object('country', COALESCE(r.country, ''),
             'state', COALESCE(r.state, ''), 'city', COALESCE(r.city, ''))::VARCHAR END AS geodata
 FROM n LEFT JOIN ip_ranges r ON n.ip_number BETWEEN r.ip_start AND r.ip_end"""
+
+UNIFY_EVENT_SOURCES_SQL = f"""WITH w AS (SELECT 'web_events' AS source, user_id, host, url, referrer, {EVENT_TS_SQL} AS event_ts,
+             map_from_entries(list_filter([{{'k': 'device_id', 'v': CAST(device_id AS VARCHAR)}}], lambda e: e.v IS NOT NULL))
+               AS extras FROM web_events),
+t AS (SELECT 'traffic_log' AS source, CAST(NULL AS BIGINT) AS user_id, json_extract_string(value, '$.host') AS host,
+             json_extract_string(value, '$.url') AS url, json_extract_string(value, '$.referrer') AS referrer,
+             try_strptime(json_extract_string(value, '$.event_time'), '%Y-%m-%dT%H:%M:%S.%gZ') AS event_ts,
+             map_from_entries(list_filter([{{'k': 'ip', 'v': json_extract_string(value, '$.ip')}},
+                                           {{'k': 'user_agent', 'v': json_extract_string(value, '$.user_agent')}},
+                                           {{'k': 'headers', 'v': json_extract_string(value, '$.headers')}}],
+                                          lambda e: e.v IS NOT NULL)) AS extras
+      FROM traffic_log WHERE {_IS_OBJECT_SQL})
+SELECT * FROM w WHERE event_ts IS NOT NULL UNION ALL SELECT * FROM t WHERE event_ts IS NOT NULL"""

@@ -21,6 +21,7 @@ from brickyard.operators.scd import scd_types_013
 from brickyard.operators.windows import longest_run, rolling_sum
 from brickyard.plans.players import LAST_SEASON, player_seasons, players_backfill, players_scd2_history
 from brickyard.session import scratch_path
+from brickyard.sources.files import write_partitioned
 from brickyard.sources.tables import read_table
 
 GAME_KEY = ["game_id", "team_id", "player_id"]
@@ -83,8 +84,7 @@ def game_details_fact(spark: SparkSession, data_dir: str, out_path: str | None =
     """
     out_path = out_path or scratch_path(spark, "game_details_fact")
     fact = game_details_fact_frame(appearances(spark, data_dir), games(spark, data_dir))
-    (fact.repartition("dim_season").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("dim_season").parquet(out_path))
+    write_partitioned(fact, out_path, ["dim_season"])
     stored = spark.read.parquet(out_path)
     dupes = stored.groupBy("dim_game_id", "dim_team_id", "dim_player_id").count().where("count > 1").limit(1).count()
     if dupes:

@@ -17,7 +17,7 @@ from brickyard.functions.times import parse_stream_event_time, parse_utc, utc_da
 from brickyard.operators.aggregates import labelled_grouping_sets
 from brickyard.operators.joins import range_lookup
 from brickyard.session import scratch_path, unique_table_name
-from brickyard.sources.files import overwrite_partitions, write_clustered
+from brickyard.sources.files import overwrite_partitions, save_table, write_clustered
 from brickyard.sources.tables import read_table
 from brickyard.plans.web_common import EVENT_TS_SQL, parsed_events
 
@@ -162,8 +162,7 @@ def pii_retention(spark: SparkSession, data_dir: str, as_of: str = "2023-06-12 0
     base = scratch_path(spark, "pii_retention")
     table = unique_table_name("traffic_enriched")
     enriched = traffic_enriched(spark, data_dir).withColumn("event_date", utc_date(F.col("event_timestamp")))
-    enriched.repartition("event_date").write.mode("overwrite").partitionBy("event_date") \
-        .option("path", f"{base}/table").saveAsTable(table)
+    save_table(enriched.hint("rebalance", "event_date"), table, f"{base}/table", ["event_date"])
     stored = spark.table(table)
     cutoff = utc_date(F.timestamp_seconds(F.unix_seconds(ts) - anonymize_after_days * 86400))
     affected = stored.where(F.col("event_date") <= cutoff)

@@ -37,10 +37,12 @@ def write_partitioned(df: DataFrame, path: str, by: Sequence[str], mode: str = "
 
     With ``spark.sql.sources.partitionOverwriteMode=dynamic`` an overwrite only
     replaces the partitions present in ``df``, so rerunning a day is idempotent.
-    Rows are first clustered by the partition columns so each task writes few
-    files per partition.
+    Rows are clustered by the partition columns with a ``rebalance`` hint:
+    adaptive execution splits a large or hot partition value over several
+    tasks and merges small ones, so no single day lands in one task and the
+    output does not shatter into tiny files.
     """
-    out = df.repartition(*[F.col(c) for c in by])
+    out = df.hint("rebalance", *by)
     if sort_within:
         out = out.sortWithinPartitions(*sort_within)
     (out.write.mode(mode).option("partitionOverwriteMode", "dynamic")
@@ -49,8 +51,13 @@ def write_partitioned(df: DataFrame, path: str, by: Sequence[str], mode: str = "
 
 def write_clustered(df: DataFrame, path: str, by: Sequence[str], sort_by: Sequence[str],
                     partition_by: Sequence[str] = ()) -> None:
-    """Sort inside files (lowest cardinality first) so run-length encoding compresses well."""
-    out = df.repartition(*[F.col(c) for c in (list(partition_by) or list(by))])
+    """Sort inside files (lowest cardinality first) so run-length encoding compresses well.
+
+    Rows are clustered with a ``rebalance`` hint, which adaptive execution
+    turns into evenly sized tasks; every file is still sorted.
+    """
+    cluster = list(partition_by) or list(by)
+    out = df.hint("rebalance", *cluster) if cluster else df
     out = out.sortWithinPartitions(*(list(partition_by) + list(sort_by)))
     writer = out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     if partition_by:
@@ -59,12 +66,18 @@ def write_clustered(df: DataFrame, path: str, by: Sequence[str], sort_by: Sequen
 
 
 def write_bucketed(df: DataFrame, table: str, path: str, keys: Sequence[str], buckets: int = 16,
-                   sort_by: Sequence[str] | None = None) -> DataFrame:
+                   sort_by: Sequence[str] | None = None, one_file_per_bucket: bool = False) -> DataFrame:
     """Hash-bucketed, sorted catalog table; joins of tables bucketed alike on
-    the same key skip the shuffle.  Returns a scan of the saved table."""
-    (df.repartition(buckets, *keys).write.mode("overwrite")
-       .bucketBy(buckets, *keys).sortBy(*(sort_by or keys))
-       .option("path", path).saveAsTable(table))
+    the same key skip the shuffle.  Returns a scan of the saved table.
+
+    By default every write task emits its own sorted file per bucket, so the
+    write stays fully parallel; ``one_file_per_bucket`` first shuffles into
+    exactly ``buckets`` tasks, which suits small tables only.
+    """
+    out = df.repartition(buckets, *keys) if one_file_per_bucket else df
+    (out.write.mode("overwrite")
+        .bucketBy(buckets, *keys).sortBy(*(sort_by or keys))
+        .option("path", path).saveAsTable(table))
     return df.sparkSession.table(table)
 
 

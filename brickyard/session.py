@@ -18,7 +18,8 @@ def build_session(app_name: str = "brickyard", master: str | None = None,
     """Session with the settings every job here assumes.
 
     UTC session time, adaptive execution with skew-join splitting and
-    partition coalescing, and Arrow for the few pandas-backed operators.
+    partition coalescing, RocksDB for streaming state, and Arrow for the few
+    pandas-backed operators.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -31,6 +32,9 @@ def build_session(app_name: str = "brickyard", master: str | None = None,
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.sql.sources.partitionOverwriteMode": "dynamic",
+        # Streaming state (windows, sessions, dedup keys) lives in RocksDB, off the JVM heap.
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }

@@ -6,7 +6,6 @@ import tempfile
 
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from brickyard.operators.aggregates import duplicate_keys, top_n_with_other
 from brickyard.operators.joins import range_lookup

@@ -192,8 +192,13 @@ def rolling_90_game_wins(spark: SparkSession, data_dir: str, n: int = 90) -> Dat
 
 
 def longest_scoring_streak(spark: SparkSession, data_dir: str, above: float = 10.0) -> DataFrame:
-    """Longest run of consecutive games a player scored more than ``above`` points."""
-    base = _scored(spark, data_dir)
+    """Longest run of consecutive games a player scored more than ``above`` points.
+
+    Each game counts once per player: differing copies of an appearance are
+    reduced to one (greatest points first), so the order of games is total.
+    """
+    one_per_game = pick_by(appearances(spark, data_dir), ["player_id", "game_id"], desc_nulls_last("pts"))
+    base = with_season(one_per_game, games(spark, data_dir))
     return longest_run(base, "player_id", [F.asc_nulls_last("game_date_est"), F.asc("game_id")],
                        F.col("pts") > above, "game_id")
 
@@ -355,7 +360,8 @@ SELECT team_id, wins AS max_wins_in_90, game_id AS window_end_game_id FROM r
 QUALIFY row_number() OVER (PARTITION BY team_id ORDER BY wins DESC, game_date_est, game_id) = 1"""
 
 LONGEST_SCORING_STREAK_SQL = f"""WITH {_GAME_SEASON_SQL},
-b AS (SELECT d.player_id, d.game_id, gm.game_date_est, d.pts FROM {_DETAILS_SQL} d LEFT JOIN gm USING (game_id)),
+one AS (SELECT * FROM {_DETAILS_SQL} QUALIFY row_number() OVER (PARTITION BY player_id, game_id ORDER BY {_PLAYER_GAME_ORDER_SQL}) = 1),
+b AS (SELECT d.player_id, d.game_id, gm.game_date_est, d.pts FROM one d LEFT JOIN gm USING (game_id)),
 o AS (SELECT *, row_number() OVER (PARTITION BY player_id ORDER BY game_date_est NULLS LAST, game_id) AS pos,
              COALESCE(pts > 10, false) AS ok FROM b),
 i AS (SELECT *, pos - row_number() OVER (PARTITION BY player_id, ok ORDER BY pos) AS island FROM o),

@@ -1,7 +1,7 @@
 """Readers for the warehouse's raw tables.
 
 Each raw table lives at ``<data_dir>/<name>.parquet``.  Tables with an agreed
-contract are read with their declared schema, so a changed upstream type
+schema are read with it declared, so a changed upstream type
 fails at the scan instead of deep inside a job; all others take the Parquet
 footer's schema.
 """

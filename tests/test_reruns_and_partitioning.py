@@ -34,3 +34,16 @@ def test_results_survive_repartitioning(spark, tiny, job):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert one == seven
+
+
+def test_daily_load_rerun_replaces_its_partitions_and_quarantine(spark, tiny):
+    from brickyard.plans.loads import load_web_events
+    from brickyard.sources.tables import read_table
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    raw = read_table(spark, tiny, "web_events")
+    load_web_events(raw, f"{base}/events", f"{base}/quarantine", days=["2023-02-01"])
+    first = (rows(spark.read.parquet(f"{base}/events")), rows(spark.read.parquet(f"{base}/quarantine")))
+    load_web_events(raw, f"{base}/events", f"{base}/quarantine", days=["2023-02-01"])
+    assert (rows(spark.read.parquet(f"{base}/events")), rows(spark.read.parquet(f"{base}/quarantine"))) == first
+    assert {r.event_date.isoformat() for r in spark.read.parquet(f"{base}/events").select("event_date").distinct().collect()} \
+        == {"2023-02-01"}

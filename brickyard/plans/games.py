@@ -422,3 +422,33 @@ cls AS (SELECT sp.player_name, sp.season,
                 ORDER BY x.season DESC LIMIT 1) AS scoring_class FROM sp)
 SELECT d.game_id, d.player_id, d.player_name, gm.season, cls.scoring_class
 FROM d LEFT JOIN gm ON d.game_id = gm.game_id LEFT JOIN cls ON cls.player_name = d.player_name AND cls.season = gm.season"""
+
+_NUM_SQL = "regexp_replace(CAST(CAST({} AS DECIMAL(38, 10)) AS VARCHAR), '\\.?0+$', '')"
+GRAPH_VERTICES_SQL = f"""WITH g AS {_ONE_GAME_SQL},
+latest AS (SELECT player_id, player_name FROM game_details QUALIFY row_number() OVER (
+           PARTITION BY player_id ORDER BY game_id DESC, team_id ASC, player_name DESC NULLS LAST) = 1),
+pl AS (SELECT player_id, count(DISTINCT game_id) AS n, sum(COALESCE(pts, 0)) AS p, list_sort(list(DISTINCT team_id)) AS teams
+       FROM game_details GROUP BY 1),
+t AS (SELECT * FROM teams QUALIFY row_number() OVER (PARTITION BY team_id ORDER BY nickname DESC NULLS LAST,
+      abbreviation DESC NULLS LAST, nickname DESC NULLS LAST, city DESC NULLS LAST, arena DESC NULLS LAST,
+      yearfounded DESC NULLS LAST) = 1)
+SELECT CAST(game_id AS VARCHAR) AS identifier, 'game' AS type,
+       map_from_entries(list_filter([{{'k': 'pts_home', 'v': {_NUM_SQL.format('pts_home')}}},
+                                     {{'k': 'pts_away', 'v': {_NUM_SQL.format('pts_away')}}},
+                                     {{'k': 'winning_team', 'v': CAST(CASE WHEN home_team_wins = 1 THEN home_team_id
+                                        WHEN home_team_wins = 0 THEN visitor_team_id END AS VARCHAR)}}],
+                                    lambda e: e.v IS NOT NULL)) AS properties FROM g
+UNION ALL
+SELECT CAST(pl.player_id AS VARCHAR), 'player',
+       map_from_entries(list_filter([{{'k': 'player_name', 'v': latest.player_name}},
+                                     {{'k': 'number_of_games', 'v': CAST(n AS VARCHAR)}},
+                                     {{'k': 'total_points', 'v': {_NUM_SQL.format('p')}}},
+                                     {{'k': 'teams', 'v': array_to_string(list_transform(teams, lambda x: CAST(x AS VARCHAR)), ',')}}],
+                                    lambda e: e.v IS NOT NULL))
+FROM pl JOIN latest ON pl.player_id = latest.player_id
+UNION ALL
+SELECT CAST(team_id AS VARCHAR), 'team',
+       map_from_entries(list_filter([{{'k': 'abbreviation', 'v': abbreviation}}, {{'k': 'nickname', 'v': nickname}},
+                                     {{'k': 'city', 'v': city}}, {{'k': 'arena', 'v': arena}},
+                                     {{'k': 'year_founded', 'v': CAST(yearfounded AS VARCHAR)}}], lambda e: e.v IS NOT NULL))
+FROM t"""

@@ -285,3 +285,26 @@ SELECT player_name, arg_min_null(pts, season) AS first_pts, arg_max_null(pts, se
        arg_max_null(pts, season) / CASE WHEN arg_min_null(pts, season) = 0 THEN 1 ELSE arg_min_null(pts, season) END
          AS improvement
 FROM p GROUP BY 1"""
+
+PLAYERS_CUMULATIVE_SQL = """WITH p AS (SELECT DISTINCT * FROM player_seasons WHERE season <= 2022),
+f AS (SELECT player_name, min(season) AS first_season FROM p GROUP BY 1),
+sp AS (SELECT player_name, unnest(range(first_season, 2023)) AS current_season FROM f),
+j AS (SELECT sp.player_name, CAST(sp.current_season AS INT) AS current_season, p.* EXCLUDE (player_name)
+      FROM sp LEFT JOIN p ON p.player_name = sp.player_name AND p.season = sp.current_season),
+w AS (SELECT player_name, current_season, season IS NOT NULL AS is_active,
+               first_value(height IGNORE NULLS) OVER w AS height,
+               first_value(college IGNORE NULLS) OVER w AS college,
+               first_value(country IGNORE NULLS) OVER w AS country,
+               first_value(draft_year IGNORE NULLS) OVER w AS draft_year,
+               first_value(draft_round IGNORE NULLS) OVER w AS draft_round,
+               first_value(draft_number IGNORE NULLS) OVER w AS draft_number,
+               list(CASE WHEN season IS NOT NULL THEN {'season': season, 'pts': pts, 'ast': ast, 'reb': reb,
+                                                        'weight': weight} END) OVER w AS raw_seasons,
+               max(season) OVER w AS last_season
+      FROM j WINDOW w AS (PARTITION BY player_name ORDER BY current_season
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+s AS (SELECT *, list_filter(raw_seasons, lambda x: x IS NOT NULL) AS seasons FROM w)
+SELECT player_name, height, college, country, draft_year, draft_round, draft_number, seasons,
+       CASE WHEN seasons[-1].pts > 20 THEN 'star' WHEN seasons[-1].pts > 15 THEN 'good'
+            WHEN seasons[-1].pts > 10 THEN 'average' ELSE 'bad' END AS scoring_class,
+       current_season - last_season AS years_since_last_active, is_active, current_season FROM s"""

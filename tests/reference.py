@@ -33,7 +33,7 @@ def _norm(v):
     if isinstance(v, int):
         return float(v) if abs(v) < 2 ** 53 else v
     if hasattr(v, "asDict"):
-        return tuple(_norm(x) for x in v)
+        return tuple(sorted((str(k), _norm(x)) for k, x in v.asDict().items()))
     if isinstance(v, dict):
         return tuple(sorted((str(k), _norm(x)) for k, x in v.items()))
     if isinstance(v, (list, tuple)):

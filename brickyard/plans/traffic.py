@@ -251,3 +251,58 @@ t AS (SELECT 'traffic_log' AS source, CAST(NULL AS BIGINT) AS user_id, json_extr
                                           lambda e: e.v IS NOT NULL)) AS extras
       FROM traffic_log WHERE {_IS_OBJECT_SQL})
 SELECT * FROM w WHERE event_ts IS NOT NULL UNION ALL SELECT * FROM t WHERE event_ts IS NOT NULL"""
+
+# Good messages of the topic with their fields, for the streaming queries' reference SQL.
+GOOD_MESSAGES_SQL = f"""good AS (SELECT kafka_partition, kafka_offset, json_extract_string(value, '$.ip') AS ip,
+             json_extract_string(value, '$.host') AS host, json_extract_string(value, '$.url') AS url,
+             json_extract_string(value, '$.referrer') AS referrer, json_extract_string(value, '$.event_time') AS event_time,
+             try_strptime(json_extract_string(value, '$.event_time'), '%Y-%m-%dT%H:%M:%S.%gZ') AS ts
+      FROM traffic_log WHERE {_IS_OBJECT_SQL}
+        AND try_strptime(json_extract_string(value, '$.event_time'), '%Y-%m-%dT%H:%M:%S.%gZ') IS NOT NULL)"""
+_WINDOW_START_SQL = "to_timestamp(floor(epoch(ts) / 300) * 300)"
+
+TRAFFIC_TUMBLING_COUNTS_SQL = f"""WITH {GOOD_MESSAGES_SQL}
+SELECT 'host' AS grain, {_WINDOW_START_SQL} AS window_start, {_WINDOW_START_SQL} + INTERVAL 5 MINUTE AS window_end,
+       host, CAST(NULL AS VARCHAR) AS referrer, count(host) AS hits FROM good GROUP BY 2, 3, 4
+UNION ALL
+SELECT 'host_referrer', {_WINDOW_START_SQL}, {_WINDOW_START_SQL} + INTERVAL 5 MINUTE, host, referrer, count(host)
+FROM good GROUP BY 2, 3, 4, 5"""
+
+TRAFFIC_LATE_UPDATES_SQL = f"""WITH {GOOD_MESSAGES_SQL}
+SELECT host, {_WINDOW_START_SQL} AS window_start, {_WINDOW_START_SQL} + INTERVAL 5 MINUTE AS window_end,
+       count(host) AS hits FROM good GROUP BY 1, 2, 3"""
+
+TRAFFIC_SLIDING_COUNTS_SQL = f"""WITH {GOOD_MESSAGES_SQL},
+w AS (SELECT host, {_WINDOW_START_SQL} AS window_start FROM good
+      UNION ALL SELECT host, {_WINDOW_START_SQL} - INTERVAL 5 MINUTE FROM good),
+c AS (SELECT host, window_start, window_start + INTERVAL 10 MINUTE AS window_end, count(*) AS hits FROM w GROUP BY 1, 2, 3)
+SELECT *, hits = max(hits) OVER (PARTITION BY host) AS is_peak FROM c"""
+
+_SESSIONS_SQL = f"""{GOOD_MESSAGES_SQL},
+o AS (SELECT ip, host, ts, CASE WHEN epoch(ts) - epoch(lag(ts) OVER (PARTITION BY ip, host ORDER BY ts)) <= 300
+                               THEN 0 ELSE 1 END AS new_session FROM good),
+s AS (SELECT *, sum(new_session) OVER (PARTITION BY ip, host ORDER BY ts ROWS UNBOUNDED PRECEDING) AS sid FROM o),
+sessions AS (SELECT ip, host, min(ts) AS session_start, max(ts) + INTERVAL 5 MINUTE AS session_end, count(*) AS num_events
+             FROM s GROUP BY ip, host, sid)"""
+
+TRAFFIC_SESSIONS_SQL = f"""WITH {_SESSIONS_SQL}
+SELECT * FROM sessions"""
+
+TRAFFIC_SESSION_STATS_SQL = f"""WITH {_SESSIONS_SQL}
+SELECT host, count(*) AS sessions, avg(num_events) AS avg_events FROM sessions GROUP BY 1"""
+
+TRAFFIC_STREAM_DEDUP_SQL = f"""WITH {GOOD_MESSAGES_SQL}
+SELECT min({{'o': kafka_offset, 'p': kafka_partition}}).p AS kafka_partition, min({{'o': kafka_offset, 'p': kafka_partition}}).o AS kafka_offset,
+       ip, host, url, any_value(ts) AS event_timestamp
+FROM good GROUP BY ip, host, url, event_time"""
+
+PII_RETENTION_SQL = f"""WITH e AS ({TRAFFIC_INGEST_SQL})
+SELECT kafka_partition, kafka_offset, event_timestamp, url, referrer,
+       CASE WHEN epoch(TIMESTAMP '2023-06-12 00:00:00') - epoch(event_timestamp) > 3 * 86400 THEN NULL ELSE user_agent END AS user_agent,
+       host, CASE WHEN epoch(TIMESTAMP '2023-06-12 00:00:00') - epoch(event_timestamp) > 3 * 86400 THEN NULL ELSE ip END AS ip,
+       CASE WHEN epoch(TIMESTAMP '2023-06-12 00:00:00') - epoch(event_timestamp) > 3 * 86400 THEN NULL ELSE headers END AS headers,
+       geodata
+FROM e WHERE epoch(TIMESTAMP '2023-06-12 00:00:00') - epoch(event_timestamp) <= 6 * 86400"""
+
+TRAFFIC_LAYOUT_REWRITE_SQL = f"""WITH e AS ({TRAFFIC_INGEST_SQL})
+SELECT *, CAST(event_timestamp AS DATE) AS event_date FROM e"""

@@ -149,7 +149,7 @@ def activity_dimensions(spark: SparkSession, data_dir: str, as_of: str = SPAN_EN
 
 # Reference SQL (DuckDB): states from a calendar spine with windows over each user's days.
 
-_GROWTH_STATES_SQL = f"""{PARSED_SQL},
+GROWTH_STATES_CTE_SQL = f"""{PARSED_SQL},
 act AS (SELECT DISTINCT user_id, ts::DATE AS day FROM parsed
         WHERE user_id IS NOT NULL AND ts::DATE BETWEEN DATE '2023-01-01' AND DATE '2023-03-31'),
 f AS (SELECT user_id, min(day) AS first_day FROM act GROUP BY 1),
@@ -163,17 +163,17 @@ st AS (SELECT user_id, date, first_day, active,
   CASE WHEN date = first_day THEN 'New' WHEN active AND g > 7 THEN 'Resurrected' WHEN NOT active AND g = 8 THEN 'Churned'
        WHEN NOT active AND g > 8 THEN 'Stale' ELSE 'Retained' END AS weekly FROM s)"""
 
-GROWTH_STATE_COUNTS_SQL = f"""WITH {_GROWTH_STATES_SQL}
+GROWTH_STATE_COUNTS_SQL = f"""WITH {GROWTH_STATES_CTE_SQL}
 SELECT date, 'daily' AS kind, daily AS state, count(*) AS users FROM st GROUP BY 1, 3
 UNION ALL SELECT date, 'weekly', weekly, count(*) FROM st GROUP BY 1, 3"""
 
-RETENTION_CURVE_SQL = f"""WITH {_GROWTH_STATES_SQL}
+RETENTION_CURVE_SQL = f"""WITH {GROWTH_STATES_CTE_SQL}
 SELECT date - first_day AS days_since_first_active, count(*) AS observed,
        count(*) FILTER (WHERE daily IN ('New', 'Retained', 'Resurrected')) AS active,
        count(*) FILTER (WHERE daily IN ('New', 'Retained', 'Resurrected')) / count(*) AS retention
 FROM st GROUP BY 1"""
 
-GROWTH_ACCOUNTING_SQL = f"""WITH {_GROWTH_STATES_SQL},
+GROWTH_ACCOUNTING_SQL = f"""WITH {GROWTH_STATES_CTE_SQL},
 full_rows AS (SELECT st.*, max(CASE WHEN active THEN date END) OVER (PARTITION BY user_id ORDER BY date
                      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS last_active_date,
                      list(CASE WHEN active THEN date END) OVER (PARTITION BY user_id ORDER BY date

@@ -308,3 +308,14 @@ SELECT player_name, height, college, country, draft_year, draft_round, draft_num
        CASE WHEN seasons[-1].pts > 20 THEN 'star' WHEN seasons[-1].pts > 15 THEN 'good'
             WHEN seasons[-1].pts > 10 THEN 'average' ELSE 'bad' END AS scoring_class,
        current_season - last_season AS years_since_last_active, is_active, current_season FROM s"""
+
+PLAYER_SEASONS_UPSERT_SQL = """WITH t AS (SELECT player_name, season, pts, college, gp FROM player_seasons),
+u AS (SELECT player_name, season, pts + 1.0 AS pts, CAST(NULL AS VARCHAR) AS college, gp FROM t WHERE season = 2020
+      UNION ALL
+      SELECT p.player_name, 2020, p.pts, p.college, p.gp FROM t p WHERE p.season = 2019
+        AND NOT EXISTS (SELECT 1 FROM t q WHERE q.player_name = p.player_name AND q.season = 2020))
+SELECT COALESCE(t.player_name, u.player_name) AS player_name, COALESCE(t.season, u.season) AS season,
+       CASE WHEN u.player_name IS NOT NULL THEN u.pts ELSE t.pts END AS pts,
+       CASE WHEN u.player_name IS NOT NULL THEN u.college ELSE t.college END AS college,
+       CASE WHEN t.player_name IS NOT NULL THEN t.gp ELSE u.gp END AS gp
+FROM t FULL OUTER JOIN u ON t.player_name = u.player_name AND t.season = u.season"""

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from brickyard.functions.classify import clean_host
 from brickyard.functions.times import month_start, utc_hour_of_day, week_start_monday
 from brickyard.operators.quality import RowCheck, orphan_share, row_checks, surplus_copies, week_over_week
-from brickyard.plans.web_analytics import crossfilter_dataset
+from brickyard.plans.web_analytics import CROSSFILTER_DATASET_SQL, crossfilter_dataset
 from brickyard.plans.web_common import EVENT_TS_SQL, PARSED_SQL, parsed_events, raw_events, with_event_time
 from brickyard.sources.tables import read_table, schema_of
 
@@ -162,3 +162,9 @@ r AS (SELECT 'not_null' AS "check", 'host' AS subject, nh::DOUBLE AS observed, 0
       UNION ALL SELECT 'parse', 'event_time', np / n, 0.0 FROM t UNION ALL SELECT 'rule', 'host_format', nhf / n, 0.0 FROM t
       UNION ALL SELECT 'unique', 'row', surplus, 0.0 FROM dup UNION ALL SELECT 'foreign_key', 'device_id', share, 0.01 FROM fk)
 SELECT "check", subject, observed, threshold, observed <= threshold AS passed FROM r"""
+
+ROLLUP_CONSISTENCY_CHECK_SQL = f"""WITH cf AS ({CROSSFILTER_DATASET_SQL}),
+o AS (SELECT sum(hits) AS overall FROM cf WHERE aggregation_level = 'overall')
+SELECT aggregation_level, overall AS overall_hits, max(hits) AS max_slice_hits, sum(hits) AS sum_hits,
+       max(hits) <= overall AND sum(hits) = overall AS passed
+FROM cf, o WHERE aggregation_level <> 'overall' GROUP BY aggregation_level, overall"""

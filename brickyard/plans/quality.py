@@ -168,3 +168,14 @@ o AS (SELECT sum(hits) AS overall FROM cf WHERE aggregation_level = 'overall')
 SELECT aggregation_level, overall AS overall_hits, max(hits) AS max_slice_hits, sum(hits) AS sum_hits,
        max(hits) <= overall AND sum(hits) = overall AS passed
 FROM cf, o WHERE aggregation_level <> 'overall' GROUP BY aggregation_level, overall"""
+
+UPSTREAM_CHECK_SQL = f"""WITH {PARSED_SQL},
+sch AS (SELECT CASE WHEN string_agg(column_name || ' ' || column_type, ', ')
+                    = 'user_id BIGINT, device_id BIGINT, referrer VARCHAR, host VARCHAR, url VARCHAR, event_time VARCHAR'
+               THEN 1 ELSE 0 END AS ok FROM (DESCRIBE web_events)),
+days AS (SELECT CAST(unnest(generate_series(DATE '2023-01-01', DATE '2023-03-31', INTERVAL 1 DAY)) AS DATE) AS day),
+n AS (SELECT ts::DATE AS day, count(*) AS c FROM parsed GROUP BY 1)
+SELECT 'schema' AS "check", 'schema' AS subject, ok AS observed, ok >= 1 AS passed FROM sch
+UNION ALL
+SELECT 'day_rows', strftime(days.day, '%Y-%m-%d'), COALESCE(n.c, 0), COALESCE(n.c, 0) >= 1
+FROM days LEFT JOIN n ON n.day = days.day"""

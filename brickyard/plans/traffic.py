@@ -306,3 +306,10 @@ FROM e WHERE epoch(TIMESTAMP '2023-06-12 00:00:00') - epoch(event_timestamp) <=
 
 TRAFFIC_LAYOUT_REWRITE_SQL = f"""WITH e AS ({TRAFFIC_INGEST_SQL})
 SELECT *, CAST(event_timestamp AS DATE) AS event_date FROM e"""
+
+TRAFFIC_SESSIONS_BY_IP_SQL = f"""WITH {GOOD_MESSAGES_SQL},
+o AS (SELECT ip, ts, CASE WHEN epoch(ts) - epoch(lag(ts) OVER (PARTITION BY ip ORDER BY ts)) <= 300
+                         THEN 0 ELSE 1 END AS new_session FROM good),
+s AS (SELECT *, sum(new_session) OVER (PARTITION BY ip ORDER BY ts ROWS UNBOUNDED PRECEDING) AS sid FROM o)
+SELECT ip, min(ts) AS session_start, max(ts) + INTERVAL 5 MINUTE AS session_end, count(*) AS num_events
+FROM s GROUP BY ip, sid"""

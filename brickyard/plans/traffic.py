@@ -313,3 +313,7 @@ o AS (SELECT ip, ts, CASE WHEN epoch(ts) - epoch(lag(ts) OVER (PARTITION BY ip O
 s AS (SELECT *, sum(new_session) OVER (PARTITION BY ip ORDER BY ts ROWS UNBOUNDED PRECEDING) AS sid FROM o)
 SELECT ip, min(ts) AS session_start, max(ts) + INTERVAL 5 MINUTE AS session_end, count(*) AS num_events
 FROM s GROUP BY ip, sid"""
+
+TRAFFIC_SESSION_STATS_BY_START_SQL = f"""WITH {_SESSIONS_SQL}
+SELECT session_start, ip, host, count(*) AS sessions, avg(num_events) AS avg_events FROM sessions
+WHERE host LIKE '%brightlane%' GROUP BY 1, 2, 3"""

@@ -8,6 +8,8 @@ runs never share or delete each other's files.
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -47,13 +49,16 @@ def build_session(app_name: str = "brickyard", master: str | None = None,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Falls back to the directory set with ``SparkContext.setCheckpointDir``.
-    Raises when neither is configured: a machine-local default would break on
-    a cluster, so the caller has to choose.
+    Falls back to the directory set with ``SparkContext.setCheckpointDir``, and
+    on a single-machine session to a new temporary folder.  On a cluster a
+    machine-local default would break, so there the caller has to choose.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and re.match(r"local(\[|$)", spark.sparkContext.master):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="brickyard-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach")

@@ -51,3 +51,12 @@ def with_running_totals(df: DataFrame, order: list[str], values: list[str], with
     summed = dealt.withColumns({f"{v}_before": F.coalesce(F.sum(v).over(inside), F.lit(0)) for v in values})
     return summed.join(offsets, keys).select(
         *df.columns, *[(F.col(f"{v}_before") + F.col(f"__{v}")).alias(f"{v}_before") for v in values])
+
+
+def joined_spans(spans: Column) -> Column:
+    """Spans (kind, start, end) as text: ``kind:start:end``, joined by commas."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def count_kind(spans: Column, kind: str) -> Column:
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")

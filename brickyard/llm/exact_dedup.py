@@ -58,7 +58,8 @@ def drop_copies(docs: DataFrame, id_col: str = "doc_id", text: str = "text") ->
     numbered = stage(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered-documents")
     key = F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"), F.col("__row").alias("row"))
     groups = exact_groups(numbered.select(key.alias("key"), F.col(text).alias("text")), "key")
-    return numbered.join(groups.filter("kept").select(F.col("key.row").alias("__row")), "__row", "left_semi").drop("__row")
+    copies = stage(groups.filter("not kept").select(F.col("key.row").alias("__row")), "copies")
+    return numbered.join(copies, "__row", "left_anti").drop("__row")
 
 
 def duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

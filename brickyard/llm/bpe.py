@@ -15,7 +15,9 @@ import os
 from array import array
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +28,7 @@ from brickyard.sources.tables import read_table
 SHORT = 128
 NO_MERGE = 1 << 60
 # Entries that a worker remembers; the memo starts anew beyond them, so memory stays bounded.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 250_000
 REMEMBERED_LENGTH = 64
 # Below it, characters are composed already, and Python lower-cases them as the library does.
 FIRST_MODIFIER = "\u02b0"
@@ -80,7 +82,6 @@ class WordBpe:
         self.inner = [vocabulary[c] for c in letters]
         self.last = [vocabulary[c + model["end_of_word_suffix"]] for c in letters]
         self.special = {t["content"]: t["id"] for t in parts["added_tokens"]}
-        self.names = {i: t for t, i in vocabulary.items()} | {i: t for t, i in self.special.items()}
         self.specials = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         self.pieces = regex.compile(split["pattern"]["Regex"])
         library = Tokenizer.from_str(definition)
@@ -151,19 +152,26 @@ class WordBpe:
         return b"".join(array("i", [self.special[part]]).tobytes() if part in self.special else self.encode_plain(part)
                         for part in self.specials.split(text))
 
-    def decode(self, ids: list[int]) -> str:
-        return " ".join(map(self.names.__getitem__, ids))
 
+def token_names(definition: str) -> np.ndarray:
+    """The text of each token by its id."""
+    parts = json.loads(definition)
+    ids = parts["model"]["vocab"] | {t["content"]: t["id"] for t in parts["added_tokens"]}
+    names = np.full(max(ids.values()) + 1, "", object)
+    names[list(ids.values())] = list(ids)
+    return names
 
-_LOADED: dict[int, WordBpe] = {}
 
+_LOADED: dict = {}
 
-def _loaded(definition) -> WordBpe:
-    """The vocabulary of a broadcast definition, parsed once in each worker."""
-    if definition.value[0] not in _LOADED:
+
+def _loaded(kind, definition):
+    """``kind`` made from a broadcast definition, once in each worker."""
+    key = kind, definition.value[0]
+    if key not in _LOADED:
         _LOADED.clear()
-        _LOADED[definition.value[0]] = WordBpe(definition.value[1])
-    return _LOADED[definition.value[0]]
+        _LOADED[key] = kind(definition.value[1])
+    return _LOADED[key]
 
 
 def _definition(spark: SparkSession, tokenizer: str):
@@ -183,7 +191,7 @@ def encode(docs: DataFrame, tokenizer: str, text: str = "text", ids: str = "toke
 
     @F.arrow_udf("array<int>")
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        bpe = _loaded(definition)
+        bpe = _loaded(WordBpe, definition)
         for texts in batches:
             packed = [bpe.encode(t.as_py() or "") for t in texts]
             ends = array("i", [0])
@@ -202,9 +210,11 @@ def decode(docs: DataFrame, tokenizer: str, ids: str = "token_ids", text: str =
 
     @F.arrow_udf("string")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        bpe = _loaded(definition)
+        names = _loaded(token_names, definition)
         for lists in batches:
-            yield pa.array([bpe.decode(x.as_py() or []) for x in lists], pa.string())
+            tokens = names[lists.flatten().to_numpy(zero_copy_only=False)]  # null lists have none
+            ends = np.cumsum(pa.compute.fill_null(pa.compute.list_value_length(lists), 0).to_numpy(zero_copy_only=False))
+            yield pa.array([" ".join(tokens[a:b]) for a, b in zip([0, *ends[:-1]], ends)], pa.string())
 
     return docs.withColumn(text, decoded(F.col(ids)))
 

@@ -23,7 +23,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brickyard.llm.common import stage
@@ -34,7 +34,7 @@ POPULAR = 64  # documents that share a subset, from which it may be left out
 # Cost model: the share of documents that have text in common with a given one, and how much of it.
 RELATED, COMMON = 1e-4, 0.3
 BAND_RATIO = 1.3
-BANDS = 120
+LARGEST = 1 << 40  # set size
 
 LOWER = bytes(b + 32 if 65 <= b <= 90 else 32 if 9 <= b <= 13 else b for b in range(256))
 BASE = 0x9E3779B97F4A7C15
@@ -68,7 +68,7 @@ def bands(percent: int, documents: int) -> list[Band]:
     """The size bands for a similarity of ``percent`` %, with the cheapest mix of segments for so many documents."""
     out, low = [], 1
     ratio = max(BAND_RATIO, 100 / percent)
-    while len(out) < BANDS:
+    while low < LARGEST:
         high = max(low, math.floor(low * ratio))
         differ = 2 * high * (100 - percent) // (100 + percent)  # so many members at most
         units = differ + 1
@@ -196,13 +196,36 @@ def _buckets(sets: DataFrame, classes: DataFrame, plan: list[Band]) -> DataFrame
                  .groupBy("key", "node").agg(F.max("n").alias("n")), "buckets")
 
 
-def _verified(pairs: DataFrame, grams: DataFrame, percent: int) -> DataFrame:
-    """The ``pairs`` (a, b) whose sets are similar enough."""
-    sets_of = lambda end: grams.select(F.col("node").alias(end), F.col("grams").alias(f"grams_{end}"))
-    common = F.size(F.array_intersect("grams_a", "grams_b"))
-    union = F.size("grams_a") + F.size("grams_b") - common
-    return stage(pairs.join(sets_of("a"), "a").join(sets_of("b"), "b").filter(100 * common >= percent * union).select("a", "b"),
-                 "links")
+def _with_grams(pairs: DataFrame, grams: DataFrame, a: str, b: str) -> DataFrame:
+    """``pairs`` with the sets of both ends."""
+    for end in (a, b):
+        pairs = pairs.join(grams.select(F.col("node").alias(end), F.col("grams").alias(f"grams_{end}")), end)
+    return pairs
+
+
+def _similar(a: str, b: str, percent: int) -> Column:
+    common = F.size(F.array_intersect(a, b))
+    return 100 * common >= percent * (F.size(a) + F.size(b) - common)
+
+
+def _differences(tried: DataFrame, grams: DataFrame, percent: int) -> DataFrame:
+    """Each set compared with its ``hub``: whether they link, and in which members they differ.
+
+    Let ``a`` and ``b`` be similar, with ``b`` not linked to the hub.  Then what
+    tells them from the hub is mostly the same: over half of ``a``'s
+    differences (less the share ``k`` below) are ``b``'s too.  So the two meet
+    in the first few of their differences, in any fixed order: ``short`` many
+    of ``a``'s, and ``long`` many of ``b``'s if ``a`` is linked to the hub, else
+    again ``short`` many.  Members that a set adds come first, since copies of
+    one original rarely add the same.
+    """
+    k = (100 - percent) / (100 + percent)
+    added, missing = F.array_except("grams_node", "grams_hub"), F.array_except("grams_hub", "grams_node")
+    n, most = F.size("differences"), F.floor(k * F.size("grams_node") * (1 + 100 / percent)) + 1
+    known = _with_grams(tried, grams, "node", "hub").withColumn("linked", _similar("grams_node", "grams_hub", percent))
+    known = known.withColumn("differences", F.concat(F.sort_array(added), F.sort_array(missing)))
+    return known.select("node", "hub", "linked", F.least(n - F.floor((1 - k) / 2 * n), most).cast("int").alias("short"),
+                        F.slice("differences", F.lit(1), F.least(n, most).cast("int")).alias("differences"))
 
 
 def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str = "doc_id", text: str = "text") -> DataFrame:
@@ -240,19 +263,22 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str =
     scores = buckets.groupBy("node").agg(F.sum("n").alias("score"))
     hubs = stage(buckets.select("key", "node").join(scores, "node").groupBy("key").agg(
         F.max(F.struct("score", "node"))["node"].alias("hub")), "hubs")
-    ordered = [F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")]
-    tried = stage(buckets.join(hubs, "key").filter("node <> hub").select(*ordered).distinct(), "pairs")
-    links = _verified(tried, grams, percent)
-    # Then all pairs in a bucket that aren't connected yet.
+    tried = stage(buckets.join(hubs, "key").filter("node <> hub").select("node", "hub").distinct(), "pairs")
+    compared = stage(_differences(tried, grams, percent), "differences")
+    links = compared.filter("linked").select(F.col("node").alias("a"), F.col("hub").alias("b"))
+    # Then pairs that met in a bucket, aren't connected yet and differ from its hub in the same way.
     roots = connected(links)
-    placed = stage(buckets.select("key", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")), "placed")
-    several = stage(placed.groupBy("key").agg(F.min("root").alias("least"), F.max("root").alias("most")).filter("least < most")
-                    .select("key"), "open-buckets")
-    left = stage(placed.join(several, "key"), "open")
-    other = left.select("key", F.col("node").alias("b"), F.col("root").alias("root_b"))
-    rest = left.join(other, "key").filter((F.col("node") < F.col("b")) & (F.col("root") != F.col("root_b"))).select(
-        F.col("node").alias("a"), "b").distinct().join(tried, ["a", "b"], "left_anti")
-    roots = stage(connected(links.unionByName(_verified(rest, grams, percent))), "components")
+    placed = stage(compared.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")), "placed")
+    several = stage(placed.groupBy("hub").agg(F.min("root").alias("least"), F.max("root").alias("most"))
+                    .filter("least < most").select("hub"), "open-hubs")
+    entries = stage(placed.join(several, "hub").select("node", "hub", "linked", "root", "short", F.posexplode("differences").alias("at", "gram"))
+                    .withColumn("early", F.col("at") < F.col("short")).drop("at", "short"), "difference-entries")
+    probes = entries.filter("early").select("hub", "gram", *[F.col(c).alias(f"{c}_a") for c in ("node", "linked", "root")])
+    meet = (~F.col("linked") & (F.col("root") != F.col("root_a"))
+            & (F.col("linked_a") | (F.col("early") & (F.col("node_a") < F.col("node")))))
+    rest = entries.join(probes, ["hub", "gram"]).filter(meet).select(F.col("node_a").alias("a"), F.col("node").alias("b")).distinct()
+    more = _with_grams(rest, grams, "a", "b").filter(_similar("grams_a", "grams_b", percent)).select("a", "b")
+    roots = stage(connected(links.unionByName(more)), "components")
 
     member = classes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node", "row"))
     member = stage(member.select("id", "size", "root"), "members")

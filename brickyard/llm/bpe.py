@@ -13,7 +13,7 @@ import heapq
 import json
 import os
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +27,9 @@ from brickyard.sources.tables import read_table
 
 SHORT = 128
 NO_MERGE = 1 << 60
+ROWS = 256  # of a batch that are worked on at a time
 # Entries that a worker remembers; the memo starts anew beyond them, so memory stays bounded.
-REMEMBERED_WORDS = 250_000
+REMEMBERED_WORDS = 200_000
 REMEMBERED_LENGTH = 64
 # Below it, characters are composed already, and Python lower-cases them as the library does.
 FIRST_MODIFIER = "\u02b0"
@@ -180,43 +181,50 @@ def _definition(spark: SparkSession, tokenizer: str):
     return spark.sparkContext.broadcast((hash(text), text))  # a vocabulary file: a few MB whatever the data
 
 
+def _with_column(docs: DataFrame, source: str, target: str, kind: str, function: Callable[[pa.Array], pa.Array]) -> DataFrame:
+    """``docs`` with ``function`` of the column ``source`` in ``target``, a few rows at a time to save memory."""
+    kept = [c for c in docs.columns if c != target]
+    schema = docs.select(*kept).withColumn(target, F.lit(None).cast(kind)).schema
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, ROWS):
+                rows = batch.slice(start, ROWS)
+                yield pa.RecordBatch.from_arrays([*map(rows.column, kept), function(rows.column(source))], [*kept, target])
+
+    return docs.mapInArrow(run, schema)
+
+
 def encode(docs: DataFrame, tokenizer: str, text: str = "text", ids: str = "token_ids") -> DataFrame:
     """``docs`` with the token ids of the whole ``text`` in the array column ``ids``.
 
     ``tokenizer`` is the path of the vocabulary file on the driver.  A null or
     empty text has no tokens.  Every other column stays; an existing column
-    named ``ids`` is replaced.
+    named ``ids`` is replaced, be it ``text`` itself.
     """
     definition = _definition(docs.sparkSession, tokenizer)
 
-    @F.arrow_udf("array<int>")
-    def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def encoded(texts: pa.Array) -> pa.Array:
         bpe = _loaded(WordBpe, definition)
-        for texts in batches:
-            packed = [bpe.encode(t.as_py() or "") for t in texts]
-            ends = array("i", [0])
-            for p in packed:
-                ends.append(ends[-1] + len(p) // 4)
-            flat = b"".join(packed)
-            values = pa.Array.from_buffers(pa.int32(), len(flat) // 4, [None, pa.py_buffer(flat)])
-            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)
+        packed = [bpe.encode(t.as_py() or "") for t in texts]
+        flat = b"".join(packed)
+        values = pa.Array.from_buffers(pa.int32(), len(flat) // 4, [None, pa.py_buffer(flat)])
+        return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, packed)]) // 4, pa.int32()), values)
 
-    return docs.withColumn(ids, encoded(F.col(text)))
+    return _with_column(docs, text, ids, "array<int>", encoded)
 
 
 def decode(docs: DataFrame, tokenizer: str, ids: str = "token_ids", text: str = "decoded") -> DataFrame:
     """``docs`` with the tokens that ``ids`` stand for, joined by spaces, in ``text``; null ids give an empty text."""
     definition = _definition(docs.sparkSession, tokenizer)
 
-    @F.arrow_udf("string")
-    def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def decoded(lists: pa.Array) -> pa.Array:
         names = _loaded(token_names, definition)
-        for lists in batches:
-            tokens = names[lists.flatten().to_numpy(zero_copy_only=False)]  # null lists have none
-            ends = np.cumsum(pa.compute.fill_null(pa.compute.list_value_length(lists), 0).to_numpy(zero_copy_only=False))
-            yield pa.array([" ".join(tokens[a:b]) for a, b in zip([0, *ends[:-1]], ends)], pa.string())
+        tokens = names[lists.flatten().to_numpy(zero_copy_only=False)]  # null lists have none
+        ends = np.cumsum(pa.compute.fill_null(pa.compute.list_value_length(lists), 0).to_numpy(zero_copy_only=False))
+        return pa.array([" ".join(tokens[a:b]) for a, b in zip([0, *ends[:-1]], ends)], pa.string())
 
-    return docs.withColumn(text, decoded(F.col(ids)))
+    return _with_column(docs, ids, text, "string", decoded)
 
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -226,7 +234,8 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     variable TOKENIZER_DIR names.
     """
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    docs = encode(read_table(spark, data_dir, "documents").select("doc_id", "text"), tokenizer).drop("text")
+    texts = read_table(spark, data_dir, "documents").select("doc_id", F.col("text").alias("token_ids"))
+    docs = encode(texts, tokenizer, text="token_ids")
     return decode(docs, tokenizer).select(
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

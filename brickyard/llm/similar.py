@@ -34,6 +34,7 @@ POPULAR = 64  # documents that share a subset, from which it may be left out
 # Cost model: the share of documents that have text in common with a given one, and how much of it.
 RELATED, COMMON = 1e-4, 0.3
 BAND_RATIO = 1.3
+FILTER_BITS = 1 << 24
 LARGEST = 1 << 40  # set size
 
 LOWER = bytes(b + 32 if 65 <= b <= 90 else 32 if 9 <= b <= 13 else b for b in range(256))
@@ -196,6 +197,38 @@ def _buckets(sets: DataFrame, classes: DataFrame, plan: list[Band]) -> DataFrame
                  .groupBy("key", "node").agg(F.max("n").alias("n")), "buckets")
 
 
+def _grams_of(docs: DataFrame, wanted: DataFrame, n: int, id_col: str, text: str) -> DataFrame:
+    """The whole sets of the ``wanted`` nodes (node, id, text_hash), read again from their texts.
+
+    A bitmap of their hashes, of ``FILTER_BITS`` bits however many there are,
+    goes to the scan, so that few other texts are cut into sets and sent to the
+    join that decides.
+    """
+    bit = F.pmod("text_hash", F.lit(FILTER_BITS))
+    parts = wanted.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")).collect()
+    bitmap = np.zeros((FILTER_BITS // 32768 + 2, 4096), np.uint8)
+    for part, bits in parts:
+        bitmap[part] = np.frombuffer(bits, np.uint8)
+    bitmap = docs.sparkSession.sparkContext.broadcast(bitmap)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = batch.column(1).to_numpy()
+            hit = np.flatnonzero(bitmap.value[batch.column(2).to_numpy(), at // 8] >> (at % 8).astype(np.uint8) & 1)
+            for rows in np.array_split(hit, len(hit) // 256 + 1):
+                found = batch.take(pa.array(rows))
+                grams = pa.array([ngram_hashes(t.as_py(), n).view(np.int64) for t in found.column(4)], pa.list_(pa.int64()))
+                yield pa.RecordBatch.from_arrays([found.column(0), found.column(3), grams], ["id", "text_hash", "grams"])
+
+    hashed = docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("whole")).select(
+        "id", F.bitmap_bit_position(bit).alias("at"), F.bitmap_bucket_number(bit).alias("part"), "text_hash", "whole")
+    kind = docs.schema[id_col].dataType.simpleString()
+    found = hashed.mapInArrow(read, f"id {kind}, text_hash bigint, grams array<bigint>")
+    joined = found.join(wanted, found["id"].eqNullSafe(wanted["id"]) & (found["text_hash"] == wanted["text_hash"]))
+    return joined.select("node", "grams").dropDuplicates(["node"])
+
+
 def _with_grams(pairs: DataFrame, grams: DataFrame, a: str, b: str) -> DataFrame:
     """``pairs`` with the sets of both ends."""
     for end in (a, b):
@@ -228,16 +261,18 @@ def _differences(tried: DataFrame, grams: DataFrame, percent: int) -> DataFrame:
                         F.slice("differences", F.lit(1), F.least(n, most).cast("int")).alias("differences"))
 
 
-def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str = "doc_id", text: str = "text") -> DataFrame:
+def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str = "doc_id", text: str = "text",
+                   documents: int | None = None) -> DataFrame:
     """For each row its id, ``n_shingles`` and ``component_id``.
 
     Documents link when their sets of ``n``-word sequences have a Jaccard
     similarity of ``percent`` % or more; ``component_id`` is the smallest id
     that links reach, the document's own included.  Every link counts, yet
     only those that can join two components are computed.  Texts without
-    words link with nothing; null ids are never the smallest.
+    words link with nothing; null ids are never the smallest.  ``documents``
+    is the number that the cost model plans for, by default that of ``docs``.
     """
-    documents = docs.count()
+    documents = documents or docs.count()
     plan = bands(percent, documents)
     sets = stage(_fingerprints(docs, id_col, text, n, percent, documents), "ngram-sets")
     # Equal sets are one node from here on, however many documents share one.
@@ -246,18 +281,9 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str =
                     .join(nodes, ["first", "second"], "left").drop("first", "second"), "set-classes")
     buckets = _buckets(sets, classes, plan)
 
-    # Whole sets of the candidates, read again from their texts.
     wanted = stage(buckets.select("node").distinct().join(classes.filter("row = node").drop("node"), F.col("node") == F.col("row"))
                    .select("node", "id", "text_hash"), "candidates")
-    whole = docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("whole"))
-    texts = whole.join(wanted, whole["id"].eqNullSafe(wanted["id"]) & (whole["text_hash"] == wanted["text_hash"])).select("node", "whole")
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [ngram_hashes(t.as_py(), n).view(np.int64) for t in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int64()))], ["node", "grams"])
-
-    grams = stage(texts.mapInArrow(read, "node bigint, grams array<bigint>").dropDuplicates(["node"]), "candidate-sets")
+    grams = stage(_grams_of(docs, wanted, n, id_col, text), "candidate-sets")
 
     # First each set against the one of its bucket that shares most: the likely original of its copies.
     scores = buckets.groupBy("node").agg(F.sum("n").alias("score"))

@@ -8,12 +8,16 @@ reader that stopped at slot ``n`` goes on at a file and byte it can compute.
 
 from __future__ import annotations
 
+import base64
+import os
 import zlib
 from array import array
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
+import zstandard
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -23,9 +27,11 @@ from brickyard.llm.common import stage
 from brickyard.session import scratch_path
 from brickyard.sources.tables import read_table
 
-LENGTH = 1024  # tokens in a sequence
-PER_SHARD = 8192  # sequences in a file: 16 MB
+LENGTH = 4096  # tokens in a sequence
+PER_SHARD = 2048  # sequences in a file: 16 MB
 ROUNDS = 4
+# How byte-level rank files split a text before merging.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 def permuted(numbers: np.ndarray, size: int, key: int) -> np.ndarray:
@@ -51,15 +57,17 @@ def permuted(numbers: np.ndarray, size: int, key: int) -> np.ndarray:
     return out.astype(np.int64)
 
 
-def packed(docs: DataFrame, encode: Callable[[str], bytes], end: int, length: int = LENGTH) -> DataFrame:
-    """The texts of ``docs`` (one column) as sequences of ``length`` tokens: task, number, tokens.
+def packed(docs: DataFrame, encoder: Callable[[], Callable[[str], bytes]], end: int, length: int = LENGTH) -> DataFrame:
+    """The texts of ``docs`` (one column) as sequences of ``length`` tokens: task, number, compressed tokens.
 
-    ``encode`` gives a text's ids as 16-bit integers; ``end`` follows each text
+    ``encoder`` makes, in each task, the function from a text to its ids as
+    16-bit integers; ``end`` follows each text
     and fills the last sequence of a task.  Null and empty texts give nothing.
     """
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode = encoder()
         task, number, rest, stride = TaskContext.get().partitionId(), 0, bytearray(), 2 * length
-        stop = array("H", [end]).tobytes()
+        stop, compress = array("H", [end]).tobytes(), zstandard.ZstdCompressor(3).compress
 
         def cut(data: bytearray) -> pa.RecordBatch:
             nonlocal number
@@ -67,13 +75,13 @@ def packed(docs: DataFrame, encode: Callable[[str], bytes], end: int, length: in
             number += n
             return pa.RecordBatch.from_pydict({
                 "task": pa.array([task] * n, pa.int32()), "number": pa.array(range(number - n, number), pa.int64()),
-                "tokens": pa.array([bytes(data[i * stride:(i + 1) * stride]) for i in range(n)], pa.binary())})
+                "tokens": pa.array([compress(bytes(data[i * stride:(i + 1) * stride])) for i in range(n)], pa.binary())})
 
         for batch in batches:
             for text in batch.column(0):
                 if ids := encode(text.as_py() or ""):
                     rest += ids + stop
-                if len(rest) >= 512 * stride:
+                if len(rest) >= 64 * stride:
                     yield cut(rest)
                     del rest[:len(rest) // stride * stride]
         rest += stop * (-len(rest) // 2 % length)
@@ -83,7 +91,7 @@ def packed(docs: DataFrame, encode: Callable[[str], bytes], end: int, length: in
 
 
 def write_training_order(sequences: DataFrame, path: str, key: int, per_shard: int = PER_SHARD) -> DataFrame:
-    """Write ``sequences`` (task, number, tokens) to ``path`` in a keyed random order.
+    """Write ``sequences`` (task, number, compressed tokens) to ``path`` in a keyed random order.
 
     Slot ``n`` lies in file ``n // per_shard``.  Returns the index of what was
     written: slot, shard, byte offset and CRC-32 of each sequence.  Files
@@ -102,6 +110,7 @@ def write_training_order(sequences: DataFrame, path: str, key: int, per_shard: i
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, folder = fs.FileSystem.from_uri(path) if "://" in path or path.startswith("file:") else (fs.LocalFileSystem(), path)
         store.create_dir(folder, recursive=True)
+        expand = zstandard.ZstdDecompressor().decompress
         attempt, shard, out, name = TaskContext.get().taskAttemptId(), None, None, ""
 
         def close() -> None:
@@ -113,7 +122,7 @@ def write_training_order(sequences: DataFrame, path: str, key: int, per_shard: i
             slot = batch.column("slot").to_pylist()
             sums = []
             for at, tokens in zip(slot, batch.column("tokens")):
-                data = tokens.as_py()
+                data = expand(tokens.as_py())
                 if at // per_shard != shard:
                     close()
                     shard = at // per_shard
@@ -146,12 +155,22 @@ def read_from(path: str, slot: int, length: int = LENGTH, per_shard: int = PER_S
             return
 
 
-def byte_ids(text: str) -> bytes:
-    """Token ids of a byte-level vocabulary: the bytes of the text in UTF-8."""
-    return np.frombuffer(text.encode("utf-8", "replace"), np.uint8).astype(np.uint16).tobytes()
+def rank_encoder(ranks: str, pattern: str = PATTERN) -> Callable[[str], bytes]:
+    """An encoder to 16-bit ids from the content of a rank file (a token in base 64 and its id on each line)."""
+    pairs = (line.split() for line in ranks.splitlines())
+    encoding = tiktoken.Encoding("ranks", pat_str=pattern, special_tokens={},
+                                 mergeable_ranks={base64.b64decode(token): int(i) for token, i in pairs})
+    return lambda text: array("H", encoding.encode_ordinary(text)).tobytes()
 
 
 def training_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write all documents as byte-level token ids in training order, and return the index of the files."""
+    """Write the token ids of all documents in training order, and return the index of the files.
+
+    The ids are those of ``byte_bpe_multi_50k.tiktoken`` in the folder that
+    TOKENIZER_DIR names; 50256 ends a document.
+    """
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"), encoding="ascii") as f:
+        ranks = spark.sparkContext.broadcast(f.read())  # under 1 MB whatever the data
     docs = read_table(spark, data_dir, "documents").select("text")
-    return write_training_order(packed(docs, byte_ids, end=256), scratch_path(spark, "training-files"), key=17)
+    sequences = packed(docs, lambda: rank_encoder(ranks.value), end=50256)
+    return write_training_order(sequences, scratch_path(spark, "training-files"), key=17)

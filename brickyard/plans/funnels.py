@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from brickyard.functions.classify import url_path
@@ -91,6 +91,11 @@ def _average_ranks(df: DataFrame, col: str, out: str) -> DataFrame:
     return df.join(ranks, col)
 
 
+def _correlation(x: str, y: str) -> Column:
+    """Pearson correlation; NULL if either column has zero variance."""
+    return F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+
+
 def metric_correlation(spark: SparkSession, data_dir: str, cohort_month: str = "2023-01-01") -> DataFrame:
     """Pearson and Spearman correlation of first-week requests with later active days."""
     m = F.to_date(F.lit(cohort_month))
@@ -104,8 +109,8 @@ def metric_correlation(spark: SparkSession, data_dir: str, cohort_month: str = "
              .agg(F.sum(F.when(age <= 6, F.col("n")).otherwise(0)).alias("leading"),
                   F.count_if((age >= 7) & (age <= 59)).alias("lagging")))
     ranked = _average_ranks(_average_ranks(users, "leading", "r_lead"), "lagging", "r_lag")
-    return ranked.agg(F.lit("january").alias("cohort"), F.count(F.lit(1)).alias("users"),
-                      F.corr("leading", "lagging").alias("pearson"), F.corr("r_lead", "r_lag").alias("spearman"))
+    return ranked.agg(F.lower(F.date_format(m, "MMMM")).alias("cohort"), F.count(F.lit(1)).alias("users"),
+                      _correlation("leading", "lagging").alias("pearson"), _correlation("r_lead", "r_lag").alias("spearman"))
 
 
 # Reference SQL (DuckDB): the funnel in its plain self-join form.

@@ -100,3 +100,12 @@ def test_hourly_merge_equals_whole_day_dedup(spark):
                                    F.array_sort(F.collect_set("referrer")).alias("referrers"))
     assert rows(merged) == rows(direct)
     assert {r.user_id: r.times_seen for r in merged.collect()} == {1: 3, None: 2, 2: 1}
+
+
+def test_correlation_of_a_constant_metric_is_null(spark, tmp_path):
+    from brickyard.plans.funnels import metric_correlation
+    events = [(user, 1, None, "site", "/", f"2023-02-0{user} 10:00:00.000") for user in (1, 2, 3)]
+    spark.createDataFrame(events, "user_id long, device_id long, referrer string, host string, url string, event_time string"
+                          ).write.parquet(f"{tmp_path}/web_events.parquet")
+    row = metric_correlation(spark, str(tmp_path), "2023-02-01").first()
+    assert (row.cohort, row.users, row.pearson, row.spearman) == ("february", 3, None, None)

@@ -21,7 +21,9 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """Documents whose length, symbols, stop words and repetition lie within the quality thresholds."""
     # Judged beside the row itself, whose columns may have the names of measures.
     judged = quality.judge(docs.select(F.struct(*docs.columns).alias("document"), "text"))
-    return judged.filter("kept").select("document.*")
+    # The row number keeps the optimizer from repeating the measures inside the filter, once for each use.
+    once = F.col("kept") & (F.monotonically_increasing_id() >= 0)
+    return judged.withColumn("kept", once).filter("kept").select("document.*")
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -8,10 +8,10 @@ similar pair.  A segment that also indexes its subset without each one of its
 members tolerates a difference, so it stands for two plain ones: more entries,
 but fewer chance matches.  A cost model picks the mix for each band.
 
-Subsets that very many documents share would give quadratic work.  Bands have
-``slack`` segments more than they need; documents with no more popular subsets
-than that leave them out and still lose no pair, since a pair needs one match
-among the others.  Candidates are then checked against whole n-gram sets.
+Subsets that very many documents share cost most and tell least.  Bands have
+``slack`` segments more than they need, so similar sets match in more than
+``slack`` of them; each document leaves out that many of its most shared subsets
+and still loses no pair.  Candidates are then checked against whole n-gram sets.
 """
 
 from __future__ import annotations
@@ -30,7 +30,6 @@ from brickyard.llm.common import stage
 from brickyard.llm.components import connected
 from brickyard.sources.tables import read_table
 
-POPULAR = 64  # documents that share a subset, from which it may be left out
 # Cost model: the share of documents that have text in common with a given one, and how much of it.
 RELATED, COMMON = 1e-4, 0.3
 BAND_RATIO = 1.3
@@ -181,20 +180,24 @@ def _fingerprints(docs: DataFrame, id_col: str, text: str, n: int, percent: int,
 
 
 def _buckets(sets: DataFrame, classes: DataFrame, plan: list[Band]) -> DataFrame:
-    """(key, node) of the subsets that several sets share, without the popular ones that their sets can spare."""
+    """(key, node, n) of the subsets that several sets share, without the most shared ones that each set can spare.
+
+    Similar sets have more than ``spare`` keys in common, so each leaves out its
+    last ``spare`` in one order for all, the rarest first: the first common key
+    stays in both.  A set with no more shared keys than that has no partner.
+    """
     both = F.explode(F.array(F.struct((F.col("row") * 2).alias("ref"), F.col("own").alias("keys")),
                              F.struct((F.col("row") * 2 + 1).alias("ref"), F.col("following").alias("keys"))))
     entries = sets.select(both.alias("x")).select("x.ref", F.explode("x.keys").alias("key"))
     shared = stage(entries.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1"), "shared-subsets")
-    entries = stage(entries.join(shared, "key"), "candidate-subsets")
-    popular = entries.filter(F.col("n") > POPULAR).groupBy("ref").agg(F.count(F.lit(1)).alias("popular"))
-    of_band = lambda values: F.element_at(F.array(*map(F.lit, values)), F.col("band") + (F.col("ref") % 2).cast("int") + 1)
-    spare = (popular.withColumn("row", F.floor(F.col("ref") / 2)).join(classes, "row")
-             .filter(F.col("popular") * of_band([1 + (b.deletions > 0) for b in plan]) <= of_band([b.slack for b in plan]))
-             .select("ref", F.lit(True).alias("spare")))
-    kept = entries.join(stage(spare, "spare-subsets"), "ref", "left").filter((F.col("n") <= POPULAR) | F.col("spare").isNull())
-    return stage(kept.withColumn("row", F.floor(F.col("ref") / 2)).join(classes.select("row", "node"), "row")
-                 .groupBy("key", "node").agg(F.max("n").alias("n")), "buckets")
+    # No more keys than the document has segments and n-grams.
+    ordered = entries.join(shared, "key").groupBy("ref").agg(F.sort_array(F.collect_list(F.struct("n", "key"))).alias("keys"))
+    # A match in a segment that tolerates a difference stands for two.
+    spares = F.array(*[F.lit(b.slack // 2 if b.deletions else b.slack) for b in plan])
+    spare = F.element_at(spares, F.col("band") + (F.col("ref") % 2).cast("int") + 1)
+    kept = (ordered.withColumn("row", F.floor(F.col("ref") / 2)).join(classes.select("row", "node", "band"), "row")
+            .select("node", F.explode(F.slice("keys", F.lit(1), F.greatest(F.size("keys") - spare, F.lit(0)))).alias("x")))
+    return stage(kept.groupBy("x.key", "node").agg(F.max("x.n").alias("n")), "buckets")
 
 
 def _grams_of(docs: DataFrame, wanted: DataFrame, n: int, id_col: str, text: str) -> DataFrame:

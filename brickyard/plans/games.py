@@ -93,8 +93,8 @@ def game_details_fact(spark: SparkSession, data_dir: str, out_path: str | None =
 
 
 def _latest_name() -> F.Column:
-    """Name on the player's row with the largest game_id among rows that carry a name."""
-    return F.max_by("player_name", F.when(F.col("player_name").isNotNull(), F.col("game_id")))
+    """Name on the player's row with the largest game_id, NULL if that row has none."""
+    return F.max_by("player_name", F.struct("game_id", -F.col("team_id")))
 
 
 def player_dnp_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -318,7 +318,7 @@ POINTS_ROLLUP_SQL = f"""WITH {_GAME_SEASON_SQL}, b AS (SELECT d.*, gm.season FRO
 SELECT 2 - GROUPING(season) - GROUPING(team_abbreviation) AS level, season, team_abbreviation,
        sum(COALESCE(pts, 0)) AS total_points FROM b GROUP BY ROLLUP (season, team_abbreviation)"""
 
-PLAYER_DNP_RATE_SQL = f"""SELECT player_id, arg_max(player_name, game_id) FILTER (WHERE player_name IS NOT NULL) AS player_name, count(*) AS num_rows,
+PLAYER_DNP_RATE_SQL = f"""SELECT player_id, arg_max_null(player_name, (game_id, -team_id)) AS player_name, count(*) AS num_rows,
        count(*) FILTER (WHERE ltrim(comment) LIKE 'DNP%') AS num_dnp,
        count(*) FILTER (WHERE ltrim(comment) LIKE 'DNP%') / count(*) AS dnp_rate FROM {_DETAILS_SQL} GROUP BY 1"""
 
@@ -336,7 +336,7 @@ SELECT CASE WHEN GROUPING(player_name) = 0 AND GROUPING(team_abbreviation) = 0 T
 FROM b GROUP BY GROUPING SETS ((player_name, team_abbreviation), (player_name, season), (team_abbreviation))"""
 
 POINTS_LEADERS_SQL = f"""WITH {_GAME_SEASON_SQL}, b AS (SELECT d.*, gm.season FROM {_DETAILS_SQL} d LEFT JOIN gm USING (game_id)),
-names AS (SELECT player_id, arg_max(player_name, game_id) FILTER (WHERE player_name IS NOT NULL) AS player_name
+names AS (SELECT player_id, arg_max_null(player_name, (game_id, -team_id)) AS player_name
           FROM b GROUP BY 1),
 t AS (SELECT 'team' AS scope, team_abbreviation AS scope_value, player_id, sum(COALESCE(pts, 0)) AS total_points FROM b GROUP BY 2, 3
       UNION ALL SELECT 'season', CAST(season AS VARCHAR), player_id, sum(COALESCE(pts, 0)) FROM b GROUP BY 2, 3)

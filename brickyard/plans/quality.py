@@ -93,7 +93,8 @@ def upstream_check(spark: SparkSession, data_dir: str, start: str = "2023-01-01"
     """Before loading: the raw table has the agreed schema and rows on every expected day."""
     raw = read_table(spark, data_dir, "web_events", declared=False)
     schema_ok = 1 if _same_schema(raw.schema, schema_of("web_events")) else 0
-    e = with_event_time(raw if schema_ok else raw_events(spark, data_dir))
+    # A table that isn't as agreed has no rows that a load could use.
+    e = with_event_time(raw if schema_ok else spark.createDataFrame([], schema_of("web_events")))
     per_day = e.where(F.col("event_ts").isNotNull()).groupBy(F.col("event_date").alias("day")).agg(F.count(F.lit(1)).alias("n"))
     days = spark.range(1).select(F.explode(F.sequence(F.to_date(F.lit(start)), F.to_date(F.lit(end)))).alias("day"))
     day_rows = days.join(per_day, "day", "left").select(

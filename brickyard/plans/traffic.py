@@ -17,7 +17,7 @@ from brickyard.functions.times import parse_stream_event_time, parse_utc, utc_da
 from brickyard.operators.aggregates import labelled_grouping_sets
 from brickyard.operators.joins import range_lookup
 from brickyard.session import scratch_path, unique_table_name
-from brickyard.sources.files import overwrite_partitions, save_table, write_clustered
+from brickyard.sources.files import overwrite_partitions, write_clustered
 from brickyard.sources.tables import read_table
 from brickyard.plans.web_common import EVENT_TS_SQL, parsed_events
 
@@ -156,13 +156,16 @@ def pii_retention(spark: SparkSession, data_dir: str, as_of: str = "2023-06-12 0
     The table is partitioned by event_date.  Partitions holding rows older
     than the anonymize age are rewritten with an INSERT OVERWRITE of just
     those partitions; partitions whose rows are all past the drop age are
-    dropped from the table.  Younger partitions are not touched.
+    dropped.  Younger partitions are not touched.  The catalog manages the
+    table's files, so dropping a partition deletes them.
     """
     ts = parse_utc(F.lit(as_of), "yyyy-MM-dd HH:mm:ss")
     base = scratch_path(spark, "pii_retention")
-    table = unique_table_name("traffic_enriched")
+    schema = unique_table_name("retention")
+    spark.sql(f"CREATE SCHEMA {schema} LOCATION '{base}'")
+    table = f"{schema}.traffic_enriched"
     enriched = traffic_enriched(spark, data_dir).withColumn("event_date", utc_date(F.col("event_timestamp")))
-    save_table(enriched.hint("rebalance", "event_date"), table, f"{base}/table", ["event_date"])
+    enriched.hint("rebalance", "event_date").write.partitionBy("event_date").saveAsTable(table)
     stored = spark.table(table)
     cutoff = utc_date(F.timestamp_seconds(F.unix_seconds(ts) - anonymize_after_days * 86400))
     affected = stored.where(F.col("event_date") <= cutoff)

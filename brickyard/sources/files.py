@@ -134,6 +134,15 @@ def swap_table_location(spark: SparkSession, table: str, new_path: str) -> None:
     spark.catalog.refreshTable(table)
 
 
+def publish_version(spark: SparkSession, name: str, path: str) -> None:
+    """Let readers of ``name`` see the Parquet files at ``path``, partitioned or not, from now on.
+
+    The name is a view, so replacing it is one metadata change and needs no
+    registration of partitions.
+    """
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{path}`")
+
+
 def layout_report(spark: SparkSession, layouts: dict[str, str]) -> DataFrame:
     """Bytes and file count per stored layout, from the scan's file metadata."""
     frames = []

@@ -23,6 +23,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,7 +34,7 @@ from brickyard.sources.tables import read_table
 # Cost model: the share of documents that have text in common with a given one, and how much of it.
 RELATED, COMMON = 1e-4, 0.3
 BAND_RATIO = 1.3
-FILTER_BITS = 1 << 24
+FILTER_BITS = 1 << 26
 LARGEST = 1 << 40  # set size
 
 LOWER = bytes(b + 32 if 65 <= b <= 90 else 32 if 9 <= b <= 13 else b for b in range(256))
@@ -179,6 +180,38 @@ def _fingerprints(docs: DataFrame, id_col: str, text: str, n: int, percent: int,
               "own array<bigint>, following array<bigint>")
 
 
+def _filter_of(hashes: DataFrame) -> Broadcast:
+    """A bitmap of one column of hashes; it has ``FILTER_BITS`` bits however many there are."""
+    bit = F.pmod(hashes.columns[0], F.lit(FILTER_BITS))
+    parts = hashes.groupBy(F.shiftright(bit, 15).alias("part")).agg(F.bitmap_construct_agg(bit.bitwiseAND(32767))).collect()
+    bitmap = np.zeros((FILTER_BITS >> 15, 4096), np.uint8)
+    for part, bits in parts:
+        bitmap[part] = np.frombuffer(bits, np.uint8)
+    return hashes.sparkSession.sparkContext.broadcast(bitmap.reshape(-1))
+
+
+def _hits(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Places of the hashes that the bitmap may hold; it misses none that it holds."""
+    bits = hashes & (FILTER_BITS - 1)
+    return np.flatnonzero(bitmap[bits >> 3] >> (bits & 7).astype(np.uint8) & 1)
+
+
+def _entries(sets: DataFrame, shared: DataFrame) -> DataFrame:
+    """(ref, key) of nearly only the ``shared`` keys: twice the row for its own band, and one more for the next."""
+    bitmap = _filter_of(shared.select("key"))
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number in (0, 1):
+                lists = batch.column(1 + number)
+                keys = lists.flatten().to_numpy()
+                refs = np.repeat(batch.column(0).to_numpy() * 2 + number, lists.value_lengths().to_numpy())
+                hits = _hits(bitmap.value, keys)
+                yield pa.RecordBatch.from_arrays([pa.array(refs[hits]), pa.array(keys[hits])], ["ref", "key"])
+
+    return sets.select("row", "own", "following").mapInArrow(read, "ref bigint, key bigint")
+
+
 def _buckets(sets: DataFrame, classes: DataFrame, plan: list[Band]) -> DataFrame:
     """(key, node, n) of the subsets that several sets share, without the most shared ones that each set can spare.
 
@@ -186,12 +219,10 @@ def _buckets(sets: DataFrame, classes: DataFrame, plan: list[Band]) -> DataFrame
     last ``spare`` in one order for all, the rarest first: the first common key
     stays in both.  A set with no more shared keys than that has no partner.
     """
-    both = F.explode(F.array(F.struct((F.col("row") * 2).alias("ref"), F.col("own").alias("keys")),
-                             F.struct((F.col("row") * 2 + 1).alias("ref"), F.col("following").alias("keys"))))
-    entries = sets.select(both.alias("x")).select("x.ref", F.explode("x.keys").alias("key"))
-    shared = stage(entries.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1"), "shared-subsets")
+    keys = sets.select(F.explode("own").alias("key")).unionAll(sets.select(F.explode("following").alias("key")))
+    shared = stage(keys.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1"), "shared-subsets")
     # No more keys than the document has segments and n-grams.
-    ordered = entries.join(shared, "key").groupBy("ref").agg(F.sort_array(F.collect_list(F.struct("n", "key"))).alias("keys"))
+    ordered = _entries(sets, shared).join(shared, "key").groupBy("ref").agg(F.sort_array(F.collect_list(F.struct("n", "key"))).alias("keys"))
     # A match in a segment that tolerates a difference stands for two.
     spares = F.array(*[F.lit(b.slack // 2 if b.deletions else b.slack) for b in plan])
     spare = F.element_at(spares, F.col("band") + (F.col("ref") % 2).cast("int") + 1)
@@ -203,29 +234,20 @@ def _buckets(sets: DataFrame, classes: DataFrame, plan: list[Band]) -> DataFrame
 def _grams_of(docs: DataFrame, wanted: DataFrame, n: int, id_col: str, text: str) -> DataFrame:
     """The whole sets of the ``wanted`` nodes (node, id, text_hash), read again from their texts.
 
-    A bitmap of their hashes, of ``FILTER_BITS`` bits however many there are,
-    goes to the scan, so that few other texts are cut into sets and sent to the
-    join that decides.
+    A bitmap of their hashes goes to the scan, so that few other texts are cut
+    into sets and sent to the join that decides.
     """
-    bit = F.pmod("text_hash", F.lit(FILTER_BITS))
-    parts = wanted.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")).collect()
-    bitmap = np.zeros((FILTER_BITS // 32768 + 2, 4096), np.uint8)
-    for part, bits in parts:
-        bitmap[part] = np.frombuffer(bits, np.uint8)
-    bitmap = docs.sparkSession.sparkContext.broadcast(bitmap)
+    bitmap = _filter_of(wanted.select("text_hash"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            at = batch.column(1).to_numpy()
-            hit = np.flatnonzero(bitmap.value[batch.column(2).to_numpy(), at // 8] >> (at % 8).astype(np.uint8) & 1)
-            for rows in np.array_split(hit, len(hit) // 256 + 1):
+            hits = _hits(bitmap.value, batch.column(1).to_numpy())
+            for rows in np.array_split(hits, len(hits) // 256 + 1):
                 found = batch.take(pa.array(rows))
-                grams = pa.array([ngram_hashes(t.as_py(), n).view(np.int64) for t in found.column(4)], pa.list_(pa.int64()))
-                yield pa.RecordBatch.from_arrays([found.column(0), found.column(3), grams], ["id", "text_hash", "grams"])
+                grams = pa.array([ngram_hashes(t.as_py(), n).view(np.int64) for t in found.column(2)], pa.list_(pa.int64()))
+                yield pa.RecordBatch.from_arrays([found.column(0), found.column(1), grams], ["id", "text_hash", "grams"])
 
-    hashed = docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("whole")).select(
-        "id", F.bitmap_bit_position(bit).alias("at"), F.bitmap_bucket_number(bit).alias("part"), "text_hash", "whole")
+    hashed = docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("whole"))
     kind = docs.schema[id_col].dataType.simpleString()
     found = hashed.mapInArrow(read, f"id {kind}, text_hash bigint, grams array<bigint>")
     joined = found.join(wanted, found["id"].eqNullSafe(wanted["id"]) & (found["text_hash"] == wanted["text_hash"]))

@@ -19,10 +19,10 @@ from brickyard.sources.tables import read_table
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose length, symbols, stop words and repetition lie within the quality thresholds."""
-    # Judged beside the row itself, whose columns may have the names of measures, and stored:
-    # a filter on the verdict would else repeat the measures once for each use.
-    judged = stage(quality.judge(docs.select(F.struct(*docs.columns).alias("document"), "text")).drop("text"), "judged")
-    return judged.filter("kept").select("document.*")
+    # Judged beside the row itself, whose columns may have the names of measures.  Rejected rows
+    # leave by an explode of nothing: Spark would repeat the measures for each use in a filter.
+    judged = quality.judge(docs.select(F.struct(*docs.columns).alias("document"), "text"))
+    return judged.select(F.explode(F.when(F.col("kept"), F.array("document"))).alias("document")).select("document.*")
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from weakref import WeakKeyDictionary
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from brickyard.session import scratch_path
@@ -11,6 +16,22 @@ from brickyard.session import scratch_path
 SPACE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()  # of the tables that ``stage`` wrote
+_inside: ContextVar[list[DataFrame] | None] = ContextVar("inside", default=None)  # those of the innermost ``finished``
+
+
+@contextmanager
+def _shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Shuffle files of the writes inside go when each write ends, not when Spark's driver next collects garbage."""
+    before = spark.conf.get(SHUFFLE_CLEANUP, None)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(SHUFFLE_CLEANUP) if before is None else spark.conf.set(SHUFFLE_CLEANUP, before)
+
 
 def stage(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and return a scan of the copy.
@@ -20,8 +41,35 @@ def stage(df: DataFrame, label: str) -> DataFrame:
     over tasks (row ids, range partitions) can't change on a second evaluation.
     """
     path = scratch_path(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    with _shuffles_removed(df.sparkSession):
+        df.write.parquet(path)
+    copy = df.sparkSession.read.schema(df.schema).parquet(path)
+    _folders[copy] = path
+    if (inside := _inside.get()) is not None:
+        inside.append(copy)
+    return copy
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete tables that ``stage`` wrote in this process and that no later step reads."""
+    for table in tables:
+        if path := _folders.pop(table, None):
+            context = table.sparkSession.sparkContext
+            folder = context._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def finished(build: Callable[[], DataFrame], label: str) -> DataFrame:
+    """``stage`` of what ``build`` returns, without the tables that it staged on the way."""
+    tables: list[DataFrame] = []
+    token = _inside.set(tables)
+    try:
+        df = build()
+    finally:
+        _inside.reset(token)
+    result = stage(df, label)
+    discard(*tables)
+    return result
 
 
 def words_of(text: Column) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brickyard.llm.common import stage
+from brickyard.llm.common import discard, stage
 
 
 def _linked_to_least(edges: DataFrame, larger: bool) -> DataFrame:
@@ -34,7 +34,10 @@ def connected(edges: DataFrame) -> DataFrame:
     state, before = None, ()
     while state != before:
         before = state
-        edges = stage(_linked_to_least(stage(_linked_to_least(edges, larger=True), "edges"), larger=False), "edges")
+        halfway = stage(_linked_to_least(edges, larger=True), "edges")
+        discard(edges)
+        edges = stage(_linked_to_least(halfway, larger=False), "edges")
+        discard(halfway)
         state = tuple(edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
     roots = edges.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct()
     return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(roots)

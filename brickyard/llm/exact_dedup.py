@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brickyard.llm.common import SPACE, stage
+from brickyard.llm.common import SPACE, finished, stage
 from brickyard.sources.tables import read_table
 
 
@@ -57,8 +57,8 @@ def drop_copies(docs: DataFrame, id_col: str = "doc_id", text: str = "text") ->
     """``docs`` with one row of each group of equal texts: that with the smallest id."""
     numbered = stage(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered-documents")
     key = F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"), F.col("__row").alias("row"))
-    groups = exact_groups(numbered.select(key.alias("key"), F.col(text).alias("text")), "key")
-    copies = stage(groups.filter("not kept").select(F.col("key.row").alias("__row")), "copies")
+    copies = finished(lambda: exact_groups(numbered.select(key.alias("key"), F.col(text).alias("text")), "key")
+                      .filter("not kept").select(F.col("key.row").alias("__row")), "copies")
     return numbered.join(copies, "__row", "left_anti").drop("__row")
 
 

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from brickyard.llm.common import WORD, stage, with_running_totals, words_of
+from brickyard.llm.common import WORD, finished, stage, with_running_totals, words_of
 from brickyard.sources.tables import read_table
 
 WEIGHTS = (3, 1, 2)
@@ -86,7 +86,7 @@ def mix_by_words(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFram
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """The mix itself: ``docs`` with a row for each copy taken; a cut copy keeps its first words."""
     numbered = stage(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered-documents")
-    taken = mix_by_words(numbered, "__row").filter("taken > 0").select("__row", "taken", "size")
+    taken = finished(lambda: mix_by_words(numbered, "__row").filter("taken > 0").select("__row", "taken", "size"), "taken-words")
     cut = (F.col("taken") % F.col("size")).cast("int")
     whole = F.array_repeat(F.col("text"), F.floor(F.col("taken") / F.col("size")).cast("int"))
     part = F.when(cut > 0, F.array(F.array_join(F.slice(words_of(F.col("text")), F.lit(1), cut), " "))).otherwise(

@@ -27,7 +27,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brickyard.llm.common import stage
+from brickyard.llm.common import discard, finished, stage
 from brickyard.llm.components import connected
 from brickyard.sources.tables import read_table
 
@@ -228,7 +228,9 @@ def _buckets(sets: DataFrame, classes: DataFrame, plan: list[Band]) -> DataFrame
     spare = F.element_at(spares, F.col("band") + (F.col("ref") % 2).cast("int") + 1)
     kept = (ordered.withColumn("row", F.floor(F.col("ref") / 2)).join(classes.select("row", "node", "band"), "row")
             .select("node", F.explode(F.slice("keys", F.lit(1), F.greatest(F.size("keys") - spare, F.lit(0)))).alias("x")))
-    return stage(kept.groupBy("x.key", "node").agg(F.max("x.n").alias("n")), "buckets")
+    buckets = stage(kept.groupBy("x.key", "node").agg(F.max("x.n").alias("n")), "buckets")
+    discard(shared)
+    return buckets
 
 
 def _grams_of(docs: DataFrame, wanted: DataFrame, n: int, id_col: str, text: str) -> DataFrame:
@@ -304,35 +306,44 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str =
     nodes = stage(sets.filter("size > 0").groupBy("first", "second").agg(F.min("row").alias("node")), "set-nodes")
     classes = stage(sets.select("id", "row", "text_hash", "size", "first", "second", "band")
                     .join(nodes, ["first", "second"], "left").drop("first", "second"), "set-classes")
+    discard(nodes)
     buckets = _buckets(sets, classes, plan)
+    discard(sets)
 
     wanted = stage(buckets.select("node").distinct().join(classes.filter("row = node").drop("node"), F.col("node") == F.col("row"))
                    .select("node", "id", "text_hash"), "candidates")
     grams = stage(_grams_of(docs, wanted, n, id_col, text), "candidate-sets")
+    discard(wanted)
 
     # First each set against the one of its bucket that shares most: the likely original of its copies.
     scores = buckets.groupBy("node").agg(F.sum("n").alias("score"))
     hubs = stage(buckets.select("key", "node").join(scores, "node").groupBy("key").agg(
         F.max(F.struct("score", "node"))["node"].alias("hub")), "hubs")
     tried = stage(buckets.join(hubs, "key").filter("node <> hub").select("node", "hub").distinct(), "pairs")
+    discard(buckets, hubs)
     compared = stage(_differences(tried, grams, percent), "differences")
-    links = compared.filter("linked").select(F.col("node").alias("a"), F.col("hub").alias("b"))
+    discard(tried)
+    links = stage(compared.filter("linked").select(F.col("node").alias("a"), F.col("hub").alias("b")), "links")
     # Then pairs that met in a bucket, aren't connected yet and differ from its hub in the same way.
     roots = connected(links)
     placed = stage(compared.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")), "placed")
+    discard(compared)
     several = stage(placed.groupBy("hub").agg(F.min("root").alias("least"), F.max("root").alias("most"))
                     .filter("least < most").select("hub"), "open-hubs")
     entries = stage(placed.join(several, "hub").select("node", "hub", "linked", "root", "short", F.posexplode("differences").alias("at", "gram"))
                     .withColumn("early", F.col("at") < F.col("short")).drop("at", "short"), "difference-entries")
+    discard(placed, several)
     probes = entries.filter("early").select("hub", "gram", *[F.col(c).alias(f"{c}_a") for c in ("node", "linked", "root")])
     meet = (~F.col("linked") & (F.col("root") != F.col("root_a"))
             & (F.col("linked_a") | (F.col("early") & (F.col("node_a") < F.col("node")))))
     rest = entries.join(probes, ["hub", "gram"]).filter(meet).select(F.col("node_a").alias("a"), F.col("node").alias("b")).distinct()
     more = _with_grams(rest, grams, "a", "b").filter(_similar("grams_a", "grams_b", percent)).select("a", "b")
     roots = stage(connected(links.unionByName(more)), "components")
+    discard(entries, grams, links)
 
     member = classes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node", "row"))
     member = stage(member.select("id", "size", "root"), "members")
+    discard(classes, roots)
     least = stage(member.groupBy("root").agg(F.min("id").alias("component_id")), "component-ids")
     return member.join(least, "root").select(
         F.col("id").alias(id_col), F.col("size").alias("n_shingles"), "component_id")
@@ -341,8 +352,8 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str =
 def drop_similar(docs: DataFrame, n: int = 5, percent: int = 80, text: str = "text") -> DataFrame:
     """``docs`` with one row of each group of similar texts: the one that was stored first."""
     numbered = stage(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered-documents")
-    groups = similar_groups(numbered.select("__row", text), n, percent, "__row", text)
-    similar = stage(groups.filter("component_id <> __row").select("__row"), "similar-documents")
+    similar = finished(lambda: similar_groups(numbered.select("__row", text), n, percent, "__row", text)
+                       .filter("component_id <> __row").select("__row"), "similar-documents")
     return numbered.join(similar, "__row", "left_anti").drop("__row")
 
 

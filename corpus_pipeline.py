@@ -8,12 +8,13 @@ checkpoint folder and gives the next one a scan of it.
 from __future__ import annotations
 
 import os
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brickyard.llm import bpe, exact_dedup, mixing, quality, similar
-from brickyard.llm.common import stage
+from brickyard.llm.common import finished
 from brickyard.sources.tables import read_table
 
 
@@ -59,5 +60,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages over the table ``documents``."""
     docs = read_table(spark, sf_dir, "documents")
     for name, function in STAGES:
-        docs = stage(function(spark, docs, sf_dir), name.replace(" ", "-"))
+        docs = finished(partial(function, spark, docs, sf_dir), name.replace(" ", "-"))
     return docs

@@ -171,12 +171,12 @@ def _fingerprints(docs: DataFrame, id_col: str, text: str, n: int, percent: int,
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:3], pa.array(sizes, pa.int64()), pa.array(firsts, pa.int64()), pa.array(seconds, pa.int64()),
                  pa.array(places, pa.int32()), *lists],
-                ["id", "row", "text_hash", "size", "first", "second", "band", "own", "following"])
+                ["id", "row", "row_hash", "size", "first", "second", "band", "own", "following"])
 
     kind = docs.schema[id_col].dataType.simpleString()
     return docs.select(F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("row"),
-                       F.xxhash64(text).alias("text_hash"), F.col(text)).mapInArrow(
-        scan, f"id {kind}, row bigint, text_hash bigint, size bigint, first bigint, second bigint, band int, "
+                       F.xxhash64(id_col, text).alias("row_hash"), F.col(text)).mapInArrow(
+        scan, f"id {kind}, row bigint, row_hash bigint, size bigint, first bigint, second bigint, band int, "
               "own array<bigint>, following array<bigint>")
 
 
@@ -234,12 +234,12 @@ def _buckets(sets: DataFrame, classes: DataFrame, plan: list[Band]) -> DataFrame
 
 
 def _grams_of(docs: DataFrame, wanted: DataFrame, n: int, id_col: str, text: str) -> DataFrame:
-    """The whole sets of the ``wanted`` nodes (node, id, text_hash), read again from their texts.
+    """The whole sets of the ``wanted`` nodes (node, id, row_hash), read again from their texts.
 
-    A bitmap of their hashes goes to the scan, so that few other texts are cut
-    into sets and sent to the join that decides.
+    A bitmap of their hashes goes to the scan, so that few other rows, copies
+    of the same texts included, are cut into sets and sent to the join that decides.
     """
-    bitmap = _filter_of(wanted.select("text_hash"))
+    bitmap = _filter_of(wanted.select("row_hash"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -247,13 +247,14 @@ def _grams_of(docs: DataFrame, wanted: DataFrame, n: int, id_col: str, text: str
             for rows in np.array_split(hits, len(hits) // 256 + 1):
                 found = batch.take(pa.array(rows))
                 grams = pa.array([ngram_hashes(t.as_py(), n).view(np.int64) for t in found.column(2)], pa.list_(pa.int64()))
-                yield pa.RecordBatch.from_arrays([found.column(0), found.column(1), grams], ["id", "text_hash", "grams"])
+                yield pa.RecordBatch.from_arrays([found.column(0), found.column(1), grams], ["id", "row_hash", "grams"])
 
-    hashed = docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("whole"))
+    hashed = docs.select(F.col(id_col).alias("id"), F.xxhash64(id_col, text).alias("row_hash"), F.col(text).alias("whole"))
     kind = docs.schema[id_col].dataType.simpleString()
-    found = hashed.mapInArrow(read, f"id {kind}, text_hash bigint, grams array<bigint>")
-    joined = found.join(wanted, found["id"].eqNullSafe(wanted["id"]) & (found["text_hash"] == wanted["text_hash"]))
-    return joined.select("node", "grams").dropDuplicates(["node"])
+    found = hashed.mapInArrow(read, f"id {kind}, row_hash bigint, grams array<bigint>")
+    # Equal structs may hold a null id, and repeated rows become one on the way to the join.
+    key = F.struct("id", "row_hash").alias("key")
+    return found.select(key, "grams").dropDuplicates(["key"]).join(wanted.select(key, "node"), "key").select("node", "grams")
 
 
 def _with_grams(pairs: DataFrame, grams: DataFrame, a: str, b: str) -> DataFrame:
@@ -284,7 +285,8 @@ def _differences(tried: DataFrame, grams: DataFrame, percent: int) -> DataFrame:
     n, most = F.size("differences"), F.floor(k * F.size("grams_node") * (1 + 100 / percent)) + 1
     known = _with_grams(tried, grams, "node", "hub").withColumn("linked", _similar("grams_node", "grams_hub", percent))
     known = known.withColumn("differences", F.concat(F.sort_array(added), F.sort_array(missing)))
-    return known.select("node", "hub", "linked", F.least(n - F.floor((1 - k) / 2 * n), most).cast("int").alias("short"),
+    return known.select("node", "hub", "linked", F.size("grams_node").alias("size"), F.size(added).alias("added"),
+                        F.size(missing).alias("missing"), F.least(n - F.floor((1 - k) / 2 * n), most).cast("int").alias("short"),
                         F.slice("differences", F.lit(1), F.least(n, most).cast("int")).alias("differences"))
 
 
@@ -304,14 +306,14 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str =
     sets = stage(_fingerprints(docs, id_col, text, n, percent, documents), "ngram-sets")
     # Equal sets are one node from here on, however many documents share one.
     nodes = stage(sets.filter("size > 0").groupBy("first", "second").agg(F.min("row").alias("node")), "set-nodes")
-    classes = stage(sets.select("id", "row", "text_hash", "size", "first", "second", "band")
+    classes = stage(sets.select("id", "row", "row_hash", "size", "first", "second", "band")
                     .join(nodes, ["first", "second"], "left").drop("first", "second"), "set-classes")
     discard(nodes)
     buckets = _buckets(sets, classes, plan)
     discard(sets)
 
     wanted = stage(buckets.select("node").distinct().join(classes.filter("row = node").drop("node"), F.col("node") == F.col("row"))
-                   .select("node", "id", "text_hash"), "candidates")
+                   .select("node", "id", "row_hash"), "candidates")
     grams = stage(_grams_of(docs, wanted, n, id_col, text), "candidate-sets")
     discard(wanted)
 
@@ -330,12 +332,17 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str =
     discard(compared)
     several = stage(placed.groupBy("hub").agg(F.min("root").alias("least"), F.max("root").alias("most"))
                     .filter("least < most").select("hub"), "open-hubs")
-    entries = stage(placed.join(several, "hub").select("node", "hub", "linked", "root", "short", F.posexplode("differences").alias("at", "gram"))
+    sizes = ["size", "added", "missing"]
+    entries = stage(placed.join(several, "hub")
+                    .select("node", "hub", "linked", "root", *sizes, "short", F.posexplode("differences").alias("at", "gram"))
                     .withColumn("early", F.col("at") < F.col("short")).drop("at", "short"), "difference-entries")
     discard(placed, several)
-    probes = entries.filter("early").select("hub", "gram", *[F.col(c).alias(f"{c}_a") for c in ("node", "linked", "root")])
+    probes = entries.filter("early").select("hub", "gram", *[F.col(c).alias(f"{c}_a") for c in ("node", "linked", "root", *sizes)])
     meet = (~F.col("linked") & (F.col("root") != F.col("root_a"))
             & (F.col("linked_a") | (F.col("early") & (F.col("node_a") < F.col("node")))))
+    # They differ from each other by at least as much as the counts of what tells them from the hub do.
+    apart = F.abs(F.col("added") - F.col("added_a")) + F.abs(F.col("missing") - F.col("missing_a"))
+    meet &= (100 + percent) * apart <= (100 - percent) * (F.col("size") + F.col("size_a"))
     rest = entries.join(probes, ["hub", "gram"]).filter(meet).select(F.col("node_a").alias("a"), F.col("node").alias("b")).distinct()
     more = _with_grams(rest, grams, "a", "b").filter(_similar("grams_a", "grams_b", percent)).select("a", "b")
     roots = stage(connected(links.unionByName(more)), "components")

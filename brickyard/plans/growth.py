@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brickyard.session import scratch_path
-from brickyard.sources.files import write_partitioned
+from brickyard.sources.files import has_partition, write_partitioned
 from brickyard.plans.web_common import PARSED_SQL, parsed_events
 
 STATE_COLUMNS = ["user_id", "date", "first_active_date", "last_active_date",
@@ -100,16 +100,17 @@ def growth_step(previous: DataFrame, activity: DataFrame, today: str) -> DataFra
 
 def growth_accounting(spark: SparkSession, data_dir: str, start: str = SPAN_START, end: str = SPAN_END,
                       out_path: str | None = None) -> DataFrame:
-    """Backfill up to the day before ``end``, then advance one daily step.
+    """Advance the state table at ``out_path`` by the day ``end``.
 
-    The state table is written partitioned by date; the step reads
-    yesterday's partition and overwrites only today's, so rerunning the last
-    day leaves the table unchanged.
+    The step reads yesterday's partition and writes only today's, so rerunning
+    a day leaves the table unchanged.  Without yesterday's partition, all days
+    before ``end`` are built first.
     """
     out_path = out_path or scratch_path(spark, "growth_accounting")
-    activity = user_activity(spark, data_dir).persist()
+    activity = user_activity(spark, data_dir)
     day_before = (dt.date.fromisoformat(end) - dt.timedelta(days=1)).isoformat()
-    write_partitioned(growth_backfill(activity, start, day_before), out_path, ["date"])
+    if not has_partition(spark, out_path, "date", day_before):
+        write_partitioned(growth_backfill(activity.persist(), start, day_before), out_path, ["date"])
     yesterday = spark.read.parquet(out_path).where(F.col("date") == F.to_date(F.lit(day_before)))
     write_partitioned(growth_step(yesterday, activity, end), out_path, ["date"])
     activity.unpersist()

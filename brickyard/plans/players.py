@@ -15,7 +15,7 @@ from brickyard.functions.classify import PLAYER_SCORING_THRESHOLDS, classify_thr
 from brickyard.operators.scd import scd2_backfill, scd2_step
 from brickyard.operators.spine import period_spine
 from brickyard.session import scratch_path
-from brickyard.sources.files import merge_by_key, save_table, swap_table_location, write_partitioned
+from brickyard.sources.files import has_partition, merge_by_key, save_table, swap_table_location, write_partitioned
 from brickyard.sources.tables import read_table
 from brickyard.session import unique_table_name
 
@@ -80,14 +80,16 @@ def players_step(previous: DataFrame, seasons: DataFrame, season: int) -> DataFr
 
 def players_cumulative(spark: SparkSession, data_dir: str, end: int = LAST_SEASON,
                        out_path: str | None = None) -> DataFrame:
-    """Cumulative player table: backfill to ``end - 1``, then one incremental season.
+    """Advance the cumulative player table at ``out_path`` by the season ``end``.
 
-    The step reads the written ``end - 1`` partition and overwrites only the
-    ``end`` partition, so rerunning a season leaves the table unchanged.
+    The step reads the stored ``end - 1`` partition and writes only the ``end``
+    partition, so rerunning a season leaves the table unchanged.  Without that
+    partition, all earlier seasons are built first.
     """
     out_path = out_path or scratch_path(spark, "players_cumulative")
-    seasons = player_seasons(spark, data_dir).persist()
-    write_partitioned(players_backfill(seasons, end - 1), out_path, ["current_season"])
+    seasons = player_seasons(spark, data_dir)
+    if not has_partition(spark, out_path, "current_season", end - 1):
+        write_partitioned(players_backfill(seasons.persist(), end - 1), out_path, ["current_season"])
     prev = spark.read.parquet(out_path).where(F.col("current_season") == end - 1)
     write_partitioned(players_step(prev, seasons, end), out_path, ["current_season"])
     seasons.unpersist()
@@ -111,36 +113,40 @@ def players_scd2(spark: SparkSession, data_dir: str, as_of: int = LAST_SEASON,
 
 def players_scd2_step(spark: SparkSession, data_dir: str, season: int = LAST_SEASON,
                       out_path: str | None = None) -> DataFrame:
-    """Advance the history as of ``season - 1`` with the ``season`` snapshot.
+    """Advance the stored history as of ``season - 1`` with the ``season`` snapshot.
 
-    The new history goes to its own partition; the previous one is untouched.
+    The new history goes to its own partition; the previous one is untouched,
+    and built first only where it is missing.
     """
     out_path = out_path or scratch_path(spark, "players_scd2_step")
-    snapshots = players_backfill(player_seasons(spark, data_dir), season).persist()
-    write_partitioned(players_scd2_history(snapshots, season - 1), out_path, ["current_season"])
+    seasons = player_seasons(spark, data_dir)
+    if not has_partition(spark, out_path, "current_season", season - 1):
+        write_partitioned(players_scd2_history(players_backfill(seasons, season - 1), season - 1), out_path, ["current_season"])
     previous = spark.read.parquet(out_path).where(F.col("current_season") == season - 1)
-    snapshot = snapshots.where(F.col("current_season") == season)
+    latest = seasons.where(F.col("season") <= season).groupBy("player_name").agg(F.max(_season_struct()).alias("latest"))
+    snapshot = latest.select("player_name", classify_threshold(F.col("latest.pts"), PLAYER_SCORING_THRESHOLDS).alias("scoring_class"),
+                             (F.col("latest.season") == season).alias("is_active"), F.lit(season).alias("current_season"))
     advanced = scd2_step(previous, snapshot, ["player_name"], ["scoring_class", "is_active"], season,
                          "start_season", "end_season", "current_season")
     write_partitioned(advanced, out_path, ["current_season"])
-    snapshots.unpersist()
     return (spark.read.parquet(out_path).where(F.col("current_season") == season)
             .select("player_name", "scoring_class", "is_active", "start_season", "end_season", "current_season"))
 
 
 def player_improvement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Latest over first season points, read from the newest snapshot without a shuffle."""
-    snap = players_backfill(player_seasons(spark, data_dir)).where(F.col("current_season") == LAST_SEASON)
-    first, latest = F.col("seasons")[0]["pts"], F.element_at("seasons", -1)["pts"]
-    return (snap.where(F.size("seasons") > 0)
-            .select("player_name", first.alias("first_pts"), latest.alias("latest_pts"),
+    """Latest over first season points of each player."""
+    played = player_seasons(spark, data_dir).where(F.col("season") <= LAST_SEASON)
+    ends = played.groupBy("player_name").agg(F.min(_season_struct()).alias("first"), F.max(_season_struct()).alias("latest"))
+    first, latest = F.col("first.pts"), F.col("latest.pts")
+    return (ends.select("player_name", first.alias("first_pts"), latest.alias("latest_pts"),
                     (latest / F.when(first == 0, F.lit(1.0)).otherwise(first)).alias("improvement")))
 
 
 def player_seasons_unnest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest snapshot's season history back to one row per played season."""
-    snap = players_backfill(player_seasons(spark, data_dir)).where(F.col("current_season") == LAST_SEASON)
-    return snap.select("player_name", F.inline("seasons")).select("player_name", *SEASON_FIELDS)
+    """The newest season history of each player back to one row per played season."""
+    played = player_seasons(spark, data_dir).where(F.col("season") <= LAST_SEASON)
+    newest = played.groupBy("player_name").agg(F.sort_array(F.collect_list(_season_struct())).alias("seasons"))
+    return newest.select("player_name", F.inline("seasons")).select("player_name", *SEASON_FIELDS)
 
 
 def player_state_transitions(spark: SparkSession, data_dir: str, end: int = LAST_SEASON) -> DataFrame:

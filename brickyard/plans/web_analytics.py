@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from brickyard.functions.classify import browser_class, clean_host, url_path
 from brickyard.functions.times import month_start, week_start_monday
 from brickyard.operators.aggregates import exact_percentiles, labelled_grouping_sets, outlier_keys, top_n_with_other
+from brickyard.operators.joins import salted_join
 from brickyard.operators.records import conform
 from brickyard.plans.web_common import CHANNEL_SQL, DEVICES_SQL, EVENT_TS_SQL, PARSED_SQL
 from brickyard.plans.web_common import (device_lookup, parsed_events, raw_events, with_channel,
@@ -27,7 +28,8 @@ def referrer_channels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every event with its traffic channel and its device's browser class."""
     events = raw_events(spark, data_dir)
     devices = device_lookup(spark, data_dir).select("device_id", "browser_type")
-    return (with_channel(events).join(devices, "device_id", "left")
+    # Salted: one device may send a tenth of all requests.
+    return (salted_join(with_channel(events), devices, ["device_id"], how="left")
             .select("user_id", "device_id", "referrer", "host", "url", "event_time", "channel",
                     browser_class(F.col("browser_type")).alias("browser_class")))
 
@@ -57,20 +59,28 @@ def traffic_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_month.unionByName(overall)
 
 
-def _events_with_devices_left(spark: SparkSession, data_dir: str) -> DataFrame:
+def _hits_with_devices(spark: SparkSession, data_dir: str, *keys: str) -> DataFrame:
+    """Hits ``n`` per device, channel and ``keys``, with the device's browser and OS.
+
+    Counted before the join, so a very busy device arrives as a few rows.
+    """
     devices = device_lookup(spark, data_dir).select("device_id", "browser_type", "os_type")
-    return with_channel(parsed_events(spark, data_dir)).join(devices, "device_id", "left")
+    hits = with_channel(parsed_events(spark, data_dir)).groupBy("device_id", "channel", *keys).agg(F.count(F.lit(1)).alias("n"))
+    return hits.join(devices, "device_id", "left")
 
 
-def traffic_breakdown(spark: SparkSession, data_dir: str, min_hits: int = 100) -> DataFrame:
-    """Hits by channel, browser and OS; browser and OS rows need ``min_hits``."""
-    base = _events_with_devices_left(spark, data_dir)
-    long = base.select(F.inline(F.array(
+def traffic_breakdown(spark: SparkSession, data_dir: str, min_hits: int = 100, max_hits: int | None = None) -> DataFrame:
+    """Hits by channel, browser and OS; browser and OS rows need ``min_hits``, and ``max_hits`` at most."""
+    base = _hits_with_devices(spark, data_dir)
+    in_range = F.col("hits") >= min_hits
+    if max_hits is not None:
+        in_range &= F.col("hits") <= max_hits
+    long = base.select("n", F.inline(F.array(
         F.struct(F.lit("channel").alias("dimension"), F.col("channel").alias("value")),
         F.struct(F.lit("browser").alias("dimension"), F.col("browser_type").alias("value")),
         F.struct(F.lit("os").alias("dimension"), F.col("os_type").alias("value")))))
-    counts = (long.groupBy("dimension", "value").agg(F.count(F.lit(1)).alias("hits"))
-              .where((F.col("dimension") == "channel") | (F.col("hits") >= min_hits)))
+    counts = (long.groupBy("dimension", "value").agg(F.sum("n").alias("hits"))
+              .where((F.col("dimension") == "channel") | in_range))
     w = Window.partitionBy("dimension").orderBy(F.desc("hits"), F.asc_nulls_last("value"))
     return counts.withColumn("rank_in_dimension", F.row_number().over(w))
 
@@ -82,8 +92,8 @@ def crossfilter_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     the 8-way cube expansion runs over the pre-aggregate, not raw events.
     """
     dims = ["channel", "os_type", "browser_type"]
-    base = _events_with_devices_left(spark, data_dir)
-    pre = base.groupBy(*dims, "user_id").agg(F.count(F.lit(1)).alias("n"))
+    base = _hits_with_devices(spark, data_dir, "user_id")
+    pre = base.groupBy(*dims, "user_id").agg(F.sum("n").alias("n"))
     sets = [[d for i, d in enumerate(dims) if mask >> (len(dims) - 1 - i) & 1] for mask in range(8)]
     return labelled_grouping_sets(pre, dims, sets,
                                   [F.sum("n").alias("hits"), F.count_distinct("user_id").alias("users")],
@@ -149,11 +159,10 @@ def additivity_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A dimension is additive when no user has two distinct values in the month.
     """
-    events = parsed_events(spark, data_dir).where(F.col("user_id").isNotNull())
+    events = (parsed_events(spark, data_dir).where(F.col("user_id").isNotNull())
+              .select("user_id", "device_id", "host", month_start(F.col("event_date")).alias("month_start")).distinct())
     devices = device_lookup(spark, data_dir).select("device_id", "device_type", "browser_type", F.lit(True).alias("_known"))
-    base = (events.join(devices, "device_id", "left")
-            .select("user_id", month_start(F.col("event_date")).alias("month_start"), "_known",
-                    "device_type", "browser_type", "host"))
+    base = events.join(devices, "device_id", "left")
     long = base.select("user_id", "month_start", F.inline(F.array(
         F.struct(F.lit("device_type").alias("dimension"), F.col("device_type").alias("value"), F.col("_known").alias("ok")),
         F.struct(F.lit("browser_type").alias("dimension"), F.col("browser_type").alias("value"), F.col("_known").alias("ok")),
@@ -186,7 +195,7 @@ def events_with_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed events joined to their device; a NULL host or url fails the job."""
     events = raw_events(spark, data_dir)
     devices = device_lookup(spark, data_dir).select("device_id", "browser_type", "os_type", "device_type")
-    return conform(events.join(devices, "device_id", "inner"), EVENT_WITH_DEVICE_SCHEMA,
+    return conform(salted_join(events, devices, ["device_id"]), EVENT_WITH_DEVICE_SCHEMA,
                    required=["host", "url"], defaults={"user_id": -1, "referrer": "unknown"})
 
 

@@ -47,3 +47,15 @@ def test_daily_load_rerun_replaces_its_partitions_and_quarantine(spark, tiny):
     assert (rows(spark.read.parquet(f"{base}/events")), rows(spark.read.parquet(f"{base}/quarantine"))) == first
     assert {r.event_date.isoformat() for r in spark.read.parquet(f"{base}/events").select("event_date").distinct().collect()} \
         == {"2023-02-01"}
+
+
+def test_a_daily_step_writes_only_its_own_partition(spark, tiny_dir, tmp_path):
+    stepped, rebuilt = str(tmp_path / "stepped"), str(tmp_path / "rebuilt")
+    growth.growth_accounting(spark, tiny_dir, end="2023-02-10", out_path=stepped)
+    before = {f: f.stat().st_mtime_ns for f in (tmp_path / "stepped").rglob("*.parquet")}
+    after_step = growth.growth_accounting(spark, tiny_dir, end="2023-02-11", out_path=stepped)
+    now = {f: f.stat().st_mtime_ns for f in (tmp_path / "stepped").rglob("*.parquet")}
+    assert before.items() <= now.items()
+    assert {f.parent.name for f in now.keys() - before.keys()} == {"date=2023-02-11"}
+    backfilled = growth.growth_accounting(spark, tiny_dir, end="2023-02-11", out_path=rebuilt)
+    assert after_step.exceptAll(backfilled).isEmpty() and backfilled.exceptAll(after_step).isEmpty()

@@ -5,7 +5,8 @@ from urllib.parse import urlparse
 
 from pyspark.sql import functions as F
 
-from brickyard.plans.loads import (add_signals, backfill_and_swap, load_web_events, ready_partitions, swap_if_explained)
+from brickyard.plans.loads import (add_signals, backfill_and_swap, load_web_events, publish_game_fact, ready_partitions,
+                                   swap_if_explained)
 from brickyard.plans.quality import upstream_check
 from brickyard.plans.traffic import pii_retention
 from brickyard.session import unique_table_name
@@ -30,6 +31,15 @@ def test_backfill_that_loses_a_row_is_not_published(spark, tmp_path):
     assert rows(spark.table(name)) == [(1, "d"), (2, "d")]
 
 
+def test_a_failed_audit_keeps_the_published_version(spark, tmp_path):
+    name, games = unique_table_name("fact"), spark.createDataFrame([(1,)], "game_id long")
+    keys = "dim_game_id long, dim_team_id long, dim_player_id long"
+    good, bad = spark.createDataFrame([(1, 1, 1)], keys), spark.createDataFrame([(1, 1, 2), (1, 1, None)], keys)
+    assert publish_game_fact(spark, good, games, name, str(tmp_path)).where("not passed").isEmpty()
+    assert not publish_game_fact(spark, bad, games, name, str(tmp_path)).where("not passed").isEmpty()
+    assert rows(spark.table(name)) == [(1, 1, 1)]
+
+
 def test_withdrawn_signal_hides_its_day(spark, tmp_path):
     days = spark.createDataFrame([("2023-01-01",), ("2023-01-02",)], "date string")
     add_signals(days, f"{tmp_path}/signals", ready=True)

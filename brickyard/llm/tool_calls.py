@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from brickyard.llm.common import stage, with_running_totals
 
 KEY = ["conv_id", "call_id"]
+CALL = [*KEY, "occurrence"]
 REFERENCE = r"\$\{([A-Za-z0-9_.-]+)\}"  # ${call_id} in an argument stands for that call's result
 
 # JSON type of an argument: how its variant schema begins.
@@ -15,48 +16,70 @@ TYPES = {"string": "STRING", "integer": "BIGINT", "number": "(BIGINT|DOUBLE|DECI
          "array": "ARRAY", "object": "OBJECT"}
 
 
+def _numbered(rows: DataFrame, label: str) -> DataFrame:
+    """Named rows once each, with ``occurrence``: how many of the same conversation and identifier come before."""
+    rest = [c for c in rows.columns if c not in KEY]  # starts with turn
+    rows = rows.distinct().withColumns({"__key": F.struct(*KEY), "__one": F.lit(1)})
+    # An identifier may recur very often: its rows are numbered by range, not gathered.
+    counted = with_running_totals(rows, ["__key", *rest], ["__one"], "__key", label)
+    return counted.select(*KEY, *rest, F.col("__one_before").alias("occurrence"))
+
+
 def linked(calls: DataFrame, results: DataFrame) -> DataFrame:
-    """Calls joined with results by conversation and identifier.
+    """Calls joined with results by conversation, identifier and ``occurrence``.
 
-    An identifier that occurs again keeps its earliest call and its earliest
-    result.  ``link`` is 'linked', 'no_result' or 'no_call'; a call or result
-    without an identifier links with nothing.
+    An identifier may occur again: its first call goes with its first result,
+    the second with the second, and so on by turn.  Only rows that are equal in
+    every column become one.  ``link`` is 'linked', 'no_result' or 'no_call'; a
+    call or result without a conversation or an identifier links with nothing.
     """
-    first = lambda df, *columns: df.groupBy(*KEY).agg(F.min(F.struct("turn", *columns)).alias("first"))
-    named = F.col("call_id").isNotNull()
-    asked = first(calls.filter(named), "name", "arguments").select(
-        *KEY, F.col("first.turn").alias("turn"), "first.name", "first.arguments", F.lit(True).alias("__asked"))
-    asked = asked.unionByName(calls.filter(~named).select(*KEY, "turn", "name", "arguments", F.lit(True).alias("__asked")))
-    given = first(results.filter(named), "content").select(
-        *KEY, F.col("first.turn").alias("result_turn"), F.col("first.content").alias("result"), F.lit(True).alias("__given"))
-    given = given.unionByName(results.filter(~named).select(
-        *KEY, F.col("turn").alias("result_turn"), F.col("content").alias("result"), F.lit(True).alias("__given")))
-    asked, given = stage(asked, "calls"), stage(given, "results")
-    joined = asked.join(given, asked["conv_id"].eqNullSafe(given["conv_id"]) & (asked["call_id"] == given["call_id"]), "full")
+    named = F.col("conv_id").isNotNull() & F.col("call_id").isNotNull()
+
+    def side(df: DataFrame, label: str) -> DataFrame:
+        nameless = df.filter(~named).withColumn("occurrence", F.lit(None).cast("long"))
+        return stage(_numbered(df.filter(named), label).unionByName(nameless), label)
+
+    asked = side(calls.select(*KEY, "turn", "name", "arguments"), "calls").withColumn("__asked", F.lit(True))
+    given = side(results.select(*KEY, "turn", "content"), "results").select(
+        *CALL, F.col("turn").alias("result_turn"), F.col("content").alias("result"), F.lit(True).alias("__given"))
+    joined = asked.join(given, CALL, "full")
     link = F.when(F.col("__asked").isNull(), "no_call").when(F.col("__given").isNull(), "no_result").otherwise("linked")
-    return joined.select(*[F.coalesce(asked[k], given[k]).alias(k) for k in KEY], "turn", "name", "arguments",
-                         "result_turn", "result", link.alias("link"))
+    return joined.select(*CALL, "turn", "name", "arguments", "result_turn", "result", link.alias("link"))
+
+
+def _references(calls: DataFrame) -> DataFrame:
+    """For each call the calls that it refers to, as ``needs`` and ``needs_occurrence``.
+
+    Of an identifier that recurs, the latest call up to the same turn is meant,
+    or else the first one.  A call that names its own identifier means an earlier turn's.
+    """
+    needs = F.explode(F.array_distinct(F.regexp_extract_all(F.coalesce("arguments", F.lit("")), F.lit(REFERENCE), F.lit(1))))
+    uses = calls.select(*CALL, "turn", needs.alias("needs"))
+    uses = uses.join(calls.filter("occurrence = 0").select("conv_id", F.col("call_id").alias("needs")), ["conv_id", "needs"])
+    uses = uses.withColumns({"__at": F.when(F.col("needs") == F.col("call_id"), -1).otherwise(1), "__one": F.lit(0)})
+    there = calls.select(*CALL, "turn", F.col("call_id").alias("needs"), F.lit(0).alias("__at"), F.lit(1).alias("__one"))
+    events = uses.unionByName(there).withColumn("__key", F.struct("conv_id", "needs"))
+    counted = with_running_totals(events, ["__key", "turn", "__at", "call_id", "occurrence"], ["__one"], "__key", "references")
+    return counted.filter("__one = 0").select(*CALL, "needs", F.greatest(F.col("__one_before") - 1, F.lit(0)).alias("needs_occurrence"))
 
 
 def depths(calls: DataFrame) -> DataFrame:
-    """How many calls in a row each call (conv_id, call_id, arguments) waits for: 0 if it refers to none.
+    """How many calls in a row each call (conv_id, call_id, occurrence, turn, arguments) waits for: 0 if it refers to none.
 
     Each round settles the calls whose references are settled.  Calls in a
     cycle, or that wait for one, are absent from the result.  References to
     unknown calls don't count.
     """
     calls = calls.filter("conv_id is not null and call_id is not null")
-    needs = F.explode(F.array_distinct(F.regexp_extract_all(F.coalesce("arguments", F.lit("")), F.lit(REFERENCE), F.lit(1))))
-    known = calls.select("conv_id", F.col("call_id").alias("needs"))
-    waits = stage(calls.select(*KEY, needs.alias("needs")).join(known, ["conv_id", "needs"]), "call-references")
-    settled = stage(calls.select(*KEY).join(waits, KEY, "left_anti").withColumn("depth", F.lit(0)), "settled-calls")
+    waits = stage(_references(calls), "call-references")
+    settled = stage(calls.select(*CALL).join(waits, CALL, "left_anti").withColumn("depth", F.lit(0)), "settled-calls")
     latest, everything = settled, settled
     while not waits.isEmpty() and not latest.isEmpty():
-        done = everything.select("conv_id", F.col("call_id").alias("needs"), "depth")
-        latest = stage(waits.join(done, ["conv_id", "needs"], "left").groupBy(*KEY).agg(
+        done = everything.select("conv_id", F.col("call_id").alias("needs"), F.col("occurrence").alias("needs_occurrence"), "depth")
+        latest = stage(waits.join(done, ["conv_id", "needs", "needs_occurrence"], "left").groupBy(*CALL).agg(
             F.count_if(F.col("depth").isNull()).alias("open"), (F.max("depth") + 1).alias("depth"))
             .filter("open = 0").drop("open"), "settled-calls")
-        waits = stage(waits.join(latest, KEY, "left_anti"), "call-references")
+        waits = stage(waits.join(latest, CALL, "left_anti"), "call-references")
         everything = everything.unionByName(latest)
     return everything
 
@@ -99,8 +122,8 @@ def format_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict) -> Da
     """
     pairs = stage(linked(calls, results), "linked-calls")
     levels = depths(pairs.filter("link <> 'no_call'"))
-    order = ["conv_id", "__late", "depth", "__turn", "call_id", "name", "arguments"]
-    placed = pairs.join(levels, KEY, "left").withColumns({
+    order = ["conv_id", "__late", "depth", "__turn", "call_id", "occurrence", "name", "arguments"]
+    placed = pairs.join(levels, CALL, "left").withColumns({
         "__late": F.col("depth").isNull(), "__turn": F.coalesce("turn", "result_turn"), "__one": F.lit(1)})
     # Conversations may be long: their calls are numbered by range, not gathered.
     placed = placed.withColumn("__conv", F.coalesce(F.col("conv_id").cast("string"), F.lit("")))

@@ -1,5 +1,6 @@
 """Joins, samples, shards and files against brute force; all rows are made up for the tests."""
 
+import json
 import random
 import re
 import zlib
@@ -123,7 +124,7 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
                                     "conv_id long, turn int, call_id string, content string")
     schemas = {"add": {"x": ("string", True), "y": ("integer", True)}}
     rows = {(r.conv_id, r.call_id, r.link): r for r in tool_calls.format_tool_calls(calls, results, schemas).collect()}
-    assert len(rows) == 8
+    assert len(rows) == 9 and '"later"' in rows[1, "a", "no_call"].json
     a, b = rows[1, "a", "linked"], rows[1, "b", "no_result"]
     assert (a.depth, b.depth) == (0, 1) and a.position < b.position
     assert a.problem == "x is no string" and b.problem is None
@@ -132,3 +133,17 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
     assert rows[1, "c", "no_result"].problem == "y is missing"
     assert rows[1, "d", "no_result"].depth is None and rows[1, "z", "no_call"].problem is None
     assert rows[1, None, "no_result"].problem == "arguments are no JSON object"
+
+
+def test_repeated_identifiers_keep_every_call_and_result(spark):
+    calls = spark.createDataFrame([
+        (1, 0, "a", "f", '{"v":1}'), (1, 0, "a", "f", '{"v":1}'), (1, 2, "b", "f", '{"v":"${a}"}'), (1, 4, "a", "f", '{"v":"${b}"}'),
+        (1, 6, "a", "g", '{"v":"${a}"}'), (None, 0, "a", "f", "{}"), (None, 0, "a", "f", "{}"),
+    ], "conv_id long, turn int, call_id string, name string, arguments string")
+    results = spark.createDataFrame([(1, 1, "a", "one"), (1, 5, "a", "two"), (None, 1, "a", "x"), (None, 1, "a", "x")],
+                                    "conv_id long, turn int, call_id string, content string")
+    rows = tool_calls.format_tool_calls(calls, results, {}).collect()
+    known = sorted((r for r in rows if r.conv_id == 1), key=lambda r: r.position)
+    assert [(r.call_id, r.link, r.depth, json.loads(r.json).get("result")) for r in known] == [
+        ("a", "linked", 0, "one"), ("b", "no_result", 1, None), ("a", "linked", 2, "two"), ("a", "no_result", 3, None)]
+    assert sorted(r.link for r in rows if r.conv_id is None) == ["no_call"] * 2 + ["no_result"] * 2

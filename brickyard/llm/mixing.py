@@ -3,7 +3,8 @@
 A source whose target is above its size gives each document whole copies for
 certain.  What is left to fill is a sample of fixed size: documents are ranked
 by their random odds divided by their inclusion odds, and taken in that order
-until the target is met to the word; the last one is cut there.
+up to the target.  Documents stay whole: the one that crosses the target is
+taken if the source ends nearer to it that way.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from brickyard.llm.common import WORD, finished, stage, with_running_totals, words_of
+from brickyard.llm.common import WORD, finished, stage, with_running_totals
 from brickyard.sources.tables import read_table
 
 WEIGHTS = (3, 1, 2)
@@ -57,8 +58,9 @@ def mix(sized: DataFrame, targets: DataFrame, id_col: str = "doc_id", preference
     """How much the mix takes of each row of ``sized`` (id, source, size).
 
     Adds source_size, target and ``taken``, repeats counted.  ``preference``
-    names a column of positive factors on the inclusion odds.  Sources hit
-    their target rounded to a whole number.  Rows of size 0 give nothing.
+    names a column of positive factors on the inclusion odds.  Rows are
+    taken whole, so a source misses its target by half of one row's size at
+    most.  Rows of size 0 give nothing.
     """
     known = sized.join(targets, sized["source"].eqNullSafe(targets["source"])).drop(targets["source"])
     goal = F.round("target").cast("long")
@@ -70,8 +72,9 @@ def mix(sized: DataFrame, targets: DataFrame, id_col: str = "doc_id", preference
     odds = inclusion / (1 - inclusion) * (F.col(preference) if preference else F.lit(1.0))
     ranked = known.withColumn("__rank", u / (1 - u) / odds)
     ranked = with_running_totals(ranked, ["source_no", "__rank", id_col, "size"], ["size"], "source_no", "mix")
-    sampled = F.greatest(F.least(F.col("__open") - F.col("size_before"), F.col("size")), F.lit(0))
-    return ranked.withColumn("taken", (F.col("__copies") * F.col("size") + sampled).cast("long")).select(
+    # Whether the target is nearer to the row's end than to its start; once that fails, it fails for all later rows.
+    sampled = (2 * F.col("size_before") + F.col("size") <= 2 * F.col("__open")).cast("long")
+    return ranked.withColumn("taken", ((F.col("__copies") + sampled) * F.col("size")).cast("long")).select(
         *sized.columns, "source_size", "target", "taken")
 
 
@@ -84,14 +87,11 @@ def mix_by_words(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFram
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """The mix itself: ``docs`` with a row for each copy taken; a cut copy keeps its first words."""
+    """The mix itself: ``docs`` with a row for each copy taken."""
     numbered = stage(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered-documents")
-    taken = finished(lambda: mix_by_words(numbered, "__row").filter("taken > 0").select("__row", "taken", "size"), "taken-words")
-    cut = (F.col("taken") % F.col("size")).cast("int")
-    whole = F.array_repeat(F.col("text"), F.floor(F.col("taken") / F.col("size")).cast("int"))
-    part = F.when(cut > 0, F.array(F.array_join(F.slice(words_of(F.col("text")), F.lit(1), cut), " "))).otherwise(
-        F.array().cast("array<string>"))
-    copies = numbered.join(taken, "__row").withColumn("text", F.explode(F.concat(whole, part)))
+    taken = finished(lambda: mix_by_words(numbered, "__row").filter("taken > 0").select(
+        "__row", F.expr("int(taken div size)").alias("__copies")), "taken-copies")
+    copies = numbered.join(taken, "__row").withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__copies"))))
     return copies.select(*docs.columns)
 
 

@@ -71,13 +71,22 @@ def test_mix_meets_its_targets(spark):
     rows = mixing.mix_by_words(table).collect()
     again = mixing.mix_by_words(table.repartition(5)).collect()
     assert len(rows) == len(docs) and sorted(map(str, rows)) == sorted(map(str, again))
-    for source in ("a", "b", None):
-        own = [r for r in rows if r.source == source]
-        assert abs(sum(r.taken for r in own) - own[0].target) <= 1
-        assert all(0 <= r.taken <= 2 * r.size for r in own)
     mixed = mixing.mixed_documents(table)
     assert mixed.columns == table.columns
-    assert sum(len(r.text.split()) for r in mixed.collect()) == sum(r.taken for r in rows)
+    copies = mixed.collect()
+    for source in ("a", "b", None):
+        own = [r for r in rows if r.source == source]
+        # Documents stay whole, so the nearest that a source can end is half a document away.
+        for total in (sum(r.taken for r in own), sum(len(r.text.split()) for r in copies if r.source == source)):
+            assert abs(total - own[0].target) <= max(r.size for r in own) / 2 + 0.5
+        assert all(r.taken in (0, r.size, 2 * r.size) for r in own)
+
+
+def test_mix_keeps_documents_whole(spark):
+    texts = {(f"{s} {i}\n" + "word  " * (i * 7 % 90), s) for s in ("a", "b", "c") for i in range(40)}
+    table = spark.createDataFrame([(i, *t) for i, t in enumerate(sorted(texts))], "doc_id long, text string, source string")
+    mixed = {(r.text, r.source) for r in mixing.mixed_documents(table).collect()}
+    assert mixed <= texts and {s for _, s in mixed} == {"a", "b", "c"}
 
 
 def test_curve_visits_neighbours(spark):

@@ -34,10 +34,12 @@ ACCESS = re.compile("AKIA[A-Z0-9]+")
 HEX = re.compile("[0-9a-f]{32,}")
 LEAST_LENGTH = 20  # the tests tell little about shorter strings
 CANDIDATE = re.compile("[A-Za-z0-9+/_-]{%d,}" % LEAST_LENGTH)
-DIGITS, LETTERS = set(string.digits), set(string.ascii_letters)
+# A run in no encoding is read as a path of words and keys: parts without one pair of separators, or without both.
+PARTS = [re.compile("[%s]{%d,}" % (chars, LEAST_LENGTH)) for chars in ("A-Za-z0-9_-", "A-Za-z0-9+/", "A-Za-z0-9")]
 
 # Alphabets of encodings, from the smallest; a string has the first that holds all its characters.
 ENCODINGS = {
+    "base10": string.digits,
     "base16": "0123456789abcdef",
     "base16_upper": "0123456789ABCDEF",
     "base32": string.ascii_uppercase + "234567",
@@ -99,16 +101,23 @@ def known(text: str) -> Iterator[tuple[int, int, int, str]]:
         yield m.start(), 2, m.end(), m[0]
 
 
+def candidates(text: str) -> Iterator[tuple[int, int]]:
+    """Long runs that have an encoding, and such parts of the other runs; parts may overlap."""
+    for m in CANDIDATE.finditer(text):
+        if encoding_of(m[0]):
+            yield m.span()
+        else:
+            yield from sorted({part.span() for parts in PARTS for part in parts.finditer(text, *m.span())})
+
+
 def scanned(text: str) -> list[dict]:
     """Spans of known formats and candidates, each with its evidence against randomness."""
     spans = sorted(known(text))
     found = [{"kind": KINDS[k], "start": s, "end": e, "evidence": evidence_against(key)} for s, k, e, key in spans]
-    for m in CANDIDATE.finditer(text):
-        chars = set(m[0])
-        if not chars & DIGITS or not chars & LETTERS or any(s < m.end() and m.start() < e for s, _, e, _ in spans):
-            continue  # a plain word or number, or reported already
-        if (evidence := evidence_against(m[0])) is not None:
-            found.append({"kind": encoding_of(m[0]), "start": m.start(), "end": m.end(), "evidence": evidence})
+    for start, end in candidates(text):
+        if not any(s < end and start < e for s, _, e, _ in spans):  # else reported already
+            key = text[start:end]
+            found.append({"kind": encoding_of(key), "start": start, "end": end, "evidence": evidence_against(key)})
     return sorted(found, key=lambda s: s["start"])
 
 

@@ -17,7 +17,9 @@ from brickyard.sources.tables import read_table
 CONFIRMED = ("email", "ip", "card", "phone", "iban")
 KINDS = (*CONFIRMED, "local_phone", "tax_id")
 LEAST_SCORE = 0.6
-NEARBY = 40  # characters before a span that may hold a context word
+NEARBY = 40  # characters on either side of a span that may hold a context word
+
+LEAST_IBAN = 12  # characters without blanks
 
 DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 LOCAL_PART = frozenset(string.ascii_letters + string.digits + "._%+-")
@@ -25,7 +27,8 @@ LOCAL_PART = frozenset(string.ascii_letters + string.digits + "._%+-")
 IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]+\.[0-9]+\.[0-9]+")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])")
+# Only looks ahead, since it may take in the words after a number, or another number.
+IBAN = re.compile(r"(?<![A-Za-z0-9])(?=([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)(?![A-Za-z0-9]))")
 LOCAL_PHONE = re.compile(r"(?<![0-9+.-])\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9.-])")
 TAX_ID = re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])")
 
@@ -65,6 +68,18 @@ def emails(text: str) -> Iterator[tuple[int, int]]:
             yield start, free
 
 
+def ibans(text: str) -> Iterator[tuple[int, int]]:
+    """Valid account numbers; of each match the longest part up to a blank, or to the end, that passes the check."""
+    free = 0
+    for m in IBAN.finditer(text):
+        found = m[1]
+        while m.start() >= free and len(account := found.replace(" ", "")) >= LEAST_IBAN:
+            if mod97(account):
+                free = m.start() + len(found)
+                yield m.start(), free
+            found = found.rpartition(" ")[0]
+
+
 def digits_of(found: str) -> str:
     return re.sub("[^0-9]", "", found)
 
@@ -82,9 +97,7 @@ def confirmed(text: str) -> Iterator[tuple[str, int, int]]:
     for m in PHONE.finditer(text) if "+" in text else ():
         if 9 <= len(digits_of(m[0])) <= 15:
             yield "phone", *m.span()
-    for m in IBAN.finditer(text):
-        if mod97(m[0].replace(" ", "")):
-            yield "iban", *m.span()
+    yield from (("iban", *span) for span in ibans(text))
     for kind, pattern in (("local_phone", LOCAL_PHONE), ("tax_id", TAX_ID)):
         yield from ((kind, *m.span()) for m in pattern.finditer(text))
 
@@ -93,7 +106,7 @@ def scored(text: str) -> list[dict]:
     """The spans to report: a check gives 0.6 (0.4 where there is only a pattern), a context word 0.3 more."""
     spans = []
     for kind, start, end in confirmed(text) if re.search("[0-9@]", text) else ():
-        near = CONTEXT[kind].search(text, max(0, start - NEARBY), start)
+        near = CONTEXT[kind].search(text, max(0, start - NEARBY), start) or CONTEXT[kind].search(text, end, end + NEARBY)
         score = (0.6 if kind in CONFIRMED else 0.4) + 0.3 * bool(near)
         if score >= LEAST_SCORE:
             spans.append({"kind": kind, "start": start, "end": end, "score": score})

@@ -269,25 +269,32 @@ def _similar(a: str, b: str, percent: int) -> Column:
     return 100 * common >= percent * (F.size(a) + F.size(b) - common)
 
 
+def _prefixes(size: Column, n: Column, percent: int) -> tuple[Column, Column]:
+    """How many of a set's ``n`` differences count as early, and as many as a link allows plus one; in whole numbers."""
+    size, n = size.cast("long"), n.cast("long")
+    whole = lambda x, by: F.floor((x - x % by) / by)
+    most = whole(size * (100 - percent), percent) + 1
+    return F.least(n - whole(n * percent, 100 + percent), most).cast("int"), F.least(n, most).cast("int")
+
+
 def _differences(tried: DataFrame, grams: DataFrame, percent: int) -> DataFrame:
     """Each set compared with its ``hub``: whether they link, and in which members they differ.
 
     Let ``a`` and ``b`` be similar, with ``b`` not linked to the hub.  Then what
     tells them from the hub is mostly the same: over half of ``a``'s
-    differences (less the share ``k`` below) are ``b``'s too.  So the two meet
+    differences (less the share by which similar sets differ) are ``b``'s too.  So the two meet
     in the first few of their differences, in any fixed order: ``short`` many
     of ``a``'s, and ``long`` many of ``b``'s if ``a`` is linked to the hub, else
     again ``short`` many.  Members that a set adds come first, since copies of
     one original rarely add the same.
     """
-    k = (100 - percent) / (100 + percent)
     added, missing = F.array_except("grams_node", "grams_hub"), F.array_except("grams_hub", "grams_node")
-    n, most = F.size("differences"), F.floor(k * F.size("grams_node") * (1 + 100 / percent)) + 1
+    short, long = _prefixes(F.size("grams_node"), F.size("differences"), percent)
     known = _with_grams(tried, grams, "node", "hub").withColumn("linked", _similar("grams_node", "grams_hub", percent))
     known = known.withColumn("differences", F.concat(F.sort_array(added), F.sort_array(missing)))
     return known.select("node", "hub", "linked", F.size("grams_node").alias("size"), F.size(added).alias("added"),
-                        F.size(missing).alias("missing"), F.least(n - F.floor((1 - k) / 2 * n), most).cast("int").alias("short"),
-                        F.slice("differences", F.lit(1), F.least(n, most).cast("int")).alias("differences"))
+                        F.size(missing).alias("missing"), short.alias("short"),
+                        F.slice("differences", F.lit(1), long).alias("differences"))
 
 
 def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str = "doc_id", text: str = "text",

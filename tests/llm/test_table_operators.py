@@ -57,6 +57,14 @@ def test_similar_groups_match_all_pairs(spark, n, percent, size):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found.collect()} == groups(docs, n, percent)
 
 
+@pytest.mark.parametrize("percent", [80, 90])
+def test_prefixes_allow_for_links_at_the_threshold(spark, percent):
+    short, long = similar._prefixes(F.col("id"), F.col("id") * 2, percent)
+    for size, early, most in spark.range(1, 5000).select("id", short, long).collect():
+        allowed = size * (100 - percent) // percent + 1
+        assert (early, most) == (min(2 * size - 2 * size * percent // (100 + percent), allowed), min(2 * size, allowed))
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.range(1, 60).select(F.col("id").alias("a"), (F.col("id") - 1).alias("b"))
     edges = edges.unionByName(spark.createDataFrame([(100, 101), (5, 5)], "a long, b long"))

@@ -297,16 +297,26 @@ def _differences(tried: DataFrame, grams: DataFrame, percent: int) -> DataFrame:
                         F.slice("differences", F.lit(1), long).alias("differences"))
 
 
-def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str = "doc_id", text: str = "text",
-                   documents: int | None = None) -> DataFrame:
-    """For each row its id, ``n_shingles`` and ``component_id``.
+def _links_by_hub(linked: DataFrame, percent: int) -> DataFrame:
+    """Links between sets that are linked to the same hub; ``differences`` are complete for these.
 
-    Documents link when their sets of ``n``-word sequences have a Jaccard
-    similarity of ``percent`` % or more; ``component_id`` is the smallest id
-    that links reach, the document's own included.  Every link counts, yet
-    only those that can join two components are computed.  Texts without
-    words link with nothing; null ids are never the smallest.  ``documents``
-    is the number that the cost model plans for, by default that of ``docs``.
+    What two sets differ in is what only one of them differs from the hub in.
+    """
+    a = linked.select("hub", *[F.col(c).alias(f"{c}_a") for c in ("node", "size", "added", "missing", "differences")])
+    sizes, all_differences = F.col("size") + F.col("size_a"), F.size("differences") + F.size("differences_a")
+    near = lambda apart: (100 + percent) * apart <= (100 - percent) * sizes
+    # The counts alone rule out many pairs before any differences are compared.
+    apart = F.abs(F.col("added") - F.col("added_a")) + F.abs(F.col("missing") - F.col("missing_a"))
+    apart_by_members = all_differences - 2 * F.size(F.array_intersect("differences", "differences_a"))
+    pairs = linked.join(a, "hub").filter((F.col("node_a") < F.col("node")) & near(apart) & near(apart_by_members))
+    return pairs.select(F.col("node_a").alias("a"), F.col("node").alias("b")).distinct()
+
+
+def _linked(docs: DataFrame, n: int, percent: int, id_col: str, text: str, documents: int | None,
+            every: bool) -> tuple[DataFrame, DataFrame]:
+    """The rows (id, row, size, node), where rows of equal sets share a node, and links (a, b) between nodes.
+
+    With ``every`` all links, else enough of them to connect what is connected.
     """
     documents = documents or docs.count()
     plan = bands(percent, documents)
@@ -333,17 +343,22 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str =
     compared = stage(_differences(tried, grams, percent), "differences")
     discard(tried)
     links = stage(compared.filter("linked").select(F.col("node").alias("a"), F.col("hub").alias("b")), "links")
-    # Then pairs that met in a bucket, aren't connected yet and differ from its hub in the same way.
-    roots = connected(links)
-    placed = stage(compared.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")), "placed")
-    discard(compared)
-    several = stage(placed.groupBy("hub").agg(F.min("root").alias("least"), F.max("root").alias("most"))
-                    .filter("least < most").select("hub"), "open-hubs")
+    # Then pairs that met in a bucket and differ from its hub in the same way; those already connected only on demand.
+    if every:
+        among = stage(_links_by_hub(compared.filter("linked"), percent), "links-by-hub")
+        placed = compared.withColumn("root", F.col("node"))
+        several = stage(compared.filter("not linked").select("hub").distinct(), "open-hubs")
+    else:
+        roots = connected(links)
+        placed = stage(compared.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")), "placed")
+        discard(compared)
+        several = stage(placed.groupBy("hub").agg(F.min("root").alias("least"), F.max("root").alias("most"))
+                        .filter("least < most").select("hub"), "open-hubs")
     sizes = ["size", "added", "missing"]
     entries = stage(placed.join(several, "hub")
                     .select("node", "hub", "linked", "root", *sizes, "short", F.posexplode("differences").alias("at", "gram"))
                     .withColumn("early", F.col("at") < F.col("short")).drop("at", "short"), "difference-entries")
-    discard(placed, several)
+    discard(compared, placed, several)
     probes = entries.filter("early").select("hub", "gram", *[F.col(c).alias(f"{c}_a") for c in ("node", "linked", "root", *sizes)])
     meet = (~F.col("linked") & (F.col("root") != F.col("root_a"))
             & (F.col("linked_a") | (F.col("early") & (F.col("node_a") < F.col("node")))))
@@ -352,15 +367,57 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str =
     meet &= (100 + percent) * apart <= (100 - percent) * (F.col("size") + F.col("size_a"))
     rest = entries.join(probes, ["hub", "gram"]).filter(meet).select(F.col("node_a").alias("a"), F.col("node").alias("b")).distinct()
     more = _with_grams(rest, grams, "a", "b").filter(_similar("grams_a", "grams_b", percent)).select("a", "b")
-    roots = stage(connected(links.unionByName(more)), "components")
-    discard(entries, grams, links)
+    found = links.unionByName(more).unionByName(among) if every else links.unionByName(more)
+    found = stage(found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "all-links")
+    discard(entries, grams, links, *([among] if every else []))
+    return classes, found
+
 
+def _components(classes: DataFrame, links: DataFrame) -> DataFrame:
+    """(id, size, node, component_id) of each row."""
+    roots = stage(connected(links), "components")
     member = classes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node", "row"))
-    member = stage(member.select("id", "size", "root"), "members")
+    member = stage(member.select("id", "size", "node", "root"), "members")
     discard(classes, roots)
     least = stage(member.groupBy("root").agg(F.min("id").alias("component_id")), "component-ids")
-    return member.join(least, "root").select(
-        F.col("id").alias(id_col), F.col("size").alias("n_shingles"), "component_id")
+    return member.join(least, "root").drop("root")
+
+
+def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str = "doc_id", text: str = "text",
+                   documents: int | None = None) -> DataFrame:
+    """For each row its id, ``n_shingles`` and ``component_id``.
+
+    Documents link when their sets of ``n``-word sequences have a Jaccard
+    similarity of ``percent`` % or more; ``component_id`` is the smallest id
+    that links reach, the document's own included.  Every link counts, yet
+    only those that can join two components are computed.  Texts without
+    words link with nothing; null ids are never the smallest.  ``documents``
+    is the number that the cost model plans for, by default that of ``docs``.
+    """
+    classes, links = _linked(docs, n, percent, id_col, text, documents, every=False)
+    return _components(classes, links).select(F.col("id").alias(id_col), F.col("size").alias("n_shingles"), "component_id")
+
+
+def similar_pairs(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str = "doc_id", text: str = "text",
+                  documents: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """All links of ``similar_groups``, without a pair for each copy: members and links.
+
+    Members have a row for each of ``docs``: id, ``n_shingles``,
+    ``component_id`` and ``node``, which rows of equal sets share and which is
+    null without words.  Links (a, b), with a < b, are all pairs of similar nodes.
+    """
+    classes, links = _linked(docs, n, percent, id_col, text, documents, every=True)
+    members = _components(classes, links)
+    return members.select(F.col("id").alias(id_col), F.col("size").alias("n_shingles"), "component_id", "node"), links
+
+
+def with_link_counts(members: DataFrame, links: DataFrame) -> DataFrame:
+    """``members`` with ``n_links``: how many other rows each is similar to, those of its own node included."""
+    sizes = stage(members.filter("node is not null").groupBy("node").agg(F.count(F.lit(1)).alias("n")), "node-sizes")
+    ends = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    others = ends.join(sizes, F.col("b") == F.col("node")).select(F.col("a").alias("node"), "n")
+    counts = others.unionByName(sizes.withColumn("n", F.col("n") - 1)).groupBy("node").agg(F.sum("n").alias("n_links"))
+    return members.join(stage(counts, "link-counts"), "node", "left").withColumn("n_links", F.coalesce("n_links", F.lit(0)))
 
 
 def drop_similar(docs: DataFrame, n: int = 5, percent: int = 80, text: str = "text") -> DataFrame:
@@ -372,5 +429,6 @@ def drop_similar(docs: DataFrame, n: int = 5, percent: int = 80, text: str = "te
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of documents whose sets of three-word sequences are similar by 90 % or more."""
-    return similar_groups(read_table(spark, data_dir, "documents"), n=3, percent=90)
+    """Groups of documents whose sets of three-word sequences are similar by 90 % or more, and each one's number of links."""
+    members, links = similar_pairs(read_table(spark, data_dir, "documents"), n=3, percent=90)
+    return with_link_counts(members, links).select("doc_id", "n_shingles", "component_id", "n_links")

@@ -57,6 +57,23 @@ def test_similar_groups_match_all_pairs(spark, n, percent, size):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found.collect()} == groups(docs, n, percent)
 
 
+@pytest.mark.parametrize("n, percent", [(3, 90), (5, 80)])
+def test_all_links_are_found(spark, n, percent):
+    docs = edited_copies()
+    sets = dict(gram_sets(docs, n))
+    alike = {(a, b) for a in sets for b in sets if a != b and sets[a] and sets[b]
+             and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])}
+    table = spark.createDataFrame(docs, "doc_id long, text string").repartition(3)
+    members, links = similar.similar_pairs(table, n, percent)
+    rows = similar.with_link_counts(members, links).collect()
+    linked = {(r.a, r.b) for r in links.collect()}
+    found = {(x.doc_id, y.doc_id) for x in rows for y in rows if x.doc_id != y.doc_id and None not in (x.node, y.node)
+             and (x.node == y.node or (min(x.node, y.node), max(x.node, y.node)) in linked)}
+    assert found == alike
+    assert {r.doc_id: r.n_links for r in rows} == {i: sum(a == i for a, _ in alike) for i in sets}
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == groups(docs, n, percent)
+
+
 @pytest.mark.parametrize("percent", [80, 90])
 def test_prefixes_allow_for_links_at_the_threshold(spark, percent):
     short, long = similar._prefixes(F.col("id"), F.col("id") * 2, percent)

@@ -118,7 +118,7 @@ def format_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict) -> Da
     ``results`` has conv_id, turn, call_id and content.  ``position`` counts
     from 0 in each conversation: by depth, then turn and identifier.  Calls in
     a reference cycle have a null depth and come last.  ``json`` holds the call
-    and its result.
+    and its result; arguments that are no valid JSON stand there as a string.
     """
     pairs = stage(linked(calls, results), "linked-calls")
     levels = depths(pairs.filter("link <> 'no_call'"))
@@ -128,7 +128,7 @@ def format_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict) -> Da
     # Conversations may be long: their calls are numbered by range, not gathered.
     placed = placed.withColumn("__conv", F.coalesce(F.col("conv_id").cast("string"), F.lit("")))
     ranked = with_running_totals(placed, ["__conv", *order[1:]], ["__one"], "__conv", "call-order")
-    parsed = F.try_parse_json("arguments")
+    parsed = F.coalesce(F.try_parse_json("arguments"), F.col("arguments").cast("variant"))
     body = {"arguments": parsed, "id": F.col("call_id"), "name": F.col("name"), "result": F.col("result")}
     return ranked.select("conv_id", F.col("__one_before").alias("position"), "call_id", "name", "link", "depth",
                          F.when(F.col("link") != "no_call", problem(schemas)).alias("problem"), canonical(body).alias("json"))

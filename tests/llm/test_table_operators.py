@@ -167,6 +167,7 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
     assert rows[1, "c", "no_result"].problem == "y is missing"
     assert rows[1, "d", "no_result"].depth is None and rows[1, "z", "no_call"].problem is None
     assert rows[1, None, "no_result"].problem == "arguments are no JSON object"
+    assert rows[1, None, "no_result"].json == '{"arguments":"not JSON","name":"none"}'
 
 
 def test_repeated_identifiers_keep_every_call_and_result(spark):

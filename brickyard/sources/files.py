@@ -49,13 +49,17 @@ def write_partitioned(df: DataFrame, path: str, by: Sequence[str], mode: str = "
         .partitionBy(*by).parquet(path))
 
 
-def has_partition(spark: SparkSession, path: str, column: str, value) -> bool:
-    """Whether a table stored at ``path`` has a partition for ``value``."""
+def path_exists(spark: SparkSession, path: str) -> bool:
     context = spark.sparkContext
-    folder = context._jvm.org.apache.hadoop.fs.Path(f"{path}/{column}={value}")
+    folder = context._jvm.org.apache.hadoop.fs.Path(path)
     return folder.getFileSystem(context._jsc.hadoopConfiguration()).exists(folder)
 
 
+def has_partition(spark: SparkSession, path: str, column: str, value) -> bool:
+    """Whether a table stored at ``path`` has a partition for ``value``."""
+    return path_exists(spark, f"{path}/{column}={value}")
+
+
 def write_clustered(df: DataFrame, path: str, by: Sequence[str], sort_by: Sequence[str],
                     partition_by: Sequence[str] = ()) -> None:
     """Sort inside files (lowest cardinality first) so run-length encoding compresses well.

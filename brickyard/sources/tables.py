@@ -34,6 +34,9 @@ RAW_SCHEMAS = {
                       "spartan_rank int, player_total_kills int, player_total_deaths int, "
                       "player_total_assists int, team_id int, did_win int"),
     "medal_awards": "match_id string, player_gamertag string, medal_id bigint, count int",
+    "user_exports": "export_date date, user_id bigint, plan string, country string, signup_date date",
+    "partition_landings": ("dataset_id bigint, dataset string, partition_date date, landed_at timestamp, "
+                           "sla_hours int, row_count bigint"),
 }
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from brickyard.functions.classify import url_path
-from brickyard.operators.joins import salted_join
+from brickyard.operators.joins import busy_keys, salted_join
 from brickyard.plans.web_common import PARSED_SQL, parsed_events
 
 FUNNEL_STAGES = ("/", "/signup", "/login", "/checkout", "/purchase/confirm")
@@ -58,13 +58,13 @@ def ordered_funnel(spark: SparkSession, data_dir: str, stages: Sequence[str] = F
     # Materialised once: every stage reads these rows instead of rescanning and reparsing the log.
     events = (_known_user_events(spark, data_dir).where(F.col("path").isin(*stages))
               .select("user_id", "path", "event_ts").checkpoint())
+    busy = busy_keys(events, ["user_id"])  # one user, such as a crawler, may have a large share of the events
     reached = []
     prev = None
     for i, url in enumerate(stages, start=1):
         stage_events = events.where(F.col("path") == url)
         if prev is not None:
-            # Salted: one user, such as a crawler, may have a large share of the events.
-            stage_events = salted_join(stage_events, prev, ["user_id"]).where(F.col("event_ts") > F.col("t"))
+            stage_events = salted_join(stage_events, prev, ["user_id"], busy=busy).where(F.col("event_ts") > F.col("t"))
         cur = stage_events.groupBy("user_id").agg(F.min("event_ts").alias("t"))
         reached.append(cur.select(F.lit(i).alias("stage")))
         prev = cur

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from brickyard.functions.classify import clean_host
 from brickyard.functions.times import month_start, utc_hour_of_day, week_start_monday
+from brickyard.operators.dedup import desc_nulls_last, pick_by
 from brickyard.operators.quality import RowCheck, orphan_share, row_checks, surplus_copies, week_over_week
 from brickyard.plans.web_analytics import CROSSFILTER_DATASET_SQL, crossfilter_dataset
 from brickyard.plans.web_common import EVENT_TS_SQL, PARSED_SQL, parsed_events, raw_events, with_event_time
@@ -105,24 +106,45 @@ def upstream_check(spark: SparkSession, data_dir: str, start: str = "2023-01-01"
     return schema_row.unionByName(day_rows).withColumn("passed", F.col("observed") >= 1)
 
 
-def freshness_report(stored: DataFrame, partition_col: str, warn_hours: int = 2, fail_hours: int = 4) -> DataFrame:
-    """When each daily partition landed, from its files' modification times, against the SLA.
+def landing_report(landings: DataFrame, start: str, end: str) -> DataFrame:
+    """A row for each dataset and day of [start, end]: when its partition first landed, and whether that was in time.
 
-    ``passed`` when the last file landed within ``fail_hours`` after the UTC
-    midnight ending the day; ``late_warning`` beyond ``warn_hours``.
+    Days that never landed are 'missing'; a partition may be loaded again, and
+    only its first landing counts.  ``landings`` has a row for each load, without
+    landed_at where it failed.  Each dataset may take as many hours after the UTC
+    midnight that ends the day as its latest stated sla_hours say.
     """
-    per = stored.groupBy(partition_col).agg(F.max(F.col("_metadata.file_modification_time")).alias("landed_at"))
-    midnight = (F.unix_date(F.col(partition_col)) + 1).cast("long") * 86400
-    hours = (F.unix_seconds("landed_at") - midnight) / 3600.0
-    return per.select(partition_col, "landed_at", hours.alias("hours_after_midnight"),
-                      (hours > warn_hours).alias("late_warning"), (hours <= fail_hours).alias("passed"))
-
-
-def freshness_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Landing time of each event_date partition of the loaded event table."""
-    from brickyard.plans.loads import web_events_load
-    loaded = web_events_load(spark, data_dir)
-    return freshness_report(loaded, "event_date")
+    first, last = F.to_date(F.lit(start)), F.to_date(F.lit(end))
+    stated = F.when(F.col("sla_hours").isNotNull(), F.struct("partition_date", "sla_hours"))
+    expected = (landings.groupBy("dataset_id").agg(F.max("dataset").alias("dataset"), F.max(stated)["sla_hours"].alias("sla_hours"))
+                .withColumn("partition_date", F.explode(F.sequence(first, last))))
+    landed = landings.where(F.col("landed_at").isNotNull()).groupBy("dataset_id", "partition_date").agg(
+        F.min("landed_at").alias("landed_at"), F.count_distinct("landed_at").alias("landings"))
+    midnight = (F.unix_date("partition_date") + 1).cast("long") * 86400
+    hours = (F.unix_micros("landed_at") / 1e6 - midnight) / 3600
+    return expected.join(landed, ["dataset_id", "partition_date"], "left").withColumn("hours_after_midnight", hours).select(
+        "dataset_id", "dataset", "partition_date", "sla_hours", "landed_at", "hours_after_midnight",
+        F.coalesce("landings", F.lit(0)).alias("landings"),
+        F.when(F.col("landed_at").isNull(), "missing").when(F.col("hours_after_midnight") > F.col("sla_hours"), "late")
+        .otherwise("on time").alias("status"))
+
+
+def freshness_check(spark: SparkSession, data_dir: str, start: str = "2023-01-01", end: str = "2023-03-31") -> DataFrame:
+    """Which daily partitions landed on time, late or never, by each dataset's own deadline."""
+    return landing_report(read_table(spark, data_dir, "partition_landings"), start, end)
+
+
+def game_score_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each team's final score in a game against the points of its players; a side that only one source has stays."""
+    best = [F.col("home_team_wins").isNotNull(), F.col("game_date_est"), *desc_nulls_last("pts_home"), *desc_nulls_last("pts_away")]
+    games = pick_by(read_table(spark, data_dir, "games"), ["game_id"], best)
+    recorded = games.select("game_id", F.inline(F.array(
+        F.struct(F.col("home_team_id").alias("team_id"), F.col("pts_home").alias("recorded_points")),
+        F.struct(F.col("visitor_team_id").alias("team_id"), F.col("pts_away").alias("recorded_points"))))).where("team_id is not null")
+    players = read_table(spark, data_dir, "game_details").groupBy("game_id", "team_id", "player_id").agg(F.max("pts").alias("pts"))
+    summed = players.groupBy("game_id", "team_id").agg(F.sum(F.coalesce("pts", F.lit(0.0))).alias("player_points"))
+    return recorded.join(summed, ["game_id", "team_id"], "full").withColumn(
+        "difference", F.col("recorded_points") - F.col("player_points"))
 
 
 # Reference SQL (DuckDB) for the checks with a fixed result.
@@ -180,3 +202,25 @@ SELECT 'schema' AS "check", 'schema' AS subject, ok AS observed, ok >= 1 AS pass
 UNION ALL
 SELECT 'day_rows', strftime(days.day, '%Y-%m-%d'), COALESCE(n.c, 0), COALESCE(n.c, 0) >= 1
 FROM days LEFT JOIN n ON n.day = days.day"""
+
+FRESHNESS_CHECK_SQL = """WITH d AS (SELECT dataset_id, max(dataset) AS dataset,
+                  arg_max(sla_hours, (partition_date, sla_hours)) FILTER (WHERE sla_hours IS NOT NULL) AS sla_hours
+           FROM partition_landings GROUP BY 1),
+days AS (SELECT CAST(unnest(generate_series(DATE '2023-01-01', DATE '2023-03-31', INTERVAL 1 DAY)) AS DATE) AS partition_date),
+l AS (SELECT dataset_id, partition_date, min(landed_at) AS landed_at, count(DISTINCT landed_at) AS landings
+      FROM partition_landings WHERE landed_at IS NOT NULL GROUP BY 1, 2),
+j AS (SELECT d.*, days.partition_date, l.landed_at, COALESCE(l.landings, 0) AS landings,
+             (epoch(l.landed_at) - epoch((days.partition_date + 1)::TIMESTAMP)) / 3600 AS hours_after_midnight
+      FROM d CROSS JOIN days LEFT JOIN l ON l.dataset_id = d.dataset_id AND l.partition_date = days.partition_date)
+SELECT dataset_id, dataset, partition_date, sla_hours, landed_at, hours_after_midnight, landings,
+       CASE WHEN landed_at IS NULL THEN 'missing' WHEN hours_after_midnight > sla_hours THEN 'late' ELSE 'on time' END AS status FROM j"""
+
+GAME_SCORE_RECONCILIATION_SQL = """WITH g AS (SELECT * FROM games QUALIFY row_number() OVER (PARTITION BY game_id ORDER BY home_team_wins IS NULL,
+                  game_date_est DESC NULLS LAST, pts_home DESC NULLS LAST, pts_away DESC NULLS LAST) = 1),
+r AS (SELECT game_id, home_team_id AS team_id, pts_home AS recorded_points FROM g WHERE home_team_id IS NOT NULL
+      UNION ALL SELECT game_id, visitor_team_id, pts_away FROM g WHERE visitor_team_id IS NOT NULL),
+p AS (SELECT game_id, team_id, sum(COALESCE(pts, 0)) AS player_points
+      FROM (SELECT game_id, team_id, player_id, max(pts) AS pts FROM game_details GROUP BY 1, 2, 3) GROUP BY 1, 2)
+SELECT COALESCE(r.game_id, p.game_id) AS game_id, COALESCE(r.team_id, p.team_id) AS team_id, recorded_points, player_points,
+       recorded_points - player_points AS difference
+FROM r FULL JOIN p ON p.game_id = r.game_id AND p.team_id = r.team_id"""

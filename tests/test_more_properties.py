@@ -66,4 +66,6 @@ def test_upstream_signal_fact_layout_rollup_and_freshness(spark, tiny):
     assert len({r.rows for r in layouts}) == 1 and len(layouts) == 3
     assert all(r.passed for r in quality.rollup_consistency_check(spark, tiny).collect())
     fresh = quality.freshness_check(spark, tiny)
-    assert fresh.count() == loads.web_events_load(spark, tiny).select("event_date").distinct().count()
+    datasets = read_table(spark, tiny, "partition_landings").select("dataset_id").distinct().count()
+    assert fresh.count() == 90 * datasets
+    assert {r.status for r in fresh.select("status").distinct().collect()} == {"on time", "late", "missing"}

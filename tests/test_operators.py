@@ -2,12 +2,13 @@
 
 import random
 
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from brickyard.operators.aggregates import (global_rank, labelled_grouping_sets, mark_max, outlier_keys,
                                             salted_aggregate, with_group_total)
 from brickyard.operators.dedup import desc_nulls_last, pick_by
-from brickyard.operators.joins import as_of_interval, bounded_broadcast, range_lookup, salted_join
+from brickyard.operators.joins import as_of_interval, bounded_broadcast, busy_keys, range_lookup, salted_join
 from brickyard.operators.windows import longest_run
 from tests.conftest import rows
 
@@ -63,6 +64,18 @@ def test_salted_join_matches_plain(spark):
         assert rows(salted_join(big, small, ["k"], salts=4, how=how)) == rows(big.join(small, ["k"], how))
 
 
+def test_only_busy_keys_are_copied(spark):
+    big = spark.createDataFrame([(1,)] * 900 + [(None,)] * 300 + [(i,) for i in range(2, 800)], "k long")
+    expected = [r[0] for r in spark.createDataFrame([(1,), (None,)], "k long").select(F.xxhash64("k")).collect()]
+    assert sorted(busy_keys(big, ["k"], share=0.1)) == sorted(expected)
+    assert busy_keys(big.where("k > 1"), ["k"], share=0.1) == busy_keys(big.limit(0), ["k"]) == []
+    small = spark.range(1, 800).withColumnRenamed("id", "k")
+    copies = Observation()
+    watched = small.observe(copies, F.count(F.lit(1)).alias("n"))
+    joined = salted_join(big, watched, ["k"], salts=4, busy=expected)
+    assert joined.count() == 900 + 798 and copies.get["n"] == 799
+
+
 def test_range_lookup_matches_brute_force(spark):
     rnd = random.Random(3)
     ranges, start = [], 0

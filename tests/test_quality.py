@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from brickyard.operators.quality import BlockingCheckFailed, enforce_blocking, orphan_share, surplus_copies
-from brickyard.plans.loads import audit_game_fact, clean_web_events, fill_missing_snapshots, table_diff_by_day
+from brickyard.plans.accounts import fill_missing_snapshots
+from brickyard.plans.loads import audit_game_fact, clean_web_events, table_diff_by_day
 from brickyard.plans.quality import web_events_report
 from brickyard.sources.files import merge_by_key
 from brickyard.sources.tables import RAW_SCHEMAS

@@ -16,6 +16,7 @@ from brickyard.functions.text import non_null_map
 from brickyard.functions.times import parse_stream_event_time, parse_utc, utc_date, utc_hour_start
 from brickyard.operators.aggregates import labelled_grouping_sets
 from brickyard.operators.joins import range_lookup
+from brickyard.operators.percentiles import exact_percentiles
 from brickyard.session import scratch_path, unique_table_name
 from brickyard.sources.files import overwrite_partitions, write_clustered
 from brickyard.sources.tables import read_table
@@ -180,6 +181,22 @@ def pii_retention(spark: SparkSession, data_dir: str, as_of: str = "2023-06-12 0
     return spark.table(table).select(*ENRICHED_COLUMNS)
 
 
+def traffic_delay_percentiles(spark: SparkSession, data_dir: str, watermark_seconds: int = 15) -> DataFrame:
+    """How long messages take to arrive, per day of their event and over all days; redeliveries don't count.
+
+    ``share_over_15s`` is what a stream with a watermark of that length would treat as late.
+    """
+    good = parse_messages(read_table(spark, data_dir, "traffic_log")).where("is_good")
+    first = good.groupBy("value").agg(F.min("kafka_timestamp").alias("arrived"), F.min("event_timestamp").alias("happened"))
+    delay = (F.unix_micros("arrived") - F.unix_micros("happened")) / 1e6
+    each = first.select(F.explode(F.array(utc_date(F.col("happened")), F.lit(None).cast("date"))).alias("event_date"), delay.alias("delay")).checkpoint()
+    late = each.groupBy("event_date").agg(F.max("delay").alias("max_delay"), F.avg((F.col("delay") > watermark_seconds).cast("double")).alias("share_over_15s"))
+    exact = exact_percentiles(each, ["event_date"], "delay", (0.5, 0.99))
+    return exact.join(late, exact["event_date"].eqNullSafe(late["event_date"])).select(
+        exact["event_date"], F.col("rows").alias("messages"), F.col("percentiles")[0].alias("p50"), F.col("percentiles")[1].alias("p99"),
+        "max_delay", "share_over_15s")
+
+
 def traffic_layout_rewrite(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Enriched traffic rewritten partitioned by day and sorted in files by host, url, time."""
     out_path = out_path or scratch_path(spark, "traffic_layout_rewrite")
@@ -320,3 +337,11 @@ FROM s GROUP BY ip, sid"""
 TRAFFIC_SESSION_STATS_BY_START_SQL = f"""WITH {_SESSIONS_SQL}
 SELECT session_start, ip, host, count(*) AS sessions, avg(num_events) AS avg_events FROM sessions
 WHERE host LIKE '%brightlane%' GROUP BY 1, 2, 3"""
+
+TRAFFIC_DELAY_PERCENTILES_SQL = f"""WITH p AS (SELECT value, min(epoch_us(kafka_timestamp)) AS arrived,
+             try_strptime(json_extract_string(value, '$.event_time'), '%Y-%m-%dT%H:%M:%S.%gZ') AS ts
+      FROM traffic_log WHERE {_IS_OBJECT_SQL} GROUP BY value),
+d AS (SELECT ts::DATE AS event_date, (arrived - epoch_us(ts)) / 1e6 AS delay FROM p WHERE ts IS NOT NULL)
+SELECT event_date, count(*) AS messages, quantile_cont(delay, 0.5) AS p50, quantile_cont(delay, 0.99) AS p99, max(delay) AS max_delay,
+       avg(CASE WHEN delay > 15 THEN 1.0 ELSE 0.0 END) AS share_over_15s
+FROM d GROUP BY GROUPING SETS ((event_date), ())"""

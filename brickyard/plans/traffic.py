@@ -18,7 +18,7 @@ from brickyard.operators.aggregates import labelled_grouping_sets
 from brickyard.operators.joins import range_lookup
 from brickyard.operators.percentiles import exact_percentiles
 from brickyard.session import scratch_path, unique_table_name
-from brickyard.sources.files import overwrite_partitions, write_clustered
+from brickyard.sources.files import overwrite_partitions, write_clustered, write_partitioned
 from brickyard.sources.tables import read_table
 from brickyard.plans.web_common import EVENT_TS_SQL, parsed_events
 
@@ -119,14 +119,20 @@ def device_brand(user_agent: F.Column) -> F.Column:
     return expr.otherwise("Other")
 
 
-def website_event_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Website event fact: anonymous visitor id, country, brand, action, extra properties, day.
+def website_event_fact(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Website event fact, stored by day: anonymous visitor id, country, brand, action, extra properties.
 
-    The visitor id is a 64-bit xxhash of ip and user agent, stable across runs.
+    A message that is delivered again, even days later, is one event: that of
+    its earliest offset.  The visitor id is a 64-bit xxhash of ip and user
+    agent, stable across runs.
     """
-    e = traffic_enriched(spark, data_dir)
+    out_path = out_path or scratch_path(spark, "website_event_fact")
+    good = parse_messages(read_table(spark, data_dir, "traffic_log")).where("is_good")
+    firsts = good.groupBy("value").agg(F.min_by(F.struct(*[c for c in good.columns if c != "value"]),
+                                                F.struct("kafka_timestamp", "kafka_partition", "kafka_offset")).alias("m")).select("m.*")
+    e = enrich(firsts, geo_ranges(spark, data_dir))
     geo = F.from_json("geodata", "country string")
-    return e.select(
+    fact = e.select(
         F.lit(None).cast("bigint").alias("user_id"),
         F.xxhash64("ip", "user_agent").alias("logged_out_user_id"),
         clean_host(F.col("host")).alias("dim_hostname"),
@@ -138,6 +144,8 @@ def website_event_fact(spark: SparkSession, data_dir: str) -> DataFrame:
                      ("kafka_partition", F.col("kafka_partition").cast("string")),
                      ("kafka_offset", F.col("kafka_offset").cast("string"))).alias("other_properties"),
         utc_date(F.col("event_timestamp")).alias("ds"))
+    write_partitioned(fact, out_path, ["ds"])
+    return spark.read.parquet(out_path).select(*fact.columns)
 
 
 def retention_frame(enriched: DataFrame, as_of: F.Column, anonymize_after_days: int,
@@ -335,8 +343,8 @@ SELECT ip, min(ts) AS session_start, max(ts) + INTERVAL 5 MINUTE AS session_end,
 FROM s GROUP BY ip, sid"""
 
 TRAFFIC_SESSION_STATS_BY_START_SQL = f"""WITH {_SESSIONS_SQL}
-SELECT session_start, ip, host, count(*) AS sessions, avg(num_events) AS avg_events FROM sessions
-WHERE host LIKE '%brightlane%' GROUP BY 1, 2, 3"""
+SELECT date_trunc('hour', session_start) AS session_start, host, count(*) AS sessions, avg(num_events) AS avg_events FROM sessions
+WHERE host LIKE '%brightlane%' GROUP BY 1, 2"""
 
 TRAFFIC_DELAY_PERCENTILES_SQL = f"""WITH p AS (SELECT value, min(epoch_us(kafka_timestamp)) AS arrived,
              try_strptime(json_extract_string(value, '$.event_time'), '%Y-%m-%dT%H:%M:%S.%gZ') AS ts

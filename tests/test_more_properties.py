@@ -60,7 +60,8 @@ def test_upstream_signal_fact_layout_rollup_and_freshness(spark, tiny):
     assert all(r.signalled == r.passed for r in signals)
     fact = traffic.website_event_fact(spark, tiny)
     good = parse_messages(read_table(spark, tiny, "traffic_log")).where("is_good")
-    assert fact.count() == good.count()
+    assert fact.count() == good.select("value").distinct().count() < good.count()  # the export has redeliveries
+    assert all("/ds=2023-06-" in f for f in fact.inputFiles())
     assert fact.where(F.col("dim_action_type").isNull() | F.col("ds").isNull()).count() == 0
     layouts = arena.table_layout_report(spark, tiny).collect()
     assert len({r.rows for r in layouts}) == 1 and len(layouts) == 3

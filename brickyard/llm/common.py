@@ -72,6 +72,20 @@ def finished(build: Callable[[], DataFrame], label: str) -> DataFrame:
     return result
 
 
+def row_key(docs: DataFrame, id_col: str = "doc_id") -> Column:
+    """What tells a row from all others, however the table is stored: its id (null last), then a hash of all it holds.
+
+    Only rows that are equal in every column share a key.
+    """
+    return F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"),
+                    F.xxhash64(*[F.col(c) for c in docs.columns]).alias("content"))
+
+
+def rows_with(docs: DataFrame, keys: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """The rows whose ``row_key`` is among ``keys`` (__key and other columns), one for each key; no text is stored on the way."""
+    return docs.withColumn("__key", row_key(docs, id_col)).join(keys, "__key").dropDuplicates(["__key"])
+
+
 def words_of(text: Column) -> Column:
     """The words of a text in order; none for a null text."""
     trimmed = F.btrim(text, F.lit(" \t\n\x0b\x0c\r"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brickyard.llm.common import SPACE, finished, stage
+from brickyard.llm.common import SPACE, finished, row_key, rows_with, stage
 from brickyard.sources.tables import read_table
 
 
@@ -54,12 +54,10 @@ def exact_groups(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
 
 
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with one row of each group of equal texts: that with the smallest id."""
-    numbered = stage(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered-documents")
-    key = F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"), F.col("__row").alias("row"))
-    copies = finished(lambda: exact_groups(numbered.select(key.alias("key"), F.col(text).alias("text")), "key")
-                      .filter("not kept").select(F.col("key.row").alias("__row")), "copies")
-    return numbered.join(copies, "__row", "left_anti").drop("__row")
+    """``docs`` with one row of each group of equal texts: that with the smallest id, however the table is stored."""
+    keyed = docs.select(row_key(docs, id_col).alias("__key"), F.col(text).alias("text"))
+    kept = finished(lambda: exact_groups(keyed, "__key").filter("kept").select("__key"), "kept-texts")
+    return rows_with(docs, kept, id_col).drop("__key")
 
 
 def duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from brickyard.llm.common import WORD, finished, stage, with_running_totals
+from brickyard.llm.common import WORD, finished, row_key, rows_with, stage, with_running_totals
 from brickyard.sources.tables import read_table
 
 WEIGHTS = (3, 1, 2)
@@ -86,13 +86,12 @@ def mix_by_words(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFram
     return mix(sized, totals, id_col, **options)
 
 
-def mixed_documents(docs: DataFrame) -> DataFrame:
-    """The mix itself: ``docs`` with a row for each copy taken."""
-    numbered = stage(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered-documents")
-    taken = finished(lambda: mix_by_words(numbered, "__row").filter("taken > 0").select(
-        "__row", F.expr("int(taken div size)").alias("__copies")), "taken-copies")
-    copies = numbered.join(taken, "__row").withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__copies"))))
-    return copies.select(*docs.columns)
+def mixed_documents(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """The mix itself: ``docs`` with a row for each copy taken; which ones doesn't depend on how the table is stored."""
+    keyed = docs.select(row_key(docs, id_col).alias("__key"), "text", "source")
+    copies = F.sum(F.expr("taken div size")).cast("int").alias("__copies")  # of rows that are repeated, together
+    taken = finished(lambda: mix_by_words(keyed, "__key").filter("taken > 0").groupBy("__key").agg(copies), "taken-copies")
+    return rows_with(docs, taken, id_col).withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__copies")))).select(*docs.columns)
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:

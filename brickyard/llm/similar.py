@@ -27,7 +27,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brickyard.llm.common import discard, finished, stage
+from brickyard.llm.common import discard, finished, row_key, rows_with, stage
 from brickyard.llm.components import connected
 from brickyard.sources.tables import read_table
 
@@ -420,12 +420,12 @@ def with_link_counts(members: DataFrame, links: DataFrame) -> DataFrame:
     return members.join(stage(counts, "link-counts"), "node", "left").withColumn("n_links", F.coalesce("n_links", F.lit(0)))
 
 
-def drop_similar(docs: DataFrame, n: int = 5, percent: int = 80, text: str = "text") -> DataFrame:
-    """``docs`` with one row of each group of similar texts: the one that was stored first."""
-    numbered = stage(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered-documents")
-    similar = finished(lambda: similar_groups(numbered.select("__row", text), n, percent, "__row", text)
-                       .filter("component_id <> __row").select("__row"), "similar-documents")
-    return numbered.join(similar, "__row", "left_anti").drop("__row")
+def drop_similar(docs: DataFrame, n: int = 5, percent: int = 80, text: str = "text", id_col: str = "doc_id") -> DataFrame:
+    """``docs`` with one row of each group of similar texts: that with the smallest id, however the table is stored."""
+    keyed = docs.select(row_key(docs, id_col).alias("__key"), F.col(text).alias("text"))
+    kept = finished(lambda: similar_groups(keyed, n, percent, "__key", "text").filter("component_id = __key").select("__key").distinct(),
+                    "kept-dissimilar")
+    return rows_with(docs, kept, id_col).drop("__key")
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,8 +17,8 @@ and still loses no pair.  Candidates are then checked against whole n-gram sets.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from functools import lru_cache
+from collections.abc import Callable, Iterator
+from functools import lru_cache, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -36,6 +36,7 @@ RELATED, COMMON = 1e-4, 0.3
 BAND_RATIO = 1.3
 FILTER_BITS = 1 << 26
 LARGEST = 1 << 40  # set size
+SLICES = 4  # of the pairs to compare; the sets of one slice at a time are on disk
 
 LOWER = bytes(b + 32 if 65 <= b <= 90 else 32 if 9 <= b <= 13 else b for b in range(256))
 BASE = 0x9E3779B97F4A7C15
@@ -277,6 +278,21 @@ def _prefixes(size: Column, n: Column, percent: int) -> tuple[Column, Column]:
     return F.least(n - whole(n * percent, 100 + percent), most).cast("int"), F.least(n, most).cast("int")
 
 
+def _in_slices(pairs: DataFrame, ends: tuple[str, str], sets_of: Callable[[DataFrame], DataFrame],
+               compare: Callable[[DataFrame, DataFrame], DataFrame], label: str) -> list[DataFrame]:
+    """What ``compare`` makes of ``pairs`` and the sets at their ends, slice by slice; pairs with one second end stay together."""
+    parts = []
+    for number in range(SLICES):
+        some = pairs.filter(F.pmod(F.xxhash64(ends[1]), F.lit(SLICES)) == number)
+        nodes = stage(some.select(F.explode(F.array(*ends)).alias("node")).distinct(), "slice-nodes")
+        if not nodes.isEmpty() or not parts:
+            grams = stage(sets_of(nodes), "candidate-sets")
+            parts.append(stage(compare(some, grams), label))
+            discard(grams)
+        discard(nodes)
+    return parts
+
+
 def _differences(tried: DataFrame, grams: DataFrame, percent: int) -> DataFrame:
     """Each set compared with its ``hub``: whether they link, and in which members they differ.
 
@@ -331,8 +347,7 @@ def _linked(docs: DataFrame, n: int, percent: int, id_col: str, text: str, docum
 
     wanted = stage(buckets.select("node").distinct().join(classes.filter("row = node").drop("node"), F.col("node") == F.col("row"))
                    .select("node", "id", "row_hash"), "candidates")
-    grams = stage(_grams_of(docs, wanted, n, id_col, text), "candidate-sets")
-    discard(wanted)
+    sets_of = lambda nodes: _grams_of(docs, wanted.join(nodes, "node"), n, id_col, text)
 
     # First each set against the one of its bucket that shares most: the likely original of its copies.
     scores = buckets.groupBy("node").agg(F.sum("n").alias("score"))
@@ -340,7 +355,8 @@ def _linked(docs: DataFrame, n: int, percent: int, id_col: str, text: str, docum
         F.max(F.struct("score", "node"))["node"].alias("hub")), "hubs")
     tried = stage(buckets.join(hubs, "key").filter("node <> hub").select("node", "hub").distinct(), "pairs")
     discard(buckets, hubs)
-    compared = stage(_differences(tried, grams, percent), "differences")
+    parts = _in_slices(tried, ("node", "hub"), sets_of, lambda pairs, grams: _differences(pairs, grams, percent), "differences")
+    compared = reduce(DataFrame.unionAll, parts)
     discard(tried)
     links = stage(compared.filter("linked").select(F.col("node").alias("a"), F.col("hub").alias("b")), "links")
     # Then pairs that met in a bucket and differ from its hub in the same way; those already connected only on demand.
@@ -351,25 +367,28 @@ def _linked(docs: DataFrame, n: int, percent: int, id_col: str, text: str, docum
     else:
         roots = connected(links)
         placed = stage(compared.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")), "placed")
-        discard(compared)
+        discard(*parts)
         several = stage(placed.groupBy("hub").agg(F.min("root").alias("least"), F.max("root").alias("most"))
                         .filter("least < most").select("hub"), "open-hubs")
     sizes = ["size", "added", "missing"]
     entries = stage(placed.join(several, "hub")
                     .select("node", "hub", "linked", "root", *sizes, "short", F.posexplode("differences").alias("at", "gram"))
                     .withColumn("early", F.col("at") < F.col("short")).drop("at", "short"), "difference-entries")
-    discard(compared, placed, several)
+    discard(*parts, placed, several)
     probes = entries.filter("early").select("hub", "gram", *[F.col(c).alias(f"{c}_a") for c in ("node", "linked", "root", *sizes)])
     meet = (~F.col("linked") & (F.col("root") != F.col("root_a"))
             & (F.col("linked_a") | (F.col("early") & (F.col("node_a") < F.col("node")))))
     # They differ from each other by at least as much as the counts of what tells them from the hub do.
     apart = F.abs(F.col("added") - F.col("added_a")) + F.abs(F.col("missing") - F.col("missing_a"))
     meet &= (100 + percent) * apart <= (100 - percent) * (F.col("size") + F.col("size_a"))
-    rest = entries.join(probes, ["hub", "gram"]).filter(meet).select(F.col("node_a").alias("a"), F.col("node").alias("b")).distinct()
-    more = _with_grams(rest, grams, "a", "b").filter(_similar("grams_a", "grams_b", percent)).select("a", "b")
+    rest = stage(entries.join(probes, ["hub", "gram"]).filter(meet).select(F.col("node_a").alias("a"), F.col("node").alias("b")).distinct(), "pairs")
+    discard(entries)
+    similar = lambda pairs, grams: _with_grams(pairs, grams, "a", "b").filter(_similar("grams_a", "grams_b", percent)).select("a", "b")
+    checked = _in_slices(rest, ("a", "b"), sets_of, similar, "more-links")
+    more = reduce(DataFrame.unionAll, checked)
     found = links.unionByName(more).unionByName(among) if every else links.unionByName(more)
     found = stage(found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "all-links")
-    discard(entries, grams, links, *([among] if every else []))
+    discard(wanted, rest, *checked, links, *([among] if every else []))
     return classes, found
 
 

@@ -278,12 +278,16 @@ def _prefixes(size: Column, n: Column, percent: int) -> tuple[Column, Column]:
     return F.least(n - whole(n * percent, 100 + percent), most).cast("int"), F.least(n, most).cast("int")
 
 
+def _slice_of(column: str) -> Column:
+    return F.pmod(F.xxhash64(column), F.lit(SLICES))
+
+
 def _in_slices(pairs: DataFrame, ends: tuple[str, str], sets_of: Callable[[DataFrame], DataFrame],
                compare: Callable[[DataFrame, DataFrame], DataFrame], label: str) -> list[DataFrame]:
     """What ``compare`` makes of ``pairs`` and the sets at their ends, slice by slice; pairs with one second end stay together."""
     parts = []
     for number in range(SLICES):
-        some = pairs.filter(F.pmod(F.xxhash64(ends[1]), F.lit(SLICES)) == number)
+        some = pairs.filter(_slice_of(ends[1]) == number)
         nodes = stage(some.select(F.explode(F.array(*ends)).alias("node")).distinct(), "slice-nodes")
         if not nodes.isEmpty() or not parts:
             grams = stage(sets_of(nodes), "candidate-sets")
@@ -328,6 +332,22 @@ def _links_by_hub(linked: DataFrame, percent: int) -> DataFrame:
     return pairs.select(F.col("node_a").alias("a"), F.col("node").alias("b")).distinct()
 
 
+def _pairs_by_difference(placed: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of sets that met in a bucket, aren't connected yet and share an early difference from its hub."""
+    sizes = ["size", "added", "missing"]
+    entries = stage(placed.select("node", "hub", "linked", "root", *sizes, "short", F.posexplode("differences").alias("at", "gram"))
+                    .withColumn("early", F.col("at") < F.col("short")).drop("at", "short"), "difference-entries")
+    probes = entries.filter("early").select("hub", "gram", *[F.col(c).alias(f"{c}_a") for c in ("node", "linked", "root", *sizes)])
+    meet = (~F.col("linked") & (F.col("root") != F.col("root_a"))
+            & (F.col("linked_a") | (F.col("early") & (F.col("node_a") < F.col("node")))))
+    # They differ from each other by at least as much as the counts of what tells them from the hub do.
+    apart = F.abs(F.col("added") - F.col("added_a")) + F.abs(F.col("missing") - F.col("missing_a"))
+    meet &= (100 + percent) * apart <= (100 - percent) * (F.col("size") + F.col("size_a"))
+    pairs = stage(entries.join(probes, ["hub", "gram"]).filter(meet).select(F.col("node_a").alias("a"), F.col("node").alias("b")).distinct(), "pairs")
+    discard(entries)
+    return pairs
+
+
 def _linked(docs: DataFrame, n: int, percent: int, id_col: str, text: str, documents: int | None,
             every: bool) -> tuple[DataFrame, DataFrame]:
     """The rows (id, row, size, node), where rows of equal sets share a node, and links (a, b) between nodes.
@@ -370,19 +390,9 @@ def _linked(docs: DataFrame, n: int, percent: int, id_col: str, text: str, docum
         discard(*parts)
         several = stage(placed.groupBy("hub").agg(F.min("root").alias("least"), F.max("root").alias("most"))
                         .filter("least < most").select("hub"), "open-hubs")
-    sizes = ["size", "added", "missing"]
-    entries = stage(placed.join(several, "hub")
-                    .select("node", "hub", "linked", "root", *sizes, "short", F.posexplode("differences").alias("at", "gram"))
-                    .withColumn("early", F.col("at") < F.col("short")).drop("at", "short"), "difference-entries")
-    discard(*parts, placed, several)
-    probes = entries.filter("early").select("hub", "gram", *[F.col(c).alias(f"{c}_a") for c in ("node", "linked", "root", *sizes)])
-    meet = (~F.col("linked") & (F.col("root") != F.col("root_a"))
-            & (F.col("linked_a") | (F.col("early") & (F.col("node_a") < F.col("node")))))
-    # They differ from each other by at least as much as the counts of what tells them from the hub do.
-    apart = F.abs(F.col("added") - F.col("added_a")) + F.abs(F.col("missing") - F.col("missing_a"))
-    meet &= (100 + percent) * apart <= (100 - percent) * (F.col("size") + F.col("size_a"))
-    rest = stage(entries.join(probes, ["hub", "gram"]).filter(meet).select(F.col("node_a").alias("a"), F.col("node").alias("b")).distinct(), "pairs")
-    discard(entries)
+    met = [_pairs_by_difference(placed.join(several, "hub").filter(_slice_of("hub") == number), percent) for number in range(SLICES)]
+    rest = stage(reduce(DataFrame.unionAll, met).distinct(), "pairs")
+    discard(*parts, placed, several, *met)
     similar = lambda pairs, grams: _with_grams(pairs, grams, "a", "b").filter(_similar("grams_a", "grams_b", percent)).select("a", "b")
     checked = _in_slices(rest, ("a", "b"), sets_of, similar, "more-links")
     more = reduce(DataFrame.unionAll, checked)

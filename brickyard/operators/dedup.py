@@ -30,8 +30,3 @@ def pick_by(df: DataFrame, keys: Sequence[str], best: Sequence[Column]) -> DataF
                       *[F.col(c) for c in rest]).alias("_best")
     return df.groupBy(*keys).agg(F.max(ranked).alias("_best")).select(
         *keys, *[F.col(f"_best.{c}").alias(c) for c in rest])
-
-
-def collapse_copies(df: DataFrame) -> DataFrame:
-    """Exact repeated rows collapse to one."""
-    return df.dropDuplicates()

@@ -19,10 +19,13 @@ from brickyard.sources.tables import read_table
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose length, symbols, stop words and repetition lie within the quality thresholds."""
+    """Documents whose length, symbols, stop words and repetition lie within the quality thresholds.
+
+    Null and empty texts go.  Stop words count only for languages that have a list of them.
+    """
     # Judged beside the row itself, whose columns may have the names of measures.  Rejected rows
     # leave by an explode of nothing: Spark would repeat the measures for each use in a filter.
-    judged = quality.judge(docs.select(F.struct(*docs.columns).alias("document"), "text"))
+    judged = quality.judge(docs.select(F.struct(*docs.columns).alias("document"), "text", "lang"), lang="lang")
     return judged.select(F.explode(F.when(F.col("kept"), F.array("document"))).alias("document")).select("document.*")
 
 

@@ -107,6 +107,36 @@ def test_mix_meets_its_targets(spark):
         assert all(r.taken in (0, r.size, 2 * r.size) for r in own)
 
 
+def test_inclusion_follows_the_preference(spark):
+    rows = spark.range(6000).select(F.col("id").alias("doc_id"), F.lit("a").alias("source"), F.lit(10).cast("long").alias("size"),
+                                    (F.col("id") % 3 + 1).alias("factor"))
+    targets = spark.createDataFrame([("a", 0, 60000, 18000.0)], "source string, source_no int, source_size long, target double")
+    taken = mixing.mix(rows, targets, preference=F.col("factor")).filter("taken > 0").groupBy("factor").count()
+    shares = {r["factor"]: r["count"] / 2000 for r in taken.collect()}
+    # 30 % of all rows, shared out as 1 : 2 : 3.
+    assert sum(shares.values()) == pytest.approx(0.9) and all(abs(shares[f] - 0.15 * f) < 0.04 for f in (1, 2, 3))
+
+
+def planned_targets(sizes, weights=(3, 1, 2), share=1.5, most=2):
+    """Target of each source, filled up step by step."""
+    names = sorted((s for s in sizes if s is not None)) + [None] * (None in sizes)
+    weight = {s: weights[i % len(weights)] for i, s in enumerate(names)}
+    full, left = set(), share * sum(sizes.values())
+    while True:
+        rest = left - sum(most * sizes[s] for s in full)
+        among = sum(weight[s] for s in names if s not in full)
+        over = {s for s in names if s not in full and rest * weight[s] / among > most * sizes[s]}
+        if not over:
+            return {s: most * sizes[s] if s in full else rest * weight[s] / among for s in names}
+        full |= over
+
+
+@pytest.mark.parametrize("sizes", [{"a": 10, "b": 500, "c": 90, "B": 7, None: 40}, {"x": 5}, {"a": 0, "b": 10, "ä": 30}])
+def test_targets_match_filling_up_step_by_step(spark, sizes):
+    found = mixing.source_targets(spark.createDataFrame(list(sizes.items()), "source string, source_size long")).collect()
+    assert {r.source: r.target for r in found} == pytest.approx(planned_targets(sizes))
+
+
 def test_mix_keeps_documents_whole(spark):
     texts = {(f"{s} {i}\n" + "word  " * (i * 7 % 90), s) for s in ("a", "b", "c") for i in range(40)}
     table = spark.createDataFrame([(i, *t) for i, t in enumerate(sorted(texts))], "doc_id long, text string, source string")

@@ -63,25 +63,54 @@ def _references(calls: DataFrame) -> DataFrame:
     return counted.filter("__one = 0").select(*CALL, "needs", F.greatest(F.col("__one_before") - 1, F.lit(0)).alias("needs_occurrence"))
 
 
+def _chains(waits: DataFrame) -> DataFrame:
+    """The calls that refer to one other only, each with the first call up its chain that doesn't, and the steps to it.
+
+    Every round doubles how far a call sees, so a chain takes as many rounds as
+    its length has binary digits.  Calls that lead into a cycle of such calls are absent.
+    """
+    single = stage(waits.groupBy("call").agg(F.count(F.lit(1)).alias("n"), F.min("needs").alias("needs"))
+                   .filter("n = 1").select("call", "needs", F.lit(1).alias("steps")), "single-references")
+    inner = single.select(F.col("call").alias("needs"), F.lit(False).alias("ended"))
+    seen = stage(single.join(inner, "needs", "left").select("call", "needs", "steps", F.coalesce("ended", F.lit(True)).alias("ended")), "chains")
+    before, left = None, seen.filter("not ended").count()
+    while left and left != before:  # a round in which no call sees an end leaves cycles only
+        further = seen.select(F.col("call").alias("needs"), F.col("needs").alias("next"), F.col("steps").alias("more"), "ended")
+        moved = seen.filter("not ended").drop("ended").join(further, "needs").select(
+            "call", F.col("next").alias("needs"), (F.col("steps") + F.col("more")).alias("steps"), "ended")
+        seen = stage(seen.filter("ended").unionByName(moved), "chains")
+        before, left = left, seen.filter("not ended").count()
+    return seen.filter("ended").drop("ended")
+
+
 def depths(calls: DataFrame) -> DataFrame:
     """How many calls in a row each call (conv_id, call_id, occurrence, turn, arguments) waits for: 0 if it refers to none.
 
-    Each round settles the calls whose references are settled.  Calls in a
-    cycle, or that wait for one, are absent from the result.  References to
-    unknown calls don't count.
+    Chains of single references are shortened first.  Then each round settles
+    the calls whose references are settled, and looks only at those that the
+    round before settled.  Calls in a cycle, or that wait for one, are absent
+    from the result.  References to unknown calls don't count.
     """
     calls = calls.filter("conv_id is not null and call_id is not null")
-    waits = stage(_references(calls), "call-references")
-    settled = stage(calls.select(*CALL).join(waits, CALL, "left_anti").withColumn("depth", F.lit(0)), "settled-calls")
-    latest, everything = settled, settled
+    needs = F.struct("conv_id", F.col("needs").alias("call_id"), F.col("needs_occurrence").alias("occurrence"))
+    waits = stage(_references(calls).select(F.struct(*CALL).alias("call"), needs.alias("needs")), "call-references")
+    chains = _chains(waits)
+    latest = stage(calls.select(F.struct(*CALL).alias("call")).join(waits, "call", "left_anti").withColumn("depth", F.lit(0)), "settled-calls")
+    ends = chains.select(F.col("call").alias("needs"), F.col("needs").alias("end"), "steps")
+    waits = stage(waits.join(chains, "call", "left_anti").join(ends, "needs", "left").select(
+        "call", F.coalesce("end", "needs").alias("needs"), (F.coalesce("steps", F.lit(0)) + 1).alias("steps"),
+        F.lit(None).cast("int").alias("known")), "open-references")
+    everything = latest
     while not waits.isEmpty() and not latest.isEmpty():
-        done = everything.select("conv_id", F.col("call_id").alias("needs"), F.col("occurrence").alias("needs_occurrence"), "depth")
-        latest = stage(waits.join(done, ["conv_id", "needs", "needs_occurrence"], "left").groupBy(*CALL).agg(
-            F.count_if(F.col("depth").isNull()).alias("open"), (F.max("depth") + 1).alias("depth"))
-            .filter("open = 0").drop("open"), "settled-calls")
-        waits = stage(waits.join(latest, CALL, "left_anti"), "call-references")
+        done = latest.select(F.col("call").alias("needs"), "depth")
+        waits = stage(waits.join(done, "needs", "left").withColumn("known", F.coalesce("known", F.col("depth") + F.col("steps"))).drop("depth"),
+                      "open-references")
+        latest = stage(waits.groupBy("call").agg(F.count_if(F.col("known").isNull()).alias("open"), F.max("known").alias("depth"))
+                       .filter("open = 0").drop("open"), "settled-calls")
+        waits = waits.join(latest, "call", "left_anti")
         everything = everything.unionByName(latest)
-    return everything
+    along = chains.join(everything.withColumnRenamed("call", "needs"), "needs").select("call", (F.col("depth") + F.col("steps")).alias("depth"))
+    return everything.unionByName(along).select("call.*", "depth")
 
 
 def problem(schemas: dict[str, dict[str, tuple[str, bool]]]) -> Column:

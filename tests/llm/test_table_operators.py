@@ -200,6 +200,25 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
     assert rows[1, None, "no_result"].json == '{"arguments":"not JSON","name":"none"}'
 
 
+def test_depths_match_a_plain_search(spark):
+    rng = random.Random(3)
+    needs = {("long", i): [i - 1] * (i > 0) for i in range(200)}
+    for conv in range(12):  # made-up calls with none to three references, some of them in cycles
+        for i in range(15):
+            before = rng.sample(range(i), min(i, rng.choice([0, 1, 1, 2, 3])))
+            needs[f"c{conv}", i] = before + ([rng.randrange(15)] if rng.random() < 0.04 else [])
+    depth = {}
+    while found := {k: 1 + max((depth[k[0], n] for n in ns), default=-1) for k, ns in needs.items()
+                    if k not in depth and all((k[0], n) in depth for n in ns if n != k[1]) and k[1] not in ns}:
+        depth |= found
+    itself = {k for k, ns in needs.items() if k[1] in ns}
+    rows = [(c, str(i), 0, i, " ".join("${%d}" % n for n in ns)) for (c, i), ns in needs.items()]
+    calls = spark.createDataFrame(rows, "conv_id string, call_id string, occurrence long, turn int, arguments string")
+    assert {(r.conv_id, int(r.call_id)): r.depth for r in tool_calls.depths(calls).collect()} == depth
+    assert len(depth) < len(needs) and depth["long", 199] == 199 and not itself & set(depth)
+    assert tool_calls.depths(calls.limit(0)).isEmpty()
+
+
 def test_repeated_identifiers_keep_every_call_and_result(spark):
     calls = spark.createDataFrame([
         (1, 0, "a", "f", '{"v":1}'), (1, 0, "a", "f", '{"v":1}'), (1, 2, "b", "f", '{"v":"${a}"}'), (1, 4, "a", "f", '{"v":"${b}"}'),

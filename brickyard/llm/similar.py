@@ -11,7 +11,8 @@ but fewer chance matches.  A cost model picks the mix for each band.
 Subsets that very many documents share cost most and tell least.  Bands have
 ``slack`` segments more than they need, so similar sets match in more than
 ``slack`` of them; each document leaves out that many of its most shared subsets
-and still loses no pair.  Candidates are then checked against whole n-gram sets.
+and still loses no pair.  Candidates are first compared by short sketches, which
+rule out most chance matches, and what is left by whole n-gram sets.
 """
 
 from __future__ import annotations
@@ -37,6 +38,9 @@ BAND_RATIO = 1.3
 FILTER_BITS = 1 << 26
 LARGEST = 1 << 40  # set size
 SLICES = 4  # of the pairs to compare; the sets of one slice at a time are on disk
+SKETCH_BITS = 1024
+FEW = 32  # sets of a bucket that are compared in pairs; those of a larger one are told apart by its hub
+BLOCK_SETS, BLOCK_GRAMS = 512, 1 << 18  # of connected sets that one task compares with another block
 
 LOWER = bytes(b + 32 if 65 <= b <= 90 else 32 if 9 <= b <= 13 else b for b in range(256))
 BASE = 0x9E3779B97F4A7C15
@@ -147,38 +151,45 @@ def signatures(grams: np.ndarray, band: Band, number: int) -> np.ndarray:
     return _mixed(np.concatenate(keys)).view(np.int64)
 
 
+def sketch_of(grams: np.ndarray) -> np.ndarray:
+    """For each of ``SKETCH_BITS`` parts of a set whether its count is odd: sets differ in at least as many members as sketches in bits."""
+    odd = np.bincount((_mixed(grams) & np.uint64(SKETCH_BITS - 1)).astype(np.int64), minlength=SKETCH_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _fingerprints(docs: DataFrame, id_col: str, text: str, n: int, percent: int, documents: int) -> DataFrame:
-    """Each document's set size, a 128-bit fingerprint of its set, and its keys in its own and in the next band."""
+    """Each document's set size, a 128-bit fingerprint and a sketch of its set, and its keys in its own and in the next band."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         plan, seen = bands(percent, documents), set()
         highs = [b.high for b in plan]
         for batch in batches:
-            sizes, firsts, seconds, places, own, following = [], [], [], [], [], []
+            sizes, firsts, seconds, places, own, following, sketches = [], [], [], [], [], [], []
             for value in batch.column(3):
                 grams = ngram_hashes(value.as_py(), n)
                 size = len(grams)
                 place = int(np.searchsorted(highs, size))
                 first = int(np.sum(grams, dtype=np.uint64).view(np.int64)) if size else 0
                 second = int(np.sum(_mixed(grams), dtype=np.uint64).view(np.int64)) if size else 0
-                fresh = size and (first, second) not in seen  # a task gives the keys of equal sets once
+                fresh = size and (first, second) not in seen  # a task gives the keys and sketch of equal sets once
                 seen.add((first, second))
                 near = fresh and percent * plan[place + 1].low <= 100 * size
                 for out, x in zip((sizes, firsts, seconds, places), (size, first, second, place)):
                     out.append(x)
                 own.append(signatures(grams, plan[place], place) if fresh else np.zeros(0, np.int64))
                 following.append(signatures(grams, plan[place + 1], place + 1) if near else np.zeros(0, np.int64))
+                sketches.append(sketch_of(grams) if fresh else np.zeros(0, np.int64))
             lists = [pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, x)]), pa.int32()),
-                                              pa.array(np.concatenate(x) if x else np.zeros(0, np.int64))) for x in (own, following)]
+                                              pa.array(np.concatenate(x) if x else np.zeros(0, np.int64))) for x in (own, following, sketches)]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:3], pa.array(sizes, pa.int64()), pa.array(firsts, pa.int64()), pa.array(seconds, pa.int64()),
                  pa.array(places, pa.int32()), *lists],
-                ["id", "row", "row_hash", "size", "first", "second", "band", "own", "following"])
+                ["id", "row", "row_hash", "size", "first", "second", "band", "own", "following", "sketch"])
 
     kind = docs.schema[id_col].dataType.simpleString()
     return docs.select(F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("row"),
                        F.xxhash64(id_col, text).alias("row_hash"), F.col(text)).mapInArrow(
         scan, f"id {kind}, row bigint, row_hash bigint, size bigint, first bigint, second bigint, band int, "
-              "own array<bigint>, following array<bigint>")
+              "own array<bigint>, following array<bigint>, sketch array<bigint>")
 
 
 def _filter_of(hashes: DataFrame) -> Broadcast:
@@ -317,19 +328,21 @@ def _differences(tried: DataFrame, grams: DataFrame, percent: int) -> DataFrame:
                         F.slice("differences", F.lit(1), long).alias("differences"))
 
 
-def _links_by_hub(linked: DataFrame, percent: int) -> DataFrame:
-    """Links between sets that are linked to the same hub; ``differences`` are complete for these.
+def _near_by_sketch(pairs: DataFrame, candidates: DataFrame, percent: int) -> DataFrame:
+    """``pairs`` (a, b) without those whose sizes or sketches differ by more than similar sets do."""
+    for end in ("a", "b"):
+        pairs = pairs.join(candidates.select(F.col("node").alias(end), F.col("size").alias(f"size_{end}"), F.col("sketch").alias(f"sketch_{end}")), end)
+    bits = F.aggregate(F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, x: total + x)
+    apart = F.greatest(bits, F.abs(F.col("size_a") - F.col("size_b")))
+    return pairs.filter((100 + percent) * apart <= (100 - percent) * (F.col("size_a") + F.col("size_b"))).select("a", "b")
 
-    What two sets differ in is what only one of them differs from the hub in.
-    """
-    a = linked.select("hub", *[F.col(c).alias(f"{c}_a") for c in ("node", "size", "added", "missing", "differences")])
-    sizes, all_differences = F.col("size") + F.col("size_a"), F.size("differences") + F.size("differences_a")
-    near = lambda apart: (100 + percent) * apart <= (100 - percent) * sizes
-    # The counts alone rule out many pairs before any differences are compared.
-    apart = F.abs(F.col("added") - F.col("added_a")) + F.abs(F.col("missing") - F.col("missing_a"))
-    apart_by_members = all_differences - 2 * F.size(F.array_intersect("differences", "differences_a"))
-    pairs = linked.join(a, "hub").filter((F.col("node_a") < F.col("node")) & near(apart) & near(apart_by_members))
-    return pairs.select(F.col("node_a").alias("a"), F.col("node").alias("b")).distinct()
+
+def _pairs_of_few(buckets: DataFrame) -> DataFrame:
+    """The pairs (a, b) of sets in ``buckets`` (key, node, root) of at most ``FEW`` sets that aren't connected yet."""
+    met = buckets.groupBy("key").agg(F.collect_list(F.struct("node", "root")).alias("met"))
+    others = F.filter("met", lambda y: (y["node"] > F.col("x.node")) & (y["root"] != F.col("x.root")))
+    return (met.select("met", F.explode("met").alias("x")).select("x", F.explode(others).alias("y"))
+            .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct())
 
 
 def _pairs_by_difference(placed: DataFrame, percent: int) -> DataFrame:
@@ -348,12 +361,14 @@ def _pairs_by_difference(placed: DataFrame, percent: int) -> DataFrame:
     return pairs
 
 
-def _linked(docs: DataFrame, n: int, percent: int, id_col: str, text: str, documents: int | None,
-            every: bool) -> tuple[DataFrame, DataFrame]:
-    """The rows (id, row, size, node), where rows of equal sets share a node, and links (a, b) between nodes.
+class Connected(NamedTuple):
+    classes: DataFrame  # (id, row, row_hash, size, band, node) of each row; rows of equal sets share a node
+    roots: DataFrame  # (node, root) of the nodes with links
+    sets_of: Callable[[DataFrame], DataFrame]  # the whole sets of such nodes
 
-    With ``every`` all links, else enough of them to connect what is connected.
-    """
+
+def _connected(docs: DataFrame, n: int, percent: int, id_col: str, text: str, documents: int | None) -> Connected:
+    """Connects all similar sets by a few of their links: those already connected are not compared again."""
     documents = documents or docs.count()
     plan = bands(percent, documents)
     sets = stage(_fingerprints(docs, id_col, text, n, percent, documents), "ngram-sets")
@@ -363,51 +378,121 @@ def _linked(docs: DataFrame, n: int, percent: int, id_col: str, text: str, docum
                     .join(nodes, ["first", "second"], "left").drop("first", "second"), "set-classes")
     discard(nodes)
     buckets = _buckets(sets, classes, plan)
+    wanted = stage(buckets.select("node").distinct().join(sets.select(F.col("row").alias("node"), "id", "row_hash", "size", "sketch"), "node"), "candidates")
     discard(sets)
+    sets_of = lambda nodes: _grams_of(docs, wanted.select("node", "id", "row_hash").join(nodes, "node"), n, id_col, text)
+    similar = lambda pairs, grams: _with_grams(pairs, grams, "a", "b").filter(_similar("grams_a", "grams_b", percent)).select("a", "b")
 
-    wanted = stage(buckets.select("node").distinct().join(classes.filter("row = node").drop("node"), F.col("node") == F.col("row"))
-                   .select("node", "id", "row_hash"), "candidates")
-    sets_of = lambda nodes: _grams_of(docs, wanted.join(nodes, "node"), n, id_col, text)
+    def links_among(pairs: DataFrame) -> DataFrame:
+        near = stage(_near_by_sketch(pairs, wanted, percent), "near-pairs")
+        return reduce(DataFrame.unionAll, _in_slices(near, ("a", "b"), sets_of, similar, "links"))
 
-    # First each set against the one of its bucket that shares most: the likely original of its copies.
+    # First each set against one other: of the likely originals in its buckets, the one it meets most often.
     scores = buckets.groupBy("node").agg(F.sum("n").alias("score"))
     hubs = stage(buckets.select("key", "node").join(scores, "node").groupBy("key").agg(
         F.max(F.struct("score", "node"))["node"].alias("hub")), "hubs")
-    tried = stage(buckets.join(hubs, "key").filter("node <> hub").select("node", "hub").distinct(), "pairs")
-    discard(buckets, hubs)
+    met = buckets.join(hubs, "key").filter("node <> hub").groupBy("node", "hub").agg(F.count(F.lit(1)).alias("times"))
+    links = links_among(met.groupBy("node").agg(F.max(F.struct("times", "hub"))["hub"].alias("b")).withColumnRenamed("node", "a"))
+    roots = stage(connected(links), "roots")
+
+    # Then only buckets that hold sets of several groups can connect any more.
+    placed = stage(buckets.join(roots, "node", "left").select("key", "node", F.coalesce("root", "node").alias("root")), "placed")
+    discard(buckets)
+    several = stage(placed.groupBy("key").agg(F.count(F.lit(1)).alias("sets"), F.min("root").alias("least"), F.max("root").alias("most"))
+                    .filter("least < most").select("key", "sets"), "open-buckets")
+    split = placed.join(several, "key")
+    links = links.unionAll(links_among(_pairs_of_few(split.filter(F.col("sets") <= FEW))))
+    tried = stage(split.filter(F.col("sets") > FEW).join(hubs, "key").filter("node <> hub").select("node", "hub").distinct(), "pairs")
+    if not tried.isEmpty():
+        links = links.unionAll(_links_by_difference(tried, roots, links, sets_of, links_among, percent))
+    discard(hubs, placed, several, tried, roots)
+    return Connected(classes, stage(connected(links), "components"), sets_of)
+
+
+def _links_by_difference(tried: DataFrame, roots: DataFrame, links: DataFrame, sets_of: Callable[[DataFrame], DataFrame],
+                         links_among: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
+    """Links that connect what ``links`` leave apart in large buckets, found by what tells their sets from the hub."""
     parts = _in_slices(tried, ("node", "hub"), sets_of, lambda pairs, grams: _differences(pairs, grams, percent), "differences")
     compared = reduce(DataFrame.unionAll, parts)
-    discard(tried)
-    links = stage(compared.filter("linked").select(F.col("node").alias("a"), F.col("hub").alias("b")), "links")
-    # Then pairs that met in a bucket and differ from its hub in the same way; those already connected only on demand.
-    if every:
-        among = stage(_links_by_hub(compared.filter("linked"), percent), "links-by-hub")
-        placed = compared.withColumn("root", F.col("node"))
-        several = stage(compared.filter("not linked").select("hub").distinct(), "open-hubs")
-    else:
-        roots = connected(links)
-        placed = stage(compared.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")), "placed")
-        discard(*parts)
-        several = stage(placed.groupBy("hub").agg(F.min("root").alias("least"), F.max("root").alias("most"))
-                        .filter("least < most").select("hub"), "open-hubs")
+    # One link between two groups is enough, however many of their sets are linked.
+    ends = compared.filter("linked").select("node", "hub")
+    for end in ("node", "hub"):
+        known = roots.select(F.col("node").alias(end), F.col("root").alias(f"root_{end}"))
+        ends = ends.join(known, end, "left").withColumn(f"root_{end}", F.coalesce(f"root_{end}", end))
+    joined = stage(ends.filter("root_node <> root_hub").select(F.col("root_node").alias("a"), F.col("root_hub").alias("b")).distinct(), "links")
+    roots = connected(links.unionAll(joined))
+    placed = stage(compared.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")), "placed")
+    discard(*parts)
+    several = stage(placed.groupBy("hub").agg(F.min("root").alias("least"), F.max("root").alias("most"))
+                    .filter("least < most").select("hub"), "open-hubs")
     met = [_pairs_by_difference(placed.join(several, "hub").filter(_slice_of("hub") == number), percent) for number in range(SLICES)]
     rest = stage(reduce(DataFrame.unionAll, met).distinct(), "pairs")
-    discard(*parts, placed, several, *met)
-    similar = lambda pairs, grams: _with_grams(pairs, grams, "a", "b").filter(_similar("grams_a", "grams_b", percent)).select("a", "b")
-    checked = _in_slices(rest, ("a", "b"), sets_of, similar, "more-links")
-    more = reduce(DataFrame.unionAll, checked)
-    found = links.unionByName(more).unionByName(among) if every else links.unionByName(more)
-    found = stage(found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "all-links")
-    discard(wanted, rest, *checked, links, *([among] if every else []))
-    return classes, found
-
-
-def _components(classes: DataFrame, links: DataFrame) -> DataFrame:
+    discard(placed, several, *met)
+    return joined.unionAll(links_among(rest))
+
+
+def similar_sets(a: list[np.ndarray], b: list[np.ndarray], percent: int) -> np.ndarray:
+    """Which sets of ``a`` (rows) and ``b`` (columns) are similar, by products of their membership in parts of the universe."""
+    sizes = np.array([len(x) for x in a + b])
+    _, grams, counts = np.unique(np.concatenate(a + b), return_inverse=True, return_counts=True)
+    owners, repeated = np.repeat(np.arange(len(sizes)), sizes), counts[grams] > 1
+    grams, owners = (np.cumsum(counts > 1) - 1)[grams[repeated]], owners[repeated]
+    order = np.argsort(grams, kind="stable")
+    grams, owners = grams[order], owners[order]
+    common, width = np.zeros((len(a), len(b)), np.int64), 4096
+    for start in range(0, int(grams[-1]) + 1 if len(grams) else 0, width):
+        part = slice(*np.searchsorted(grams, [start, start + width]))
+        held = np.zeros((len(sizes), width), np.float32)
+        held[owners[part], grams[part] - start] = 1
+        common += (held[:len(a)] @ held[len(a):].T).astype(np.int64)
+    return 100 * common >= percent * (sizes[:len(a), None] + sizes[None, len(a):] - common)
+
+
+def _within_groups(found: Connected, percent: int, weights: DataFrame | None = None) -> DataFrame:
+    """All links between nodes: each pair (a, b) with a < b or, with ``weights`` (node, n), only their sum (node, n) over a node's links.
+
+    Every link lies within a connected group.  Groups are cut into blocks, and
+    a task compares two blocks, so the pairs themselves are only made on demand.
+    """
+    counting = weights is not None
+    grams = stage(found.sets_of(found.roots.select("node")), "connected-sets")
+    sets = grams.join(found.roots, "node")
+    sets = sets.join(weights, "node") if counting else sets.withColumn("n", F.lit(1).cast("long"))
+    totals = grams.select("node", F.size("grams").alias("size")).join(found.roots, "node").groupBy("root").agg(
+        F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK_SETS, F.sum("size") / BLOCK_GRAMS)).alias("blocks"))
+    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other")
+    dealt = (sets.join(totals, "root").withColumn("block", F.pmod(F.xxhash64("node"), "blocks")).select("*", other)
+             .select("root", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "node", "n", "grams"))
+
+    def compare(block: pa.Table) -> pa.Table:
+        block = block.combine_chunks()
+        nodes, n, places = (block.column(c).to_numpy() for c in ("node", "n", "block"))
+        held = [x.values.to_numpy() for x in block.column("grams")]
+        low, high = block.column("low")[0].as_py(), block.column("high")[0].as_py()
+        a, b = np.flatnonzero(places == low), np.flatnonzero(places == high)
+        links = similar_sets([held[i] for i in a], [held[i] for i in b], percent) if len(a) and len(b) else np.zeros((len(a), len(b)), bool)
+        if low == high:
+            links &= ~np.eye(len(a), dtype=bool)
+        if counting:
+            ends, sums = [nodes[a]], [links @ n[b]]
+            if low != high:
+                ends, sums = [*ends, nodes[b]], [*sums, n[a] @ links]
+            return pa.table({"node": np.concatenate(ends), "n": np.concatenate(sums)})
+        i, j = np.nonzero(np.triu(links) if low == high else links)
+        ends = nodes[a][i], nodes[b][j]
+        return pa.table({"a": np.minimum(*ends), "b": np.maximum(*ends)})
+
+    links = dealt.groupBy("root", "low", "high").applyInArrow(compare, "node bigint, n bigint" if counting else "a bigint, b bigint")
+    links = stage(links.groupBy("node").agg(F.sum("n").alias("n")) if counting else links, "all-links")
+    discard(grams)
+    return links
+
+
+def _components(found: Connected) -> DataFrame:
     """(id, size, node, component_id) of each row."""
-    roots = stage(connected(links), "components")
-    member = classes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node", "row"))
+    member = found.classes.join(found.roots, "node", "left").withColumn("root", F.coalesce("root", "node", "row"))
     member = stage(member.select("id", "size", "node", "root"), "members")
-    discard(classes, roots)
+    discard(found.classes, found.roots)
     least = stage(member.groupBy("root").agg(F.min("id").alias("component_id")), "component-ids")
     return member.join(least, "root").drop("root")
 
@@ -423,8 +508,8 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str =
     words link with nothing; null ids are never the smallest.  ``documents``
     is the number that the cost model plans for, by default that of ``docs``.
     """
-    classes, links = _linked(docs, n, percent, id_col, text, documents, every=False)
-    return _components(classes, links).select(F.col("id").alias(id_col), F.col("size").alias("n_shingles"), "component_id")
+    found = _connected(docs, n, percent, id_col, text, documents)
+    return _components(found).select(F.col("id").alias(id_col), F.col("size").alias("n_shingles"), "component_id")
 
 
 def similar_pairs(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str = "doc_id", text: str = "text",
@@ -435,18 +520,35 @@ def similar_pairs(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str =
     ``component_id`` and ``node``, which rows of equal sets share and which is
     null without words.  Links (a, b), with a < b, are all pairs of similar nodes.
     """
-    classes, links = _linked(docs, n, percent, id_col, text, documents, every=True)
-    members = _components(classes, links)
-    return members.select(F.col("id").alias(id_col), F.col("size").alias("n_shingles"), "component_id", "node"), links
+    found = _connected(docs, n, percent, id_col, text, documents)
+    links = _within_groups(found, percent)
+    return _components(found).select(F.col("id").alias(id_col), F.col("size").alias("n_shingles"), "component_id", "node"), links
+
+
+def _node_sizes(members: DataFrame) -> DataFrame:
+    return stage(members.filter("node is not null").groupBy("node").agg(F.count(F.lit(1)).alias("n")), "node-sizes")
+
+
+def _with_counts(members: DataFrame, sizes: DataFrame, others: DataFrame) -> DataFrame:
+    counts = others.unionByName(sizes.withColumn("n", F.col("n") - 1)).groupBy("node").agg(F.sum("n").alias("n_links"))
+    return members.join(stage(counts, "link-counts"), "node", "left").withColumn("n_links", F.coalesce("n_links", F.lit(0)))
 
 
 def with_link_counts(members: DataFrame, links: DataFrame) -> DataFrame:
     """``members`` with ``n_links``: how many other rows each is similar to, those of its own node included."""
-    sizes = stage(members.filter("node is not null").groupBy("node").agg(F.count(F.lit(1)).alias("n")), "node-sizes")
+    sizes = _node_sizes(members)
     ends = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    others = ends.join(sizes, F.col("b") == F.col("node")).select(F.col("a").alias("node"), "n")
-    counts = others.unionByName(sizes.withColumn("n", F.col("n") - 1)).groupBy("node").agg(F.sum("n").alias("n_links"))
-    return members.join(stage(counts, "link-counts"), "node", "left").withColumn("n_links", F.coalesce("n_links", F.lit(0)))
+    return _with_counts(members, sizes, ends.join(sizes, F.col("b") == F.col("node")).select(F.col("a").alias("node"), "n"))
+
+
+def similar_counts(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str = "doc_id", text: str = "text",
+                   documents: int | None = None) -> DataFrame:
+    """``similar_groups`` with ``node`` and ``n_links``, counted where sets are compared: no row is made for a pair."""
+    found = _connected(docs, n, percent, id_col, text, documents)
+    sizes = _node_sizes(found.classes)
+    counts = _within_groups(found, percent, sizes)
+    members = _components(found).select(F.col("id").alias(id_col), F.col("size").alias("n_shingles"), "component_id", "node")
+    return _with_counts(members, sizes, counts)
 
 
 def drop_similar(docs: DataFrame, n: int = 5, percent: int = 80, text: str = "text", id_col: str = "doc_id") -> DataFrame:
@@ -459,5 +561,4 @@ def drop_similar(docs: DataFrame, n: int = 5, percent: int = 80, text: str = "te
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose sets of three-word sequences are similar by 90 % or more, and each one's number of links."""
-    members, links = similar_pairs(read_table(spark, data_dir, "documents"), n=3, percent=90)
-    return with_link_counts(members, links).select("doc_id", "n_shingles", "component_id", "n_links")
+    return similar_counts(read_table(spark, data_dir, "documents"), n=3, percent=90).select("doc_id", "n_shingles", "component_id", "n_links")

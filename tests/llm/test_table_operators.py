@@ -231,3 +231,34 @@ def test_repeated_identifiers_keep_every_call_and_result(spark):
     assert [(r.call_id, r.link, r.depth, json.loads(r.json).get("result")) for r in known] == [
         ("a", "linked", 0, "one"), ("b", "no_result", 1, None), ("a", "linked", 2, "two"), ("a", "no_result", 3, None)]
     assert sorted(r.link for r in rows if r.conv_id is None) == ["no_call"] * 2 + ["no_result"] * 2
+
+
+def test_a_group_of_near_copies_makes_no_row_for_each_pair(spark, monkeypatch):
+    rng, size = random.Random(5), 160
+    base = [f"w{i}" for i in range(150)]
+    docs = [(i, " ".join(base[:k] + [f"own{i}"] + base[k + 1:])) for i in range(size) for k in [rng.randrange(150)]]
+    written = {}
+
+    def counted(df, label):
+        table = stage(df, label)
+        written[label] = max(written.get(label, 0), table.count())
+        return table
+
+    stage = similar.stage
+    for module in (similar, components):
+        monkeypatch.setattr(module, "stage", counted)
+    found = similar.similar_counts(spark.createDataFrame(docs, "doc_id long, text string"), 3, 90).collect()
+    assert {(r.component_id, r.n_links) for r in found} == {(0, size - 1)}
+    assert written["edges"] <= 2 * size and written["links"] <= size
+    assert max(n for label, n in written.items() if label not in ("shared-subsets", "buckets", "placed", "hubs")) <= 2 * size
+
+
+def test_similar_sets_across_blocks(spark, monkeypatch):
+    monkeypatch.setattr(similar, "BLOCK_SETS", 7)
+    monkeypatch.setattr(similar, "FEW", 3)
+    test_all_links_are_found(spark, 3, 90)
+    docs = edited_copies()
+    sets = dict(gram_sets(docs, 3))
+    table = spark.createDataFrame(docs, "doc_id long, text string").repartition(3)
+    assert {r.doc_id: r.n_links for r in similar.similar_counts(table, 3, 90).collect()} == {
+        a: sum(a != b and bool(sets[a]) and 100 * len(sets[a] & sets[b]) >= 90 * len(sets[a] | sets[b]) for b in sets) for a in sets}

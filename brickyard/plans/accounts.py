@@ -54,18 +54,23 @@ def daily_users_by_plan(spark: SparkSession, data_dir: str, start: str = SPAN_ST
 def plan_movements(spark: SparkSession, data_dir: str, start: str = SPAN_START, end: str = SPAN_END) -> DataFrame:
     """Users per day by the plan they had the day before and the one they have now.
 
-    Each exported account counts towards its own export and towards the next,
-    so one aggregate sets both side by side; days that use an older export repeat
-    its counts, with nobody moving.
+    Exports are dealt by user and each user's are put in order once, so a task
+    holds a bounded part of them however densely files pack them.  Days that use
+    an older export repeat its counts, with nobody moving.
     """
     exports = read_table(spark, data_dir, "user_exports").where(F.col("export_date") <= F.to_date(F.lit(end)))
     dates = exports.select("export_date").distinct().withColumn("next", F.lead("export_date").over(Window.orderBy("export_date")))
-    plan = F.coalesce("plan", F.lit(UNKNOWN_PLAN))
-    sides = exports.join(F.broadcast(dates), "export_date").select("user_id", F.inline(F.array(
-        F.struct(F.col("export_date").alias("source_date"), F.lit(None).cast("string").alias("from_plan"), plan.alias("to_plan")),
-        F.struct(F.col("next").alias("source_date"), plan.alias("from_plan"), F.lit(None).cast("string").alias("to_plan")))))
-    moved = (sides.where(F.col("source_date").isNotNull()).groupBy("source_date", "user_id")
-             .agg(F.max("from_plan").alias("from_plan"), F.max("to_plan").alias("to_plan")).fillna(NO_ACCOUNT, ["from_plan", "to_plan"])
+    held = (exports.select("user_id", "export_date", F.coalesce("plan", F.lit(UNKNOWN_PLAN)).alias("plan")).repartition("user_id")
+            .groupBy("user_id", "export_date").agg(F.max("plan").alias("plan")).join(F.broadcast(dates), "export_date"))
+    in_order = Window.partitionBy("user_id").orderBy("export_date")
+    held = held.select("export_date", "next", "plan", F.lag(F.struct("next", "plan")).over(in_order).alias("before"),
+                       F.lead("export_date").over(in_order).alias("after"))
+    came = F.struct(F.col("export_date").alias("source_date"),
+                    F.when(F.col("before.next") == F.col("export_date"), F.col("before.plan")).otherwise(NO_ACCOUNT).alias("from_plan"),
+                    F.col("plan").alias("to_plan"))
+    left = F.struct(F.col("next").alias("source_date"), F.col("plan").alias("from_plan"), F.lit(NO_ACCOUNT).alias("to_plan"))
+    leaves = F.col("next").isNotNull() & ~F.col("next").eqNullSafe(F.col("after"))
+    moved = (held.select(F.inline(F.when(leaves, F.array(came, left)).otherwise(F.array(came))))
              .groupBy("source_date", "from_plan", "to_plan").agg(F.count(F.lit(1)).alias("users")))
     days = snapshot_sources(exports, "export_date", start, end).where(F.col("snapshot_date") > F.to_date(F.lit(start)))
     stayed = F.col("is_filled")

@@ -113,3 +113,15 @@ def test_plans_move_on_the_first_day_with_an_export_again(spark, tmp_path):
     want += [(day(4), "free", "basic", 1), (day(4), "no account", "free", 1), (day(4), "unknown", "no account", 1)]
     want += [(day(5), "basic", "basic", 1), (day(5), "free", "free", 1)]
     assert rows(plan_movements(spark, str(tmp_path), end="2023-01-05")) == want
+
+
+def test_plans_of_users_who_leave_and_return(spark, tmp_path):
+    day = lambda d: dt.date(2023, 1, d)
+    made = [(day(1), 1, "free"), (day(1), 1, "free"), (day(2), 2, "basic"), (day(3), 1, "basic"), (day(3), 2, "basic")]
+    spark.createDataFrame(made, "export_date date, user_id long, plan string").write.parquet(f"{tmp_path}/user_exports.parquet")
+    moved = plan_movements(spark, str(tmp_path), end="2023-01-03")
+    # Exports are sorted only after they are dealt by user, never in tasks as large as a part of a file.
+    plan = moved._jdf.queryExecution().executedPlan().toString()
+    assert "SortAggregate" not in plan[plan.index("Exchange hashpartitioning(user_id"):]
+    assert rows(moved) == [(day(2), "free", "no account", 1), (day(2), "no account", "basic", 1),
+                           (day(3), "basic", "basic", 1), (day(3), "no account", "basic", 1)]

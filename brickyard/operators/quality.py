@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -60,9 +60,14 @@ def row_checks(df: DataFrame, checks: Sequence[RowCheck]) -> DataFrame:
 
 
 def surplus_copies(df: DataFrame, subject: str = "row", threshold: float = 0.0) -> DataFrame:
-    """Uniqueness: number of rows beyond the first copy of each distinct row."""
-    copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
-    return copies.agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("double").alias("observed")).select(
+    """Uniqueness: number of rows beyond the first copy of each distinct row.
+
+    Copies are numbered after a shuffle, which bounds what a task sorts.  An
+    aggregate would first gather nearly all rows of a file's part in memory,
+    since few of them have copies.
+    """
+    copy = F.row_number().over(Window.partitionBy(*df.columns).orderBy(F.lit(0)))
+    return df.select(copy.alias("_copy")).agg(F.count_if(F.col("_copy") > 1).cast("double").alias("observed")).select(
         F.lit("unique").alias("check"), F.lit(subject).alias("subject"), "observed",
         F.lit(threshold).alias("threshold"), (F.col("observed") <= threshold).alias("passed"))
 

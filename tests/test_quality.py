@@ -87,3 +87,13 @@ def test_orphans_and_copies(spark):
     parent = spark.createDataFrame([(1,)], "k long")
     assert orphan_share(child, parent, "k", 0.1).collect()[0].observed == pytest.approx(2 / 3)
     assert surplus_copies(child).collect()[0].observed == 1
+
+
+def test_copies_are_counted_after_a_shuffle(spark):
+    child = spark.createDataFrame([(1, None), (1, None), (1, "a"), (None, None), (1, None)], "k long, v string")
+    report = surplus_copies(child)
+    # No aggregate by whole rows, which would hold a file's part in memory before the shuffle.
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan[plan.index("Exchange hashpartitioning(k"):]
+    assert report.collect()[0].observed == 2
+    assert surplus_copies(child.limit(0)).collect()[0].observed == 0

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from brickyard.operators.aggregates import (global_rank, labelled_grouping_sets, mark_max, outlier_keys,
                                             salted_aggregate, with_group_total)
-from brickyard.operators.dedup import desc_nulls_last, pick_by
+from brickyard.operators.dedup import desc_nulls_last, distinct_dealt, pick_by
 from brickyard.operators.joins import as_of_interval, bounded_broadcast, busy_keys, range_lookup, salted_join
 from brickyard.operators.windows import longest_run
 from tests.conftest import rows
@@ -122,3 +122,13 @@ def test_pick_rank_outliers_and_streaks(spark):
                                   "player long, g long, pts double")
     streak = longest_run(games, "player", ["g"], F.col("pts") > 10, "g").collect()[0]
     assert (streak.streak_length, streak.first_g, streak.last_g) == (3, 6, 8)
+
+
+def test_distinct_rows_are_dealt_in_one_shuffle(spark):
+    df = spark.createDataFrame([(i % 7, None if i % 3 else "x", i % 2) for i in range(200)], "n long, s string, day int")
+    for slices in (1, 3):
+        out = distinct_dealt(df, ["day"], slices)
+        assert out._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+        assert rows(out) == rows(df.distinct())
+    parts = distinct_dealt(df, ["day"]).select("day", F.spark_partition_id().alias("part")).distinct()
+    assert parts.count() == 2  # with one slice, a day lies in one task

@@ -281,12 +281,16 @@ def _similar(a: str, b: str, percent: int) -> Column:
     return 100 * common >= percent * (F.size(a) + F.size(b) - common)
 
 
-def _prefixes(size: Column, n: Column, percent: int) -> tuple[Column, Column]:
-    """How many of a set's ``n`` differences count as early, and as many as a link allows plus one; in whole numbers."""
+def _prefixes(size: Column, n: Column, percent: int, growth: Column | int = 0) -> tuple[Column, Column]:
+    """How many of a set's ``n`` differences count as early, and as many as a link allows plus one; in whole numbers.
+
+    ``growth`` is by how many members the set is larger than its hub.
+    """
     size, n = size.cast("long"), n.cast("long")
     whole = lambda x, by: F.floor((x - x % by) / by)
     most = whole(size * (100 - percent), percent) + 1
-    return F.least(n - whole(n * percent, 100 + percent), most).cast("int"), F.least(n, most).cast("int")
+    shared = whole(n * (100 + percent) - growth * (100 - percent), 2 * (100 + percent))  # a partner has more of them than that
+    return F.least(n - shared, most).cast("int"), F.least(n, most).cast("int")
 
 
 def _slice_of(column: str) -> Column:
@@ -313,14 +317,15 @@ def _differences(tried: DataFrame, grams: DataFrame, percent: int) -> DataFrame:
 
     Let ``a`` and ``b`` be similar, with ``b`` not linked to the hub.  Then what
     tells them from the hub is mostly the same: over half of ``a``'s
-    differences (less the share by which similar sets differ) are ``b``'s too.  So the two meet
+    differences (less a little if ``a`` is larger than the hub) are ``b``'s too.  So the two meet
     in the first few of their differences, in any fixed order: ``short`` many
     of ``a``'s, and ``long`` many of ``b``'s if ``a`` is linked to the hub, else
     again ``short`` many.  Members that a set adds come first, since copies of
-    one original rarely add the same.
+    one original rarely add the same.  An edited word adds as many as it
+    removes, so a copy's first half holds none of those that many copies lack.
     """
     added, missing = F.array_except("grams_node", "grams_hub"), F.array_except("grams_hub", "grams_node")
-    short, long = _prefixes(F.size("grams_node"), F.size("differences"), percent)
+    short, long = _prefixes(F.size("grams_node"), F.size("differences"), percent, F.size("grams_node") - F.size("grams_hub"))
     known = _with_grams(tried, grams, "node", "hub").withColumn("linked", _similar("grams_node", "grams_hub", percent))
     known = known.withColumn("differences", F.concat(F.sort_array(added), F.sort_array(missing)))
     return known.select("node", "hub", "linked", F.size("grams_node").alias("size"), F.size(added).alias("added"),
@@ -346,15 +351,24 @@ def _pairs_of_few(buckets: DataFrame) -> DataFrame:
 
 
 def _pairs_by_difference(placed: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of sets that met in a bucket, aren't connected yet and share an early difference from its hub."""
-    sizes = ["size", "added", "missing"]
-    entries = stage(placed.select("node", "hub", "linked", "root", *sizes, "short", F.posexplode("differences").alias("at", "gram"))
-                    .withColumn("early", F.col("at") < F.col("short")).drop("at", "short"), "difference-entries")
-    probes = entries.filter("early").select("hub", "gram", *[F.col(c).alias(f"{c}_a") for c in ("node", "linked", "root", *sizes)])
+    """Pairs (a, b) of sets that met in a bucket, aren't connected yet and share an early difference from its hub.
+
+    At the first difference that two sets share, what each has before it is its
+    own.  Pairs that differ too much by that alone are not made.
+    """
+    counts = ["size", "differ", "rest", "later"]
+    is_added = F.col("at") < F.col("added")
+    entries = stage(placed.select("node", "hub", "linked", "root", "size", "added", "missing", "short", F.posexplode("differences").alias("at", "gram"))
+                    .select("node", "hub", "linked", "root", "gram", "size", (F.col("added") + F.col("missing")).alias("differ"),
+                            # Of its kind, added or missing, from this one on; and of the kind that follows.
+                            (F.when(is_added, F.col("added")).otherwise(F.col("added") + F.col("missing")) - F.col("at")).alias("rest"),
+                            F.when(is_added, F.col("missing")).otherwise(0).alias("later"),
+                            (F.col("at") < F.col("short")).alias("early")), "difference-entries")
+    probes = entries.filter("early").select("hub", "gram", *[F.col(c).alias(f"{c}_a") for c in ("node", "linked", "root", *counts)])
     meet = (~F.col("linked") & (F.col("root") != F.col("root_a"))
             & (F.col("linked_a") | (F.col("early") & (F.col("node_a") < F.col("node")))))
-    # They differ from each other by at least as much as the counts of what tells them from the hub do.
-    apart = F.abs(F.col("added") - F.col("added_a")) + F.abs(F.col("missing") - F.col("missing_a"))
+    shared = F.least("rest", "rest_a") + F.least("later", "later_a")  # at most
+    apart = F.col("differ") + F.col("differ_a") - 2 * shared
     meet &= (100 + percent) * apart <= (100 - percent) * (F.col("size") + F.col("size_a"))
     pairs = stage(entries.join(probes, ["hub", "gram"]).filter(meet).select(F.col("node_a").alias("a"), F.col("node").alias("b")).distinct(), "pairs")
     discard(entries)
@@ -401,8 +415,12 @@ def _connected(docs: DataFrame, n: int, percent: int, id_col: str, text: str, do
     several = stage(placed.groupBy("key").agg(F.count(F.lit(1)).alias("sets"), F.min("root").alias("least"), F.max("root").alias("most"))
                     .filter("least < most").select("key", "sets"), "open-buckets")
     split = placed.join(several, "key")
+    # Against an edited hub, all others differ in the same members.  What the hub itself is linked to is likelier
+    # the original, and buckets with one original then share a hub.
+    originals = hubs.join(links.select(F.col("a").alias("hub"), F.col("b").alias("original")), "hub", "left").select(
+        "key", F.coalesce("original", "hub").alias("hub"))
     links = links.unionAll(links_among(_pairs_of_few(split.filter(F.col("sets") <= FEW))))
-    tried = stage(split.filter(F.col("sets") > FEW).join(hubs, "key").filter("node <> hub").select("node", "hub").distinct(), "pairs")
+    tried = stage(split.filter(F.col("sets") > FEW).join(originals, "key").filter("node <> hub").select("node", "hub").distinct(), "pairs")
     if not tried.isEmpty():
         links = links.unionAll(_links_by_difference(tried, roots, links, sets_of, links_among, percent))
     discard(hubs, placed, several, tried, roots)

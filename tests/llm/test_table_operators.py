@@ -253,6 +253,27 @@ def test_a_group_of_near_copies_makes_no_row_for_each_pair(spark, monkeypatch):
     assert max(n for label, n in written.items() if label not in ("shared-subsets", "buckets", "placed", "hubs")) <= 2 * size
 
 
+def test_copies_with_edits_of_their_own_are_not_compared_in_pairs(spark, monkeypatch):
+    rng, size, made = random.Random(7), 300, []
+    base = [f"w{i}" for i in range(150)]
+    docs = [(0, " ".join(base))]
+    for i in range(1, size):  # from links with the original to none with any
+        places = set(rng.sample(range(150), rng.randrange(1, 9)))
+        docs.append((i, " ".join(f"own{i}" if k in places else w for k, w in enumerate(base))))
+
+    def counted(df, label):
+        table = stage(df, label)
+        if label == "pairs" and df.columns == ["a", "b"]:
+            made.append(table.count())
+        return table
+
+    stage = similar.stage
+    monkeypatch.setattr(similar, "stage", counted)
+    found = similar.similar_groups(spark.createDataFrame(docs, "doc_id long, text string"), 5, 80).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == groups(docs, 5, 80)
+    assert made and sum(made) <= size
+
+
 def test_similar_sets_across_blocks(spark, monkeypatch):
     monkeypatch.setattr(similar, "BLOCK_SETS", 7)
     monkeypatch.setattr(similar, "FEW", 3)
